@@ -80,3 +80,35 @@ def usage_by_function(scripts: DataFrame, prefix: str = DEFAULT_PREFIX, mode: st
 
 def _quote(text: str) -> str:
     return r"\Q" + text + r"\E"
+
+
+# Reference SQL (DuckDB) for the call audit over an ``sql_scripts`` view, with
+# the default prefix.
+_CALLS_SQL = """WITH calls AS (
+  SELECT file_path, '{mode}' AS mode, unnest(regexp_extract_all(content, '{pattern}', 1)) AS call
+  FROM sql_scripts
+), counts AS (
+  SELECT file_path, mode, call, COUNT(*) AS n FROM calls GROUP BY ALL
+)"""
+_FULL_SQL = _CALLS_SQL.format(mode="full", pattern=full_call_pattern(DEFAULT_PREFIX))
+_SHORT_SQL = _CALLS_SQL.format(mode="short", pattern=short_call_pattern(DEFAULT_PREFIX))
+
+CALL_COUNTS_SQL = _FULL_SQL + "\nSELECT file_path, mode, call, n FROM counts"
+
+_SUMMARY_SQL = """,
+per AS (
+  SELECT file_path, CAST(SUM(n) AS BIGINT) AS total,
+    string_agg(call || ':' || CAST(n AS VARCHAR), '|' ORDER BY call COLLATE "C") AS items
+  FROM counts GROUP BY ALL
+), named AS (
+  SELECT *, regexp_extract(file_path, '[^/]*$', 0) AS fname FROM per
+)
+SELECT file_path,
+  CASE WHEN strpos(fname, '.') > 0 THEN regexp_replace(fname, '\\.[^.]*$', '') ELSE fname END AS script,
+  total,
+  (CASE WHEN strpos(fname, '.') > 0 THEN regexp_replace(fname, '\\.[^.]*$', '') ELSE fname END)
+    || '|' || CAST(total AS VARCHAR) || '|' || items AS summary
+FROM named"""
+
+AUDIT_CALLS_SQL = _FULL_SQL + _SUMMARY_SQL
+AUDIT_CALLS_SHORT_SQL = _SHORT_SQL + _SUMMARY_SQL

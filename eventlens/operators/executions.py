@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions import names as N
-from eventlens.operators.parse import events_of, pos_struct
-from eventlens.operators.segment import BLOCK_LINES, attach_execution_by_id, attach_execution_by_position
+from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
+from eventlens.operators.segment import (
+    BLOCK_LINES,
+    POSITION_SQL,
+    attach_execution_by_id,
+    attach_execution_by_position,
+)
 from eventlens.operators.stages import stage_rows
 
 DEFAULT_MARKER = "--tag_"
@@ -289,3 +294,43 @@ def late_task_ends(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
         "log_id", "part", "line_no", "event", "id_execution_id", "position_execution_id",
         F.coalesce(F.col("end_pos") < pos_struct(), F.lit(False)).alias("after_end"),
     )
+
+
+# Reference SQL (DuckDB) for Start events and execution names, over a
+# ``log_lines`` view.
+_NAMES_SQL = """
+  'execId' || CAST(execution_id AS VARCHAR) || '-'
+    || substr(regexp_replace(COALESCE(description, ''), '[\\s"()*/:]', '', 'g'), 1, 20) AS exec_name,
+  'execId' || CAST(execution_id AS VARCHAR) || '-sql'
+    || replace(split_part(regexp_extract(COALESCE(description, ''), '^\\s*(\\S+)', 1), '_', 2), '-', '') AS tagged_name"""
+
+_STARTS_SQL = f"""WITH {LINES_SQL},
+starts AS (
+  SELECT log_id, part, line_no, file_path, exec_ref AS execution_id,
+    json_extract_string(line, '$.description') AS description,
+    TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) AS start_ms
+  FROM ev WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart'
+)"""
+
+SQL_EXECUTIONS_SQL = _STARTS_SQL + f"""
+SELECT log_id, part, line_no, execution_id, description, start_ms, {_NAMES_SQL}
+FROM starts"""
+
+EXECUTION_LABELS_SQL = _STARTS_SQL + f""",
+firsts AS (
+  SELECT log_id, execution_id, arg_min(description, (part, line_no, file_path)) AS description
+  FROM starts GROUP BY ALL
+),
+named AS (
+  SELECT log_id, execution_id, {_NAMES_SQL},
+    regexp_extract(COALESCE(description, ''), '^([^ |]*)', 1) AS tag
+  FROM firsts
+)
+SELECT log_id, execution_id, exec_name, tagged_name,
+  CASE WHEN regexp_extract(exec_name, '^.*execId[0-9]+-([A-Za-z0-9]*)', 1) <> ''
+       THEN regexp_extract(exec_name, '^.*execId[0-9]+-([A-Za-z0-9]*)', 1)
+       ELSE 'execId' || CAST(execution_id AS VARCHAR) END AS query_label,
+  tag,
+  CASE WHEN lower(tag) LIKE '--tag\\_%' ESCAPE '\\'
+       THEN regexp_extract(substr(tag, 7), '^([A-Za-z0-9]*)', 1) END AS tag_label
+FROM named"""

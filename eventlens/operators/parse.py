@@ -68,3 +68,26 @@ def events_of(parsed: DataFrame, event: str, keep: tuple[str, ...] = ()) -> Data
 def pos_struct(prefix: str = "") -> Column:
     """Log order of a line as one comparable struct."""
     return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER])
+
+
+# Reference SQL (DuckDB) over a ``log_lines`` view: the same keys, event and
+# malformed flag, computed with DuckDB's JSON functions.  Used to test the
+# Spark operators; it orders whole logs in one window, which suits a check on
+# one machine but not the cluster.
+LINES_SQL = """
+raw AS (
+  SELECT file_path, line_no, line,
+    CASE WHEN regexp_matches(file_path, '^.*/eventlog_v2_[^/]*/[^/]*$')
+         THEN regexp_extract(file_path, '^(.*/eventlog_v2_[^/]*)/[^/]*$', 1)
+         ELSE file_path END AS log_id,
+    COALESCE(TRY_CAST(NULLIF(regexp_extract(regexp_extract(file_path, '[^/]*$', 0),
+             '^events_([0-9]+)_', 1), '') AS INTEGER), 0) AS part,
+    COALESCE(json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT', false) AS ok
+  FROM log_lines
+),
+ev AS (
+  SELECT file_path, line_no, line, log_id, part, NOT ok AS malformed,
+    CASE WHEN ok THEN json_extract_string(line, '$.Event') END AS event,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(line, '$.executionId') AS BIGINT) END AS exec_ref
+  FROM raw
+)"""

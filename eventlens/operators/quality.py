@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
-from eventlens.operators.parse import events_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
 from eventlens.operators.segment import BLOCK_LINES, attach_execution_by_id, attach_execution_by_position
 from eventlens.operators.stages import stage_rows
 
@@ -100,3 +100,13 @@ def stage_and_task_attribution(parsed: DataFrame, block_lines: int = BLOCK_LINES
         F.col("id_execution_id").alias("execution_id"),
         F.col("execution_id").alias("position_execution_id"),
     )
+
+
+# Reference SQL (DuckDB) for the line checks, over a ``log_lines`` view.
+EVENT_TYPE_COUNTS_SQL = f"""WITH {LINES_SQL}
+SELECT log_id, event, COUNT(*) AS lines FROM ev GROUP BY ALL"""
+
+MALFORMED_LINES_SQL = f"""WITH {LINES_SQL}
+SELECT file_path, line_no, log_id, part, line,
+  line_no = MAX(line_no) OVER (PARTITION BY file_path) AS last_in_file
+FROM ev QUALIFY malformed"""

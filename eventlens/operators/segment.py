@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions.keys import as_bigint
-from eventlens.operators.parse import events_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
 
 BLOCK_LINES = 1 << 20
 
@@ -175,3 +175,57 @@ def drop_executions(parsed: DataFrame, n: int = 1, block_lines: int = BLOCK_LINE
     rows = parsed.select(*_KEYS, "line")
     seg = attach_execution_by_position(rows, parsed, block_lines)
     return seg.filter(F.col("ordinal").isNull() | (F.col("ordinal") >= n)).select("file_path", "line_no", "line")
+
+
+# Reference SQL (DuckDB): execution by position with one window per log, after
+# the ``ev`` relation of ``parse.LINES_SQL``.
+START = "'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart'"
+END = "'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd'"
+POSITION_SQL = f"""
+mk AS (
+  SELECT *,
+    CASE WHEN event = {START} THEN {{'s': true, 'x': exec_ref,
+           'o': CAST(COALESCE(SUM(CASE WHEN event = {START} THEN 1 ELSE 0 END) OVER (
+                PARTITION BY log_id ORDER BY part, line_no, file_path
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER)}}
+         WHEN event = {END} THEN {{'s': false, 'x': NULL::BIGINT, 'o': NULL::INTEGER}}
+    END AS m
+  FROM ev
+),
+seg AS (
+  SELECT *,
+    CASE WHEN event = {START} THEN m
+         ELSE last_value(m IGNORE NULLS) OVER (PARTITION BY log_id ORDER BY part, line_no, file_path
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS owner
+  FROM mk
+),
+pos AS (
+  SELECT file_path, line_no, line, log_id, part, malformed, event, exec_ref,
+    CASE WHEN owner.s THEN owner.x END AS execution_id,
+    CASE WHEN owner.s AND owner.x IS NOT NULL THEN owner.o END AS ordinal
+  FROM seg
+)"""
+
+SEGMENT_EXECUTIONS_SQL = f"""WITH {LINES_SQL}, {POSITION_SQL}
+SELECT file_path, line_no, log_id, part, execution_id, ordinal FROM pos"""
+
+SEGMENT_EXECUTIONS_BY_ID_SQL = f"""WITH {LINES_SQL}, {POSITION_SQL},
+owners AS (
+  SELECT log_id,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage ID"') AS BIGINT) AS stage_id,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage Attempt ID"') AS INTEGER) AS attempt,
+    arg_min(TRY_CAST(json_extract_string(line, '$.Properties."spark.sql.execution.id"') AS BIGINT),
+            (part, line_no, file_path)) AS execution_id
+  FROM pos WHERE event = 'SparkListenerStageSubmitted' GROUP BY ALL
+),
+st AS (
+  SELECT log_id, part, line_no, event, position_execution_id,
+    TRY_CAST(CASE WHEN event = 'SparkListenerTaskEnd' THEN json_extract_string(line, '$."Stage ID"')
+             ELSE json_extract_string(line, '$."Stage Info"."Stage ID"') END AS BIGINT) AS stage_id,
+    TRY_CAST(CASE WHEN event = 'SparkListenerTaskEnd' THEN json_extract_string(line, '$."Stage Attempt ID"')
+             ELSE json_extract_string(line, '$."Stage Info"."Stage Attempt ID"') END AS INTEGER) AS attempt
+  FROM (SELECT *, execution_id AS position_execution_id FROM pos)
+  WHERE event IN ('SparkListenerTaskEnd', 'SparkListenerStageCompleted')
+)
+SELECT st.log_id, part, line_no, event, st.stage_id, st.attempt, o.execution_id, position_execution_id
+FROM st LEFT JOIN owners o ON st.log_id = o.log_id AND st.stage_id = o.stage_id AND st.attempt = o.attempt"""

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions.keys import numeric_value
-from eventlens.operators.parse import events_of, pos_struct
-from eventlens.operators.segment import BLOCK_LINES, attach_execution_by_id, attach_execution_by_position
+from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
+from eventlens.operators.segment import (
+    BLOCK_LINES,
+    POSITION_SQL,
+    attach_execution_by_id,
+    attach_execution_by_position,
+)
 
 _INFO = "e.`Stage Info`"
 
@@ -298,3 +303,47 @@ def stage_accumulable_consistency(parsed: DataFrame, metric: str = "internal.met
         "task_run_ms",
         F.coalesce(F.col("stage_run_ms") == F.col("task_run_ms"), F.lit(False)).alias("consistent"),
     )
+
+
+# Reference SQL (DuckDB) for the stage reports, over a ``log_lines`` view.
+_STAGES_SQL = f"""WITH {LINES_SQL}, {POSITION_SQL},
+st AS (
+  SELECT log_id, part, line_no, file_path, execution_id, line,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Submission Time"') AS BIGINT) AS submitted_ms,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Completion Time"') AS BIGINT) AS completed_ms
+  FROM pos WHERE event = 'SparkListenerStageCompleted'
+),
+acc AS (
+  SELECT log_id, execution_id, json_extract_string(a, '$.Name') AS name,
+    TRY_CAST(json_extract_string(a, '$.Value') AS DECIMAL(38,6)) AS value
+  FROM (SELECT log_id, execution_id,
+          unnest(json_extract(line, '$."Stage Info".Accumulables')::JSON[]) AS a FROM st)
+)"""
+
+STAGE_METRIC_TOTALS_SQL = _STAGES_SQL + """
+SELECT log_id, execution_id, name, CAST(SUM(value) AS DECIMAL(38,6)) AS value
+FROM acc WHERE execution_id IS NOT NULL GROUP BY ALL"""
+
+LOG_STAGE_TOTALS_SQL = _STAGES_SQL + """
+SELECT log_id, name, CAST(SUM(value) AS DECIMAL(38,6)) AS value FROM acc GROUP BY ALL"""
+
+STAGE_ELAPSED_SQL = _STAGES_SQL + """
+SELECT log_id, execution_id, COUNT(*) AS stages, CAST(SUM(completed_ms - submitted_ms) AS BIGINT) AS elapsed_ms
+FROM st WHERE execution_id IS NOT NULL GROUP BY ALL"""
+
+LOG_ELAPSED_SQL = _STAGES_SQL + """
+SELECT log_id, COUNT(*) AS stages, CAST(SUM(completed_ms - submitted_ms) AS BIGINT) AS elapsed_ms
+FROM st GROUP BY ALL"""
+
+COMPLETED_STAGES_SQL = f"""WITH {LINES_SQL}, {POSITION_SQL}
+SELECT log_id, part, line_no, execution_id,
+  TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage ID"') AS BIGINT) AS stage_id,
+  TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage Attempt ID"') AS INTEGER) AS attempt,
+  TRY_CAST(json_extract_string(line, '$."Stage Info"."Number of Tasks"') AS INTEGER) AS num_tasks,
+  TRY_CAST(json_extract_string(line, '$."Stage Info"."Submission Time"') AS BIGINT) AS submitted_ms,
+  TRY_CAST(json_extract_string(line, '$."Stage Info"."Completion Time"') AS BIGINT) AS completed_ms,
+  TRY_CAST(json_extract_string(line, '$."Stage Info"."Completion Time"') AS BIGINT)
+    - TRY_CAST(json_extract_string(line, '$."Stage Info"."Submission Time"') AS BIGINT) AS duration_ms,
+  json_extract_string(line, '$."Stage Info"."Failure Reason"') AS failure_reason,
+  CAST(COALESCE(json_array_length(json_extract(line, '$."Stage Info".Accumulables')), 0) AS INTEGER) AS accumulables
+FROM pos WHERE event = 'SparkListenerStageCompleted'"""

@@ -30,6 +30,10 @@ from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
 
 BLOCK_LINES = 1 << 20
 
+# Segmentation state carried between lines: is the last marker a Start, its
+# execution id, and its ordinal.
+CARRY_TYPE = "struct<s: boolean, x: bigint, o: bigint>"
+
 _KEYS = ["log_id", "part", "line_no", "file_path"]
 
 
@@ -43,14 +47,27 @@ def execution_markers(parsed: DataFrame) -> DataFrame:
 
 
 def attach_execution_by_position(
-    rows: DataFrame, parsed: DataFrame, block_lines: int = BLOCK_LINES
+    rows: DataFrame, parsed: DataFrame, block_lines: int = BLOCK_LINES, carry_in: DataFrame | None = None
 ) -> DataFrame:
     """Add ``execution_id`` and ``ordinal`` (0-based rank of the owning Start in
     its log) to rows that carry ``log_id, part, line_no, file_path``.
 
     ``parsed`` is the output of ``parse_lines`` over the whole logs the rows
-    come from; only its Start and End lines are read.
+    come from; only its Start and End lines are read.  ``carry_in`` (see
+    ``position_state``) gives, per log, the state left by earlier lines of the
+    log that are not in ``parsed``, as when a log arrives in parts.
     """
+    return _segment(rows, parsed, block_lines, carry_in)[0]
+
+
+def position_state(parsed: DataFrame, block_lines: int = BLOCK_LINES, carry_in: DataFrame | None = None) -> DataFrame:
+    """Per log, the state after its last line: the last Start/End marker
+    (``_carry``) and the number of Starts so far (``_starts``).  Feeding it as
+    ``carry_in`` with the log's next lines continues the segmentation exactly."""
+    return _segment(parsed.select(*_KEYS).limit(0), parsed, block_lines, carry_in)[1]
+
+
+def _segment(rows: DataFrame, parsed: DataFrame, block_lines: int, carry_in: DataFrame | None):
     payload = [c for c in rows.columns if c not in _KEYS]
     markers = execution_markers(parsed)
     null_payload = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in payload]
@@ -87,10 +104,23 @@ def attach_execution_by_position(
             )
         ).alias("_last"),
     )
+    if carry_in is None:
+        blocks = blocks.withColumn("_carry_in", F.lit(None).cast(CARRY_TYPE)).withColumn(
+            "_starts_in", F.lit(0).cast("bigint")
+        )
+    else:
+        blocks = blocks.join(
+            carry_in.select(
+                "log_id", F.col("_carry").alias("_carry_in"), F.col("_starts").alias("_starts_in")
+            ),
+            "log_id",
+            "left",
+        ).withColumn("_starts_in", F.coalesce(F.col("_starts_in"), F.lit(0)).cast("bigint"))
     by_log = Window.partitionBy("log_id").orderBy("part", "_blk")
     before = by_log.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn(
-        "_offset", F.coalesce(F.sum("_n_starts").over(before), F.lit(0)).cast("bigint")
+        "_offset",
+        (F.coalesce(F.sum("_n_starts").over(before), F.lit(0)) + F.col("_starts_in")).cast("bigint"),
     ).withColumn(
         "_last_m",
         F.when(
@@ -102,13 +132,20 @@ def attach_execution_by_position(
             ),
         ),
     )
+    everything = by_log.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = blocks.select(
         "log_id",
         "part",
         "_blk",
         "_offset",
-        F.last("_last_m", ignorenulls=True).over(before).alias("_carry"),
+        F.coalesce(F.last("_last_m", ignorenulls=True).over(before), F.col("_carry_in")).alias("_carry"),
+        F.coalesce(F.last("_last_m", ignorenulls=True).over(everything), F.col("_carry_in")).alias("_final"),
+        (F.sum("_n_starts").over(everything) + F.col("_starts_in")).cast("bigint").alias("_total"),
+    )
+    state = blocks.groupBy("log_id").agg(
+        F.first("_final").alias("_carry"), F.first("_total").alias("_starts")
     )
+    blocks = blocks.drop("_final", "_total")
 
     u = u.join(blocks, ["log_id", "part", "_blk"], "left")
     in_block = Window.partitionBy("log_id", "part", "_blk").orderBy("line_no", "file_path", "_k")
@@ -130,12 +167,16 @@ def attach_execution_by_position(
     u = u.withColumn(
         "_m", F.coalesce(F.last("_own", ignorenulls=True).over(prior), F.col("_carry"))
     )
-    return u.filter(F.col("_k") == 1).select(
+    out = u.filter(F.col("_k") == 1).select(
         *_KEYS,
         *payload,
         F.when(F.col("_m.s"), F.col("_m.x")).alias("execution_id"),
         F.when(F.col("_m.s") & F.col("_m.x").isNotNull(), F.col("_m.o").cast("int")).alias("ordinal"),
     )
+    if carry_in is not None:
+        # Logs that have no line here keep their state.
+        state = state.unionByName(carry_in.select("log_id", "_carry", "_starts").join(state, "log_id", "left_anti"))
+    return out, state
 
 
 def segment_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

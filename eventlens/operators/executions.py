@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions import names as N
-from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, events_of, lines_of, pos_struct
 from eventlens.operators.segment import (
     BLOCK_LINES,
     POSITION_SQL,
@@ -95,13 +95,20 @@ def execution_labels(parsed: DataFrame, marker: str = DEFAULT_MARKER) -> DataFra
 
 def execution_extent(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per execution by position: lines owned, completed stages owned and
-    whether it owns an End line."""
-    rows = parsed.select("log_id", "part", "line_no", "file_path", "event")
-    seg = attach_execution_by_position(rows, parsed, block_lines).filter(F.col("execution_id").isNotNull())
-    return seg.groupBy("log_id", "execution_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("event") == S.STAGE_COMPLETED).alias("completed_stages"),
-        F.coalesce(F.max(F.col("event") == S.SQL_END), F.lit(False)).alias("has_end"),
+    whether it owns an End line.
+
+    Line counts need only positions; completed stages and End lines are found
+    by their own event filters, so no line is parsed whole.
+    """
+    keys = ["log_id", "part", "line_no", "file_path"]
+    every = parsed.select(*keys, F.lit(0).alias("kind"))
+    done = lines_of(parsed, (S.STAGE_COMPLETED,), "").select(*keys, F.lit(1).alias("kind"))
+    ends = lines_of(parsed, (S.SQL_END,), "").select(*keys, F.lit(2).alias("kind"))
+    seg = attach_execution_by_position(every.unionByName(done).unionByName(ends), parsed, block_lines)
+    return seg.filter(F.col("execution_id").isNotNull()).groupBy("log_id", "execution_id").agg(
+        F.count_if(F.col("kind") == 0).alias("lines"),
+        F.count_if(F.col("kind") == 1).alias("completed_stages"),
+        (F.count_if(F.col("kind") == 2) > 0).alias("has_end"),
     )
 
 
@@ -205,21 +212,16 @@ def unterminated_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES) -
     """Executions that started and have no End with the same id after their
     first Start, with the last time seen on their lines."""
     se = _first_end_after_start(parsed).filter(F.col("end_pos").isNull())
-    times = parsed.filter(
-        F.col("event").isin(S.SQL_START, S.SQL_END, S.STAGE_COMPLETED, S.TASK_END, "SparkListenerJobEnd")
+    times = lines_of(
+        parsed,
+        (S.SQL_START, S.SQL_END, S.STAGE_COMPLETED, S.TASK_END, "SparkListenerJobEnd"),
+        "time BIGINT, `Completion Time` BIGINT, `Task Info` STRUCT<`Finish Time`: BIGINT>, "
+        "`Stage Info` STRUCT<`Completion Time`: BIGINT>",
     ).select(
-        "log_id", "part", "line_no", "file_path",
-        F.from_json(
-            "line",
-            "time BIGINT, `Completion Time` BIGINT, `Task Info` STRUCT<`Finish Time`: BIGINT>, "
-            "`Stage Info` STRUCT<`Completion Time`: BIGINT>",
-        ).alias("t"),
-    )
-    times = times.select(
         "log_id", "part", "line_no", "file_path",
         F.greatest(
-            F.col("t.time"), F.col("t.`Completion Time`"), F.col("t.`Task Info`.`Finish Time`"),
-            F.col("t.`Stage Info`.`Completion Time`"),
+            F.col("e.time"), F.col("e.`Completion Time`"), F.col("e.`Task Info`.`Finish Time`"),
+            F.col("e.`Stage Info`.`Completion Time`"),
         ).alias("ms"),
     )
     seg = attach_execution_by_position(times, parsed, block_lines).filter(F.col("execution_id").isNotNull())

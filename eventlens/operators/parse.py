@@ -21,6 +21,14 @@ _ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUP
 ORDER = ("part", "line_no", "file_path")
 
 
+def object_shaped(line: Column) -> Column:
+    """The line, stripped of surrounding whitespace, starts with '{' and ends
+    with '}': a necessary condition for one JSON object (trailing text after
+    an object is malformed)."""
+    stripped = F.trim(line, F.lit(" \t\r\n"))
+    return F.startswith(stripped, F.lit("{")) & F.endswith(stripped, F.lit("}"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Attach log keys and the event envelope to raw lines.
 
@@ -28,15 +36,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``event`` (NULL for malformed lines and objects without ``Event``),
     ``malformed`` (the line is not exactly one JSON object) and ``exec_ref``
     (the ``executionId`` field as bigint, for SQL execution events).
+
+    Everything is lazy: operators that read only some event types go through
+    ``events_of``, which never evaluates the envelope of other lines.
     """
     env = F.from_json(F.col("line"), S.ENVELOPE, _ENVELOPE_OPTIONS)
-    stripped = F.trim(F.col("line"), F.lit(" \t\r\n"))
-    malformed = (
-        env.isNull()
-        | env[S.CORRUPT].isNotNull()
-        | ~F.startswith(stripped, F.lit("{"))
-        | ~F.endswith(stripped, F.lit("}"))
-    )
+    malformed = env.isNull() | env[S.CORRUPT].isNotNull() | ~object_shaped(F.col("line"))
     return (
         lines.withColumn("_env", env)
         .withColumn("malformed", F.coalesce(malformed, F.lit(True)))
@@ -53,16 +58,57 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(parsed: DataFrame, events: tuple[str, ...], schema: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines whose event is one of ``events``, parsed with ``schema`` into the
+    struct ``e`` (which also holds ``Event``), with ``exec_ref``.
+
+    A line can only be such an event if its text contains the event's name, so
+    that plain substring test runs first, before any JSON is parsed, and only
+    candidate lines are parsed: once, with the declared schema.
+    """
+    needle = None
+    for ev in events:
+        c = F.contains(F.col("line"), F.lit(ev))
+        needle = c if needle is None else needle | c
+    typed = F.from_json(F.col("line"), f"Event STRING, executionId STRING, {schema}" if schema else
+                        "Event STRING, executionId STRING")
+    cols = ["log_id", "part", "line_no", "file_path", *[k for k in keep if k != "exec_ref"]]
+    return (
+        parsed.filter(needle & object_shaped(F.col("line")))
+        .select(*cols, typed.alias("e"))
+        .filter(F.col("e.Event").isin(*events))
+        .withColumn("exec_ref", as_bigint(F.col("e.executionId")))
+    )
+
+
 def events_of(parsed: DataFrame, event: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lines of one event type, with its fields parsed into the struct ``e``.
+    """Lines of one event type, with its fields parsed into the struct ``e``
+    by that type's declared schema, and ``exec_ref``.
 
     Keeps the position columns ``log_id, part, line_no, file_path`` plus any
     columns named in ``keep``.
     """
-    cols = ["log_id", "part", "line_no", "file_path", *keep]
-    return parsed.filter(F.col("event") == F.lit(event)).select(
-        *cols, F.from_json(F.col("line"), S.EVENT_SCHEMAS[event]).alias("e")
-    )
+    schema = S.EVENT_SCHEMAS[event]
+    schema = ", ".join(f for f in _fields(schema) if not f.startswith("executionId "))
+    return lines_of(parsed, (event,), schema, keep)
+
+
+def _fields(ddl: str) -> list[str]:
+    """Top-level fields of a DDL string (commas inside <> do not split)."""
+    out, depth, cur = [], 0, []
+    for ch in ddl:
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            out.append("".join(cur).strip())
+            cur = []
+        else:
+            cur.append(ch)
+    if "".join(cur).strip():
+        out.append("".join(cur).strip())
+    return out
 
 
 def pos_struct(prefix: str = "") -> Column:

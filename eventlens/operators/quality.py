@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
-from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, object_shaped, events_of, pos_struct
 from eventlens.operators.segment import BLOCK_LINES, attach_execution_by_id, attach_execution_by_position
 from eventlens.operators.stages import stage_rows
 
@@ -32,20 +32,31 @@ def duplicate_lines(parsed: DataFrame) -> DataFrame:
     """Event lines written more than once in the same log.
 
     Lines are grouped by a 128-bit digest of their text, so only digests and
-    positions are shuffled; the text is kept once per repeated group.
+    positions are shuffled, and only one copy of each repeated line is parsed
+    to find its event.
     """
-    ev = parsed.filter(F.col("event").isNotNull()).select(
-        "log_id", "line", "event", F.md5("line").alias("_digest"), pos_struct().alias("pos")
+    groups = (
+        parsed.select("log_id", "line", F.md5("line").alias("_digest"), pos_struct().alias("pos"))
+        .groupBy("log_id", "_digest")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min_by("line", "pos").alias("line"),
+            F.min("pos").alias("pos"),
+        )
+        .filter(F.col("copies") > 1)
     )
-    groups = ev.groupBy("log_id", "_digest").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min_by(F.struct("line", "event"), "pos").alias("first"),
-        F.min("pos").alias("pos"),
-    ).filter(F.col("copies") > 1)
-    return groups.select(
+    env = F.from_json(F.col("line"), S.ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT})
+    groups = groups.withColumn("_env", env).withColumn(
+        "event",
+        F.when(
+            F.col("_env").isNotNull() & F.col("_env").getField(S.CORRUPT).isNull() & object_shaped(F.col("line")),
+            F.col("_env.Event"),
+        ),
+    )
+    return groups.filter(F.col("event").isNotNull()).select(
         "log_id",
-        F.col("first.line").alias("line"),
-        F.col("first.event").alias("event"),
+        "line",
+        "event",
         "copies",
         F.col("pos.part").alias("first_part"),
         F.col("pos.line_no").alias("first_line_no"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions.keys import as_bigint
-from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, events_of, lines_of, pos_struct
 
 BLOCK_LINES = 1 << 20
 
@@ -39,9 +39,9 @@ _KEYS = ["log_id", "part", "line_no", "file_path"]
 
 def execution_markers(parsed: DataFrame) -> DataFrame:
     """Start and End lines with their position, kind and execution id."""
-    return parsed.filter(F.col("event").isin(S.SQL_START, S.SQL_END)).select(
+    return lines_of(parsed, (S.SQL_START, S.SQL_END), "").select(
         *_KEYS,
-        (F.col("event") == S.SQL_START).alias("_start"),
+        (F.col("e.Event") == S.SQL_START).alias("_start"),
         F.col("exec_ref").alias("_xid"),
     )
 

@@ -73,14 +73,28 @@ def lines_of(parsed: DataFrame, events: tuple[str, ...], schema: str, keep: tupl
     typed = F.from_json(F.col("line"), f"Event STRING, executionId STRING, {schema}" if schema else
                         "Event STRING, executionId STRING")
     cols = ["log_id", "part", "line_no", "file_path", *[k for k in keep if k != "exec_ref"]]
+    # The parsed struct comes out of a generator, so that the optimizer cannot
+    # push the event test (or null checks on fields) below the parse as extra
+    # copies of it: every candidate line is parsed exactly once.
     return (
-        parsed.filter(needle & object_shaped(F.col("line")))
-        .select(*cols, typed.alias("e"))
+        spread(parsed.filter(needle & object_shaped(F.col("line"))))
+        .select(*cols, F.inline(F.array(F.struct(typed.alias("e")))))
         .filter(F.col("e.Event").isin(*events))
         .withColumn("exec_ref", as_bigint(F.col("e.executionId")))
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows read in fewer splits than the cluster has cores (a table stored as
+    one large row group, say) are spread over all cores before they are
+    parsed, since parsing is the bulk of the work.  Inputs with enough splits,
+    as any large input has, are left as they are: no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def events_of(parsed: DataFrame, event: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines of one event type, with its fields parsed into the struct ``e``
     by that type's declared schema, and ``exec_ref``.

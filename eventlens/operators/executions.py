@@ -10,6 +10,7 @@ from eventlens.functions import names as N
 from eventlens.operators.parse import LINES_SQL, events_of, lines_of, pos_struct
 from eventlens.operators.segment import (
     BLOCK_LINES,
+    EVENTS_SQL,
     POSITION_SQL,
     attach_execution_by_id,
     attach_execution_by_position,
@@ -320,7 +321,7 @@ FROM starts"""
 
 EXECUTION_LABELS_SQL = _STARTS_SQL + f""",
 firsts AS (
-  SELECT log_id, execution_id, arg_min(description, (part, line_no, file_path)) AS description
+  SELECT log_id, execution_id, arg_min_null(description, (part, line_no, file_path)) AS description
   FROM starts GROUP BY ALL
 ),
 named AS (
@@ -336,3 +337,81 @@ SELECT log_id, execution_id, exec_name, tagged_name,
   CASE WHEN lower(tag) LIKE '--tag\\_%' ESCAPE '\\'
        THEN regexp_extract(substr(tag, 7), '^([A-Za-z0-9]*)', 1) END AS tag_label
 FROM named"""
+
+
+_REF = f"WITH {LINES_SQL}, {POSITION_SQL}, {EVENTS_SQL}"
+
+EXECUTIONS_WITH_STAGES_SQL = f"""{_REF},
+done AS (SELECT log_id, pos_exec AS execution_id, stage_id, attempt FROM stg WHERE pos_exec IS NOT NULL),
+per AS (SELECT log_id, execution_id, COUNT(*) AS completed_stages FROM done GROUP BY ALL),
+pending AS (
+  SELECT s.log_id, s.pos_exec AS execution_id, COUNT(*) AS submitted_only FROM sub s
+  WHERE s.pos_exec IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM done d WHERE d.log_id = s.log_id AND d.execution_id = s.pos_exec
+      AND d.stage_id = s.stage_id AND d.attempt = s.attempt)
+  GROUP BY ALL
+)
+SELECT p.log_id, p.execution_id, p.completed_stages, COALESCE(q.submitted_only, 0) AS submitted_only
+FROM per p LEFT JOIN pending q USING (log_id, execution_id)"""
+
+STAGELESS_EXECUTIONS_SQL = f"""{_REF},
+owned AS (
+  SELECT log_id, execution_id, COUNT(*) AS lines,
+    COUNT(*) FILTER (WHERE event = 'SparkListenerStageCompleted') AS stages,
+    COUNT(*) FILTER (WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd') > 0 AS has_end
+  FROM pos WHERE execution_id IS NOT NULL GROUP BY ALL
+)
+SELECT f.log_id, f.execution_id, f.description, COALESCE(w.has_end, false) AS has_end,
+  COALESCE(w.lines, 0) AS lines
+FROM first_starts f LEFT JOIN owned w USING (log_id, execution_id)
+WHERE COALESCE(w.stages, 0) = 0"""
+
+_FIRST_END_SQL = """
+first_end AS (
+  SELECT f.log_id, f.execution_id, f.start_ms, arg_min_null(e.end_ms, e.o) AS end_ms,
+    arg_min_null(e.error, e.o) AS error, min(e.o) AS end_o
+  FROM first_starts f LEFT JOIN ends e ON e.log_id = f.log_id AND e.execution_id = f.execution_id AND e.o > f.o
+  GROUP BY ALL
+)"""
+
+EXECUTION_WALL_CLOCK_SQL = f"""{_REF}, {_FIRST_END_SQL},
+st AS (
+  SELECT s.log_id, w.id_exec AS execution_id, COUNT(*) AS stages, SUM(s.comp_ms - s.sub_ms) AS summed
+  FROM stg s JOIN owners w USING (log_id, stage_id, attempt) WHERE w.id_exec IS NOT NULL GROUP BY ALL
+),
+tk AS (
+  SELECT t.log_id, w.id_exec AS execution_id, COUNT(*) AS tasks
+  FROM tsk t JOIN owners w USING (log_id, stage_id, attempt) WHERE w.id_exec IS NOT NULL GROUP BY ALL
+)
+SELECT f.log_id, f.execution_id, f.start_ms, f.end_ms, f.end_ms - f.start_ms AS wall_ms,
+  COALESCE(st.stages, 0) AS stages, COALESCE(tk.tasks, 0) AS tasks,
+  CAST(st.summed AS BIGINT) AS summed_stage_ms,
+  COALESCE(f.error IS NOT NULL AND f.error <> '', false) AS failed
+FROM first_end f LEFT JOIN st USING (log_id, execution_id) LEFT JOIN tk USING (log_id, execution_id)"""
+
+UNTERMINATED_EXECUTIONS_SQL = f"""{_REF}, {_FIRST_END_SQL},
+times AS (
+  SELECT log_id, execution_id, MAX(GREATEST(
+      TRY_CAST(json_extract_string(line, '$.time') AS BIGINT),
+      TRY_CAST(json_extract_string(line, '$."Completion Time"') AS BIGINT),
+      TRY_CAST(json_extract_string(line, '$."Task Info"."Finish Time"') AS BIGINT),
+      TRY_CAST(json_extract_string(line, '$."Stage Info"."Completion Time"') AS BIGINT))) AS last_line_ms
+  FROM pos WHERE execution_id IS NOT NULL AND event IN (
+    'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart',
+    'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd',
+    'SparkListenerStageCompleted', 'SparkListenerTaskEnd', 'SparkListenerJobEnd')
+  GROUP BY ALL
+)
+SELECT f.log_id, f.execution_id, f.start_ms, t.last_line_ms, f.log_id LIKE '%.inprogress' AS in_progress
+FROM first_end f LEFT JOIN times t USING (log_id, execution_id) WHERE f.end_o IS NULL"""
+
+LATE_TASK_ENDS_SQL = f"""{_REF},
+rows AS (
+  SELECT log_id, part, line_no, o, 'SparkListenerTaskEnd' AS event, pos_exec, stage_id, attempt FROM tsk
+  UNION ALL
+  SELECT log_id, part, line_no, o, 'SparkListenerStageCompleted', pos_exec, stage_id, attempt FROM stg
+)
+SELECT r.log_id, r.part, r.line_no, r.event, w.id_exec AS id_execution_id, r.pos_exec AS position_execution_id,
+  COALESCE((SELECT MIN(e.o) FROM ends e WHERE e.log_id = r.log_id AND e.execution_id = w.id_exec) < r.o, false) AS after_end
+FROM rows r JOIN owners w USING (log_id, stage_id, attempt)
+WHERE w.id_exec IS NOT NULL AND w.id_exec IS DISTINCT FROM r.pos_exec"""

@@ -255,7 +255,7 @@ owners AS (
   SELECT log_id,
     TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage ID"') AS BIGINT) AS stage_id,
     TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage Attempt ID"') AS INTEGER) AS attempt,
-    arg_min(TRY_CAST(json_extract_string(line, '$.Properties."spark.sql.execution.id"') AS BIGINT),
+    arg_min_null(TRY_CAST(json_extract_string(line, '$.Properties."spark.sql.execution.id"') AS BIGINT),
             (part, line_no, file_path)) AS execution_id
   FROM pos WHERE event = 'SparkListenerStageSubmitted' GROUP BY ALL
 ),
@@ -270,3 +270,68 @@ st AS (
 )
 SELECT st.log_id, part, line_no, event, st.stage_id, st.attempt, o.execution_id, position_execution_id
 FROM st LEFT JOIN owners o ON st.log_id = o.log_id AND st.stage_id = o.stage_id AND st.attempt = o.attempt"""
+
+# Reference SQL (DuckDB): typed rows of the main event types and stage owners,
+# after ``pos``.  ``o`` orders lines within a log.
+EVENTS_SQL = """
+stg AS (
+  SELECT log_id, part, line_no, file_path, line, execution_id AS pos_exec, (part, line_no, file_path) AS o,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage ID"') AS BIGINT) AS stage_id,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage Attempt ID"') AS INTEGER) AS attempt,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Submission Time"') AS BIGINT) AS sub_ms,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Completion Time"') AS BIGINT) AS comp_ms,
+    json_extract_string(line, '$."Stage Info"."Failure Reason"') AS failure
+  FROM pos WHERE event = 'SparkListenerStageCompleted'
+),
+sub AS (
+  SELECT log_id, part, line_no, file_path, execution_id AS pos_exec, (part, line_no, file_path) AS o,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage ID"') AS BIGINT) AS stage_id,
+    TRY_CAST(json_extract_string(line, '$."Stage Info"."Stage Attempt ID"') AS INTEGER) AS attempt,
+    TRY_CAST(json_extract_string(line, '$.Properties."spark.sql.execution.id"') AS BIGINT) AS xid
+  FROM pos WHERE event = 'SparkListenerStageSubmitted'
+),
+owners AS (
+  SELECT log_id, stage_id, attempt, arg_min_null(xid, o) AS id_exec FROM sub GROUP BY ALL
+),
+tsk AS (
+  SELECT log_id, part, line_no, file_path, line, execution_id AS pos_exec, (part, line_no, file_path) AS o,
+    TRY_CAST(json_extract_string(line, '$."Stage ID"') AS BIGINT) AS stage_id,
+    TRY_CAST(json_extract_string(line, '$."Stage Attempt ID"') AS INTEGER) AS attempt,
+    json_extract_string(line, '$."Task End Reason".Reason') AS reason,
+    json_extract_string(line, '$."Task End Reason"."Class Name"') AS error_class,
+    TRY_CAST(json_extract_string(line, '$."Task Info".Failed') AS BOOLEAN) AS failed,
+    json_extract_string(line, '$."Task Info".Host') AS host,
+    json_extract_string(line, '$."Task Info".Locality') AS locality,
+    json_extract(line, '$."Task Metrics"') IS NULL AS no_metrics,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Executor Run Time"') AS BIGINT) AS run_ms,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Executor CPU Time"') AS BIGINT) AS cpu_ns,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Memory Bytes Spilled"') AS BIGINT) AS mem_spill,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Disk Bytes Spilled"') AS BIGINT) AS disk_spill,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Shuffle Read Metrics"."Remote Bytes Read"') AS BIGINT) AS remote_bytes,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Shuffle Read Metrics"."Local Bytes Read"') AS BIGINT) AS local_bytes,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Shuffle Read Metrics"."Total Records Read"') AS BIGINT) AS records_read,
+    TRY_CAST(json_extract_string(line, '$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"') AS BIGINT) AS bytes_written
+  FROM pos WHERE event = 'SparkListenerTaskEnd'
+),
+starts AS (
+  SELECT log_id, exec_ref AS execution_id, (part, line_no, file_path) AS o,
+    json_extract_string(line, '$.description') AS description,
+    TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) AS start_ms
+  FROM pos WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart'
+),
+first_starts AS (
+  SELECT log_id, execution_id, min(o) AS o, arg_min_null(description, o) AS description,
+    arg_min_null(start_ms, o) AS start_ms
+  FROM starts GROUP BY ALL
+),
+ends AS (
+  SELECT log_id, exec_ref AS execution_id, (part, line_no, file_path) AS o,
+    TRY_CAST(json_extract_string(line, '$.time') AS BIGINT) AS end_ms,
+    json_extract_string(line, '$.errorMessage') AS error
+  FROM pos WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd'
+)"""
+
+_REF = f"WITH {LINES_SQL}, {POSITION_SQL}, {EVENTS_SQL}"
+
+DROP_FIRST_EXECUTION_SQL = f"""{_REF}
+SELECT file_path, line_no, line FROM pos WHERE ordinal IS NULL OR ordinal >= 1"""

@@ -10,6 +10,7 @@ from eventlens.functions.keys import numeric_value
 from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
 from eventlens.operators.segment import (
     BLOCK_LINES,
+    EVENTS_SQL,
     POSITION_SQL,
     attach_execution_by_id,
     attach_execution_by_position,
@@ -347,3 +348,105 @@ SELECT log_id, part, line_no, execution_id,
   json_extract_string(line, '$."Stage Info"."Failure Reason"') AS failure_reason,
   CAST(COALESCE(json_array_length(json_extract(line, '$."Stage Info".Accumulables')), 0) AS INTEGER) AS accumulables
 FROM pos WHERE event = 'SparkListenerStageCompleted'"""
+
+_REF = f"WITH {LINES_SQL}, {POSITION_SQL}, {EVENTS_SQL}"
+
+STAGE_ACCUMULABLES_SQL = f"""{_REF},
+acc AS (
+  SELECT log_id, part, line_no, pos_exec, stage_id, attempt,
+    unnest(json_extract(line, '$."Stage Info".Accumulables')::JSON[]) AS a,
+    generate_subscripts(json_extract(line, '$."Stage Info".Accumulables')::JSON[], 1) - 1 AS idx
+  FROM stg
+)
+SELECT log_id, part, line_no, CAST(idx AS INTEGER) AS idx, pos_exec AS execution_id, stage_id, attempt,
+  TRY_CAST(json_extract_string(a, '$.ID') AS BIGINT) AS acc_id,
+  json_extract_string(a, '$.Name') AS name,
+  json_extract_string(a, '$.Value') AS raw_value,
+  TRY_CAST(json_extract_string(a, '$.Value') AS DECIMAL(38,6)) AS value
+FROM acc"""
+
+STAGE_RETRIES_SQL = f"""{_REF},
+d AS (
+  SELECT log_id, arg_min(stage_id, o) AS stage_id, arg_min(attempt, o) AS attempt,
+    arg_min_null(sub_ms, o) AS sub_ms, arg_min_null(comp_ms, o) AS comp_ms, arg_min_null(failure, o) AS failure
+  FROM stg GROUP BY log_id, line
+),
+g AS (
+  SELECT log_id, stage_id, COUNT(DISTINCT attempt) AS attempts,
+    COUNT(DISTINCT attempt) FILTER (WHERE failure IS NOT NULL) AS failed_attempts,
+    arg_min(failure, attempt) FILTER (WHERE failure IS NOT NULL) AS first_failure,
+    CAST(SUM(comp_ms - sub_ms) FILTER (WHERE failure IS NOT NULL) AS BIGINT) AS lost_ms,
+    MIN(attempt) AS low, COUNT(*) FILTER (WHERE failure IS NOT NULL) AS failures
+  FROM d GROUP BY ALL
+)
+SELECT g.log_id, g.stage_id, w.id_exec AS execution_id, attempts, failed_attempts, first_failure, lost_ms
+FROM g LEFT JOIN owners w ON w.log_id = g.log_id AND w.stage_id = g.stage_id AND w.attempt = g.low
+WHERE attempts > 1 OR failures > 0"""
+
+SKIPPED_STAGES_SQL = f"""{_REF},
+jobs AS (
+  SELECT log_id, TRY_CAST(json_extract_string(line, '$."Job ID"') AS BIGINT) AS job_id,
+    (part, line_no, file_path) AS o,
+    json_extract(line, '$."Stage IDs"') AS ids,
+    TRY_CAST(json_extract_string(line, '$.Properties."spark.sql.execution.id"') AS BIGINT) AS xid
+  FROM pos WHERE event = 'SparkListenerJobStart'
+),
+firsts AS (SELECT log_id, job_id, arg_min(ids, o) AS ids, arg_min_null(xid, o) AS xid FROM jobs GROUP BY ALL),
+listed AS (
+  SELECT DISTINCT log_id, job_id, TRY_CAST(unnest(ids::JSON[]) AS BIGINT) AS stage_id, xid FROM firsts
+)
+SELECT l.log_id, l.job_id, l.stage_id, l.xid AS execution_id FROM listed l
+WHERE NOT EXISTS (SELECT 1 FROM stg s WHERE s.log_id = l.log_id AND s.stage_id = l.stage_id)"""
+
+METRIC_VALUE_QUALITY_SQL = f"""{_REF},
+acc AS (
+  SELECT json_extract_string(a, '$.Name') AS name, json_extract_string(a, '$.Value') AS raw,
+    TRY_CAST(json_extract_string(a, '$.Value') AS DECIMAL(38,6)) AS value
+  FROM (SELECT unnest(json_extract(line, '$."Stage Info".Accumulables')::JSON[]) AS a FROM stg)
+),
+bad AS (SELECT DISTINCT name, raw FROM acc WHERE raw IS NOT NULL AND value IS NULL)
+SELECT name, COUNT(*) AS "values", COUNT(value) AS numeric,
+  COUNT(*) FILTER (WHERE raw IS NULL) AS missing,
+  COUNT(*) FILTER (WHERE raw IS NOT NULL AND value IS NULL) AS non_numeric,
+  COUNT(*) FILTER (WHERE value < 0) AS negative,
+  MAX(value) AS max_value,
+  COALESCE((SELECT list(b.raw ORDER BY b.raw COLLATE "C")[1:3] FROM bad b WHERE b.name IS NOT DISTINCT FROM acc.name),
+           []::VARCHAR[]) AS examples
+FROM acc GROUP BY name"""
+
+STAGE_BUSY_TIME_SQL = f"""{_REF},
+iv AS (
+  SELECT s.log_id, w.id_exec AS execution_id, s.sub_ms, s.comp_ms FROM stg s
+  JOIN owners w USING (log_id, stage_id, attempt)
+  WHERE w.id_exec IS NOT NULL AND s.sub_ms IS NOT NULL AND s.comp_ms IS NOT NULL AND s.comp_ms >= s.sub_ms
+),
+swept AS (
+  SELECT *, MAX(comp_ms) OVER (PARTITION BY log_id, execution_id ORDER BY sub_ms, comp_ms
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM (SELECT DISTINCT log_id, execution_id, sub_ms, comp_ms FROM iv)
+),
+busy AS (
+  SELECT log_id, execution_id,
+    SUM(GREATEST(0, comp_ms - GREATEST(sub_ms, COALESCE(reach, sub_ms)))) AS busy_ms
+  FROM swept GROUP BY ALL
+)
+SELECT i.log_id, i.execution_id, COUNT(*) AS intervals, MIN(sub_ms) AS first_ms, MAX(comp_ms) AS last_ms,
+  CAST(ANY_VALUE(b.busy_ms) AS BIGINT) AS busy_ms, CAST(SUM(comp_ms - sub_ms) AS BIGINT) AS summed_ms
+FROM iv i JOIN busy b USING (log_id, execution_id) GROUP BY i.log_id, i.execution_id"""
+
+STAGE_ACCUMULABLE_CONSISTENCY_SQL = f"""{_REF},
+st AS (
+  SELECT log_id, stage_id, attempt, arg_min_null(
+    TRY_CAST(json_extract_string(list_filter(json_extract(line, '$."Stage Info".Accumulables')::JSON[],
+      lambda x: json_extract_string(x, '$.Name') = 'internal.metrics.executorRunTime')[1], '$.Value') AS DECIMAL(38,6)), o)
+    AS stage_run_ms
+  FROM stg GROUP BY ALL
+),
+tk AS (
+  SELECT log_id, stage_id, attempt, COUNT(*) AS tasks, CAST(SUM(run_ms) AS BIGINT) AS task_run_ms
+  FROM (SELECT DISTINCT log_id, stage_id, attempt, line, run_ms FROM tsk) GROUP BY ALL
+)
+SELECT s.log_id, s.stage_id, s.attempt, COALESCE(t.tasks, 0) AS tasks, s.stage_run_ms, t.task_run_ms,
+  COALESCE(s.stage_run_ms = t.task_run_ms, false) AS consistent
+FROM st s LEFT JOIN tk t ON t.log_id = s.log_id AND t.stage_id IS NOT DISTINCT FROM s.stage_id
+  AND t.attempt IS NOT DISTINCT FROM s.attempt"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators.parse import LINES_SQL, object_shaped, events_of, pos_struct
-from eventlens.operators.segment import BLOCK_LINES, attach_execution_by_id, attach_execution_by_position
+from eventlens.operators.segment import POSITION_SQL, BLOCK_LINES, attach_execution_by_id, attach_execution_by_position
 from eventlens.operators.stages import stage_rows
 
 
@@ -121,3 +121,26 @@ MALFORMED_LINES_SQL = f"""WITH {LINES_SQL}
 SELECT file_path, line_no, log_id, part, line,
   line_no = MAX(line_no) OVER (PARTITION BY file_path) AS last_in_file
 FROM ev QUALIFY malformed"""
+
+LOG_INVENTORY_SQL = f"""WITH {LINES_SQL},
+o AS (SELECT * REPLACE (CASE WHEN malformed THEN '{{}}' ELSE line END AS line), (part, line_no, file_path) AS o FROM ev)
+SELECT log_id, COUNT(DISTINCT file_path) AS files, COUNT(*) AS lines, COUNT(*) FILTER (WHERE malformed) AS malformed,
+  arg_min_null(json_extract_string(line, '$."App ID"'), o) FILTER (WHERE event = 'SparkListenerApplicationStart') AS app_id,
+  arg_min_null(json_extract_string(line, '$."App Name"'), o) FILTER (WHERE event = 'SparkListenerApplicationStart') AS app_name,
+  arg_min_null(json_extract_string(line, '$."Spark Version"'), o) FILTER (WHERE event = 'SparkListenerLogStart') AS spark_version,
+  COUNT(DISTINCT exec_ref) FILTER (WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart') AS executions,
+  arg_min_null(TRY_CAST(json_extract_string(line, '$.Timestamp') AS BIGINT), o)
+    FILTER (WHERE event = 'SparkListenerApplicationStart') AS start_ms,
+  arg_max_null(TRY_CAST(json_extract_string(line, '$.Timestamp') AS BIGINT), o)
+    FILTER (WHERE event = 'SparkListenerApplicationEnd') AS end_ms,
+  (arg_max_null(TRY_CAST(json_extract_string(line, '$.Timestamp') AS BIGINT), o)
+    FILTER (WHERE event = 'SparkListenerApplicationEnd')) IS NOT NULL AS complete
+FROM o GROUP BY log_id"""
+
+DUPLICATE_LINES_SQL = f"""WITH {LINES_SQL}
+SELECT log_id, line, ANY_VALUE(event) AS event, COUNT(*) AS copies,
+  arg_min(part, (part, line_no, file_path)) AS first_part, arg_min(line_no, (part, line_no, file_path)) AS first_line_no
+FROM ev WHERE event IS NOT NULL GROUP BY log_id, line HAVING COUNT(*) > 1"""
+
+INGEST_EVENT_LOGS_SQL = f"""WITH {LINES_SQL}, {POSITION_SQL}
+SELECT file_path, line_no, log_id, part, event, malformed, execution_id FROM pos"""

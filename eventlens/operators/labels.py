@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators.executions import execution_labels, first_starts
-from eventlens.operators.segment import BLOCK_LINES
+from eventlens.operators.parse import LINES_SQL
+from eventlens.operators.segment import BLOCK_LINES, EVENTS_SQL, POSITION_SQL
 from eventlens.operators.stages import stage_elapsed, stage_metric_totals
 
 _EXEC = ["log_id", "execution_id"]
@@ -129,3 +130,67 @@ def slowest_executions(parsed: DataFrame, k: int = 10, block_lines: int = BLOCK_
     w = Window.partitionBy("log_id").orderBy(F.col("elapsed_ms").desc(), F.col("execution_id").asc())
     ranked = runs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("log_id", "rank", "execution_id", "exec_name", "elapsed_ms")
+
+
+# Reference SQL (DuckDB) for comparisons by query label.
+_RUNS_SQL = f"""WITH {LINES_SQL}, {POSITION_SQL}, {EVENTS_SQL},
+elapsed AS (
+  SELECT log_id, pos_exec AS execution_id, COUNT(*) AS stages, CAST(SUM(comp_ms - sub_ms) AS BIGINT) AS elapsed_ms
+  FROM stg WHERE pos_exec IS NOT NULL GROUP BY ALL
+),
+names AS (
+  SELECT log_id, execution_id, start_ms,
+    'execId' || CAST(execution_id AS VARCHAR) || '-'
+      || substr(regexp_replace(COALESCE(description, ''), '[\\s"()*/:]', '', 'g'), 1, 20) AS exec_name
+  FROM first_starts
+),
+labels AS (
+  SELECT *, CASE WHEN regexp_extract(exec_name, '^.*execId[0-9]+-([A-Za-z0-9]*)', 1) <> ''
+    THEN regexp_extract(exec_name, '^.*execId[0-9]+-([A-Za-z0-9]*)', 1)
+    ELSE 'execId' || CAST(execution_id AS VARCHAR) END AS query_label
+  FROM names
+),
+runs AS (SELECT e.*, l.query_label, l.exec_name, l.start_ms FROM elapsed e JOIN labels l USING (log_id, execution_id))"""
+
+LABEL_RUNTIME_STATS_SQL = _RUNS_SQL + """
+SELECT query_label, COUNT(*) AS runs, COUNT(elapsed_ms) AS runs_with_time, COUNT(DISTINCT log_id) AS logs,
+  MIN(elapsed_ms) AS min_ms, MAX(elapsed_ms) AS max_ms, CAST(SUM(elapsed_ms) AS BIGINT) AS total_ms,
+  CASE WHEN COUNT(elapsed_ms) > 0 THEN CAST(SUM(elapsed_ms) AS DOUBLE) / COUNT(elapsed_ms) END AS mean_ms
+FROM runs GROUP BY query_label"""
+
+SLOWEST_EXECUTIONS_SQL = _RUNS_SQL + """
+SELECT log_id, rank, execution_id, exec_name, elapsed_ms FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY log_id ORDER BY elapsed_ms DESC, execution_id) AS INTEGER) AS rank
+  FROM runs WHERE elapsed_ms IS NOT NULL
+) WHERE rank <= 10"""
+
+LABEL_REGRESSIONS_SQL = _RUNS_SQL + """
+SELECT query_label, log_id, execution_id, start_ms, elapsed_ms, prev_elapsed_ms,
+  CASE WHEN prev_elapsed_ms <> 0 THEN CAST(elapsed_ms AS DOUBLE) / prev_elapsed_ms END AS ratio,
+  COALESCE(CASE WHEN prev_elapsed_ms <> 0 THEN CAST(elapsed_ms AS DOUBLE) / prev_elapsed_ms END >= 1.5, false) AS regressed
+FROM (
+  SELECT *, lag(elapsed_ms) OVER (PARTITION BY query_label ORDER BY start_ms NULLS LAST, log_id, execution_id)
+    AS prev_elapsed_ms
+  FROM runs
+)"""
+
+ELAPSED_OUTLIERS_SQL = _RUNS_SQL + """,
+r AS (SELECT * FROM runs WHERE elapsed_ms IS NOT NULL),
+med AS (SELECT query_label, COUNT(*) AS n, median(elapsed_ms) AS median_ms FROM r GROUP BY ALL HAVING COUNT(*) >= 5),
+dev AS (SELECT r.*, m.median_ms, abs(r.elapsed_ms - m.median_ms) AS d FROM r JOIN med m USING (query_label)),
+mad AS (SELECT query_label, median(d) AS mad_ms FROM dev GROUP BY ALL)
+SELECT query_label, log_id, execution_id, elapsed_ms, CAST(median_ms AS DOUBLE) AS median_ms,
+  CAST(mad_ms AS DOUBLE) AS mad_ms, CAST((elapsed_ms - median_ms) / mad_ms AS DOUBLE) AS score
+FROM dev JOIN mad USING (query_label)
+WHERE mad_ms > 0 AND elapsed_ms > median_ms + 3 * mad_ms"""
+
+METRIC_TOTALS_BY_LABEL_SQL = _RUNS_SQL + """,
+acc AS (
+  SELECT log_id, pos_exec AS execution_id, json_extract_string(a, '$.Name') AS name,
+    TRY_CAST(json_extract_string(a, '$.Value') AS DECIMAL(38,6)) AS value
+  FROM (SELECT log_id, pos_exec, unnest(json_extract(line, '$."Stage Info".Accumulables')::JSON[]) AS a FROM stg)
+  WHERE pos_exec IS NOT NULL
+),
+totals AS (SELECT log_id, execution_id, name, SUM(value) AS value FROM acc GROUP BY ALL)
+SELECT query_label, name, COUNT(*) AS executions, CAST(SUM(value) AS DECIMAL(38,6)) AS value
+FROM totals JOIN labels USING (log_id, execution_id) GROUP BY ALL"""

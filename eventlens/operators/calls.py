@@ -112,3 +112,8 @@ FROM named"""
 
 AUDIT_CALLS_SQL = _FULL_SQL + _SUMMARY_SQL
 AUDIT_CALLS_SHORT_SQL = _SHORT_SQL + _SUMMARY_SQL
+
+UDF_USAGE_BY_FUNCTION_SQL = _SHORT_SQL + """
+SELECT call, CAST(SUM(n) AS BIGINT) AS calls, COUNT(*) AS scripts,
+  CAST(rank() OVER (ORDER BY SUM(n) DESC) AS INTEGER) AS rank
+FROM counts GROUP BY call"""

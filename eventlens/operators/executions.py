@@ -415,3 +415,28 @@ SELECT r.log_id, r.part, r.line_no, r.event, w.id_exec AS id_execution_id, r.pos
   COALESCE((SELECT MIN(e.o) FROM ends e WHERE e.log_id = r.log_id AND e.execution_id = w.id_exec) < r.o, false) AS after_end
 FROM rows r JOIN owners w USING (log_id, stage_id, attempt)
 WHERE w.id_exec IS NOT NULL AND w.id_exec IS DISTINCT FROM r.pos_exec"""
+
+OVERLAPPING_EXECUTIONS_SQL = f"""{_REF}, {_FIRST_END_SQL},
+iv AS (SELECT log_id, execution_id, start_ms, end_ms FROM first_end WHERE start_ms IS NOT NULL AND end_ms IS NOT NULL)
+SELECT a.log_id, a.execution_id AS execution_a, b.execution_id AS execution_b,
+  LEAST(a.end_ms, b.end_ms) - GREATEST(a.start_ms, b.start_ms) AS overlap_ms,
+  (a.start_ms <= b.start_ms AND b.end_ms <= a.end_ms) OR (b.start_ms <= a.start_ms AND a.end_ms <= b.end_ms) AS nested
+FROM iv a JOIN iv b ON a.log_id = b.log_id AND a.execution_id < b.execution_id
+  AND a.start_ms < b.end_ms AND b.start_ms < a.end_ms"""
+
+ANALYZE_EXECUTIONS_SQL = f"""{_REF},
+acc AS (
+  SELECT log_id, pos_exec AS execution_id, json_extract_string(a, '$.Name') AS name,
+    TRY_CAST(json_extract_string(a, '$.Value') AS DECIMAL(38,6)) AS value
+  FROM (SELECT log_id, pos_exec, unnest(json_extract(line, '$."Stage Info".Accumulables')::JSON[]) AS a FROM stg)
+  WHERE pos_exec IS NOT NULL
+)
+SELECT a.log_id, a.execution_id,
+  'execId' || CAST(a.execution_id AS VARCHAR) || '-'
+    || substr(regexp_replace(COALESCE(f.description, ''), '[\\s"()*/:]', '', 'g'), 1, 20) AS exec_name,
+  a.name, CAST(SUM(a.value) AS DECIMAL(38,6)) AS value
+FROM acc a JOIN first_starts f USING (log_id, execution_id) GROUP BY ALL"""
+
+FINISHED_EXECUTIONS_SQL = EXECUTION_WALL_CLOCK_SQL.replace(
+    "FROM first_end f LEFT JOIN st USING", "FROM (SELECT * FROM first_end WHERE end_ms IS NOT NULL) f LEFT JOIN st USING"
+)

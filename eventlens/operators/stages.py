@@ -450,3 +450,8 @@ SELECT s.log_id, s.stage_id, s.attempt, COALESCE(t.tasks, 0) AS tasks, s.stage_r
   COALESCE(s.stage_run_ms = t.task_run_ms, false) AS consistent
 FROM st s LEFT JOIN tk t ON t.log_id = s.log_id AND t.stage_id IS NOT DISTINCT FROM s.stage_id
   AND t.attempt IS NOT DISTINCT FROM s.attempt"""
+
+HOURLY_STAGE_TIME_SQL = f"""{_REF}
+SELECT CAST(floor(comp_ms / 3600000) * 3600000 AS BIGINT) AS hour_start_ms, COUNT(*) AS stages,
+  COUNT(DISTINCT log_id) AS logs, CAST(SUM(comp_ms - sub_ms) AS BIGINT) AS summed_ms
+FROM stg WHERE comp_ms IS NOT NULL GROUP BY ALL"""

@@ -89,11 +89,75 @@ def _segment(rows: DataFrame, parsed: DataFrame, block_lines: int, carry_in: Dat
             *null_payload,
         )
     )
+    return _segment_entries(u, payload, block_lines, carry_in)
+
+
+def segment_lines(
+    parsed: DataFrame,
+    events: tuple[str, ...],
+    schema: str,
+    payload: dict,
+    block_lines: int = BLOCK_LINES,
+    carry_in: DataFrame | None = None,
+) -> DataFrame:
+    """Lines of the given event types with ``payload`` columns (expressions
+    over the parsed struct ``e``), their execution by position and ordinal.
+
+    The input is read once: the Start and End lines that drive the
+    segmentation are candidates of the same scan as the rows themselves.
+    """
+    wanted = tuple(dict.fromkeys((*events, S.SQL_START, S.SQL_END)))
+    c = lines_of(parsed, wanted, schema)
+    ev = F.col("e.Event")
+    is_row = ev.isin(*events)
+    is_start = ev == S.SQL_START
+    is_marker = ev.isin(S.SQL_START, S.SQL_END)
+    names = list(payload)
+    c = c.select(
+        *_KEYS,
+        "exec_ref",
+        is_start.alias("_ev_start"),
+        is_marker.alias("_ev_marker"),
+        is_row.alias("_ev_row"),
+        *[F.when(is_row, e).alias(n) for n, e in payload.items()],
+    )
+    marker_entry = F.struct(
+        F.when(F.col("_ev_start"), 0).otherwise(2).alias("_k"),
+        F.col("_ev_start").alias("_start"),
+        F.col("exec_ref").alias("_xid"),
+    )
+    row_entry = F.struct(F.lit(1).alias("_k"), F.lit(False).alias("_start"), F.lit(None).cast("bigint").alias("_xid"))
+    # Each candidate gives a marker entry, a row entry, or both (a Start that is
+    # also a requested row); payload travels only with row entries.
+    entries = F.filter(
+        F.array(F.when(F.col("_ev_marker"), marker_entry), F.when(F.col("_ev_row"), row_entry)),
+        lambda x: x.isNotNull(),
+    )
+    u = c.select(*_KEYS, *names, F.explode(entries).alias("_entry")).select(
+        *_KEYS,
+        "_entry._k",
+        "_entry._start",
+        "_entry._xid",
+        *[F.when(F.col("_entry._k") == 1, F.col(n)).alias(n) for n in names],
+    )
+    return _segment_entries(u, names, block_lines, carry_in)[0]
+
+
+def _segment_entries(u: DataFrame, payload: list, block_lines: int, carry_in: DataFrame | None):
+    """Segment entries ``keys, _k, _start, _xid, payload``: ``_k`` is 0 for a
+    Start marker, 1 for a row, 2 for an End marker."""
     u = u.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block_lines)).cast("bigint"))
     u = u.withColumn("_marker", F.col("_k") != 1)
+    # One shuffle places every block in one partition; the block summaries and
+    # the per-block window both read that same shuffle output.
+    u = u.repartition("log_id", "part", "_blk")
 
     # One row per block: Start count and the last marker within it.
+    # Counting the payload keeps the summary reading the same columns as the
+    # window, so both share one shuffle instead of scanning the input twice.
+    shared = [F.count(F.struct(*payload)).alias("_rows")] if payload else []
     blocks = u.groupBy("log_id", "part", "_blk").agg(
+        *shared,
         F.count_if(F.col("_marker") & F.col("_start")).alias("_n_starts"),
         F.max(
             F.when(
@@ -138,6 +202,7 @@ def _segment(rows: DataFrame, parsed: DataFrame, block_lines: int, carry_in: Dat
         "part",
         "_blk",
         "_offset",
+        *(["_rows"] if payload else []),
         F.coalesce(F.last("_last_m", ignorenulls=True).over(before), F.col("_carry_in")).alias("_carry"),
         F.coalesce(F.last("_last_m", ignorenulls=True).over(everything), F.col("_carry_in")).alias("_final"),
         (F.sum("_n_starts").over(everything) + F.col("_starts_in")).cast("bigint").alias("_total"),
@@ -146,6 +211,8 @@ def _segment(rows: DataFrame, parsed: DataFrame, block_lines: int, carry_in: Dat
         F.first("_final").alias("_carry"), F.first("_total").alias("_starts")
     )
     blocks = blocks.drop("_final", "_total")
+    if payload:
+        blocks = blocks.filter(F.col("_rows") >= 0).drop("_rows")
 
     u = u.join(blocks, ["log_id", "part", "_blk"], "left")
     in_block = Window.partitionBy("log_id", "part", "_blk").orderBy("line_no", "file_path", "_k")

@@ -13,7 +13,7 @@ from eventlens.operators.segment import (
     EVENTS_SQL,
     POSITION_SQL,
     attach_execution_by_id,
-    attach_execution_by_position,
+    segment_lines,
 )
 
 _INFO = "e.`Stage Info`"
@@ -38,14 +38,29 @@ def stage_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).withColumn("duration_ms", F.col("completed_ms") - F.col("submitted_ms"))
 
 
+def _stage_payload() -> dict:
+    """Flattened StageCompleted fields, as expressions over the parsed struct."""
+    return {
+        "stage_id": F.col(f"{_INFO}.`Stage ID`"),
+        "attempt": F.col(f"{_INFO}.`Stage Attempt ID`"),
+        "num_tasks": F.col(f"{_INFO}.`Number of Tasks`"),
+        "submitted_ms": F.col(f"{_INFO}.`Submission Time`"),
+        "completed_ms": F.col(f"{_INFO}.`Completion Time`"),
+        "duration_ms": F.col(f"{_INFO}.`Completion Time`") - F.col(f"{_INFO}.`Submission Time`"),
+        "failure_reason": F.col(f"{_INFO}.`Failure Reason`"),
+    }
+
+
+def _stage_lines(parsed: DataFrame, payload: dict, block_lines: int) -> DataFrame:
+    return segment_lines(parsed, (S.STAGE_COMPLETED,), S.STAGE_COMPLETED_SCHEMA, payload, block_lines)
+
+
 def completed_stages(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per StageCompleted line, failed and repeated ones included, with
     its execution by position."""
-    st = stage_rows(parsed)
-    st = st.withColumn(
-        "accumulables", F.when(F.col("accs").isNull(), 0).otherwise(F.size("accs")).cast("int")
-    ).drop("accs")
-    seg = attach_execution_by_position(st, parsed, block_lines)
+    accs = F.col(f"{_INFO}.Accumulables")
+    payload = {**_stage_payload(), "accumulables": F.when(accs.isNull(), 0).otherwise(F.size(accs)).cast("int")}
+    seg = _stage_lines(parsed, payload, block_lines)
     return seg.select(
         "log_id",
         "part",
@@ -75,8 +90,9 @@ def _explode_accumulables(st: DataFrame, extra: tuple[str, ...]) -> DataFrame:
 
 def stage_accumulables(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per accumulable of each completed stage, in list order."""
-    st = stage_rows(parsed).select("log_id", "part", "line_no", "file_path", "stage_id", "attempt", "accs")
-    seg = attach_execution_by_position(st, parsed, block_lines)
+    p = _stage_payload()
+    payload = {"stage_id": p["stage_id"], "attempt": p["attempt"], "accs": F.col(f"{_INFO}.Accumulables")}
+    seg = _stage_lines(parsed, payload, block_lines)
     keys = ("log_id", "part", "line_no", "execution_id", "stage_id", "attempt")
     return _explode_accumulables(seg, keys).select(
         "log_id", "part", "line_no", "idx", "execution_id", "stage_id", "attempt",
@@ -103,12 +119,19 @@ def _sum_by_name(nv: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _compact_accumulables(accs) -> F.Column:
+    return F.transform(accs, lambda a: F.struct(a["Name"].alias("n"), numeric_value(a["Value"]).alias("v")))
+
+
 def stage_metric_totals(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per SQL execution (by position) and accumulable name, the sum of numeric
-    values over the execution's completed stages; NULL when none is numeric."""
-    st = stage_rows(parsed)
-    nv = _name_values(st, ("log_id", "part", "line_no", "file_path"))
-    seg = attach_execution_by_position(nv, parsed, block_lines).filter(F.col("execution_id").isNotNull())
+    values over the execution's completed stages; NULL when none is numeric.
+
+    Accumulables travel through the segmentation shuffle as compact
+    ``(name, value)`` arrays; the sum is combined map-side afterwards.
+    """
+    payload = {"nv": _compact_accumulables(F.col(f"{_INFO}.Accumulables"))}
+    seg = _stage_lines(parsed, payload, block_lines).filter(F.col("execution_id").isNotNull())
     return _sum_by_name(seg, ("log_id", "execution_id"))
 
 
@@ -121,8 +144,8 @@ def log_stage_totals(parsed: DataFrame) -> DataFrame:
 def stage_elapsed(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per SQL execution (by position): completed stages and summed stage time
     (completion minus submission; not wall-clock time)."""
-    st = stage_rows(parsed).select("log_id", "part", "line_no", "file_path", "duration_ms")
-    seg = attach_execution_by_position(st, parsed, block_lines).filter(F.col("execution_id").isNotNull())
+    payload = {"duration_ms": _stage_payload()["duration_ms"]}
+    seg = _stage_lines(parsed, payload, block_lines).filter(F.col("execution_id").isNotNull())
     return seg.groupBy("log_id", "execution_id").agg(
         F.count(F.lit(1)).alias("stages"), F.sum("duration_ms").alias("elapsed_ms")
     )

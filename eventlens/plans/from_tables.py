@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import calls as C
 from eventlens.operators import executions as X
+from eventlens.operators import jobs as JB
 from eventlens.operators import labels as L
 from eventlens.operators import parse as P
 from eventlens.operators import rules as R
@@ -183,6 +184,10 @@ def late_task_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.late_task_ends(_parsed(spark, tables_dir))
 
 
+def job_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return JB.job_durations(_parsed(spark, tables_dir))
+
+
 # Comparisons by query label.
 
 def label_runtime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ are parsed in full and only the fields it selects survive column pruning.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,21 +79,35 @@ def lines_of(parsed: DataFrame, events: tuple[str, ...], schema: str, keep: tupl
     # push the event test (or null checks on fields) below the parse as extra
     # copies of it: every candidate line is parsed exactly once.
     return (
-        spread(parsed.filter(needle & object_shaped(F.col("line"))))
+        spread(parsed.filter(needle & object_shaped(F.col("line"))), parsed)
         .select(*cols, F.inline(F.array(F.struct(typed.alias("e")))))
         .filter(F.col("e.Event").isin(*events))
         .withColumn("exec_ref", as_bigint(F.col("e.executionId")))
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
+_UNDER_SPLIT: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def _under_split(parsed: DataFrame) -> bool:
+    """Whether ``parsed`` is read in fewer splits than the cluster has cores;
+    worked out once per input, since it needs a physical plan."""
+    known = _UNDER_SPLIT.get(parsed)
+    if known is None:
+        cores = parsed.sparkSession.sparkContext.defaultParallelism
+        known = parsed.rdd.getNumPartitions() < cores
+        _UNDER_SPLIT[parsed] = known
+    return known
+
+
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Rows read in fewer splits than the cluster has cores (a table stored as
     one large row group, say) are spread over all cores before they are
     parsed, since parsing is the bulk of the work.  Inputs with enough splits,
-    as any large input has, are left as they are: no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    as any large input has, are left as they are: no extra shuffle.
+    ``source`` is the input ``df`` derives from, if any."""
+    if _under_split(source if source is not None else df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

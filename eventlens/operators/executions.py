@@ -14,6 +14,7 @@ from eventlens.operators.segment import (
     POSITION_SQL,
     attach_execution_by_id,
     attach_execution_by_position,
+    segment_lines,
 )
 from eventlens.operators.stages import stage_rows
 
@@ -96,20 +97,16 @@ def execution_labels(parsed: DataFrame, marker: str = DEFAULT_MARKER) -> DataFra
 
 def execution_extent(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per execution by position: lines owned, completed stages owned and
-    whether it owns an End line.
-
-    Line counts need only positions; completed stages and End lines are found
-    by their own event filters, so no line is parsed whole.
-    """
-    keys = ["log_id", "part", "line_no", "file_path"]
-    every = parsed.select(*keys, F.lit(0).alias("kind"))
-    done = lines_of(parsed, (S.STAGE_COMPLETED,), "").select(*keys, F.lit(1).alias("kind"))
-    ends = lines_of(parsed, (S.SQL_END,), "").select(*keys, F.lit(2).alias("kind"))
-    seg = attach_execution_by_position(every.unionByName(done).unionByName(ends), parsed, block_lines)
-    return seg.filter(F.col("execution_id").isNotNull()).groupBy("log_id", "execution_id").agg(
-        F.count_if(F.col("kind") == 0).alias("lines"),
-        F.count_if(F.col("kind") == 1).alias("completed_stages"),
-        (F.count_if(F.col("kind") == 2) > 0).alias("has_end"),
+    whether it owns an End line, from one scan in which only Start, End and
+    StageCompleted lines are parsed."""
+    kind = F.col("e.Event")
+    seg = segment_lines(
+        parsed, (S.STAGE_COMPLETED,), "", {"kind": kind}, block_lines, every_line=True
+    ).filter(F.col("execution_id").isNotNull())
+    return seg.groupBy("log_id", "execution_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == S.STAGE_COMPLETED).alias("completed_stages"),
+        (F.count_if(F.col("kind") == S.SQL_END) > 0).alias("has_end"),
     )
 
 
@@ -117,18 +114,18 @@ def executions_with_stages(parsed: DataFrame, block_lines: int = BLOCK_LINES) ->
     """Executions (by position) owning at least one completed stage, with the
     number of completed stage lines and of submitted attempts that never
     completed within the execution."""
-    sub = events_of(parsed, S.STAGE_SUBMITTED).select(
-        "log_id", "part", "line_no", "file_path",
-        F.lit(False).alias("done"),
-        F.col("e.`Stage Info`.`Stage ID`").alias("stage_id"),
-        F.col("e.`Stage Info`.`Stage Attempt ID`").alias("attempt"),
-    )
-    done = stage_rows(parsed).select(
-        "log_id", "part", "line_no", "file_path", F.lit(True).alias("done"), "stage_id", "attempt"
-    )
-    seg = attach_execution_by_position(sub.unionByName(done), parsed, block_lines).filter(
-        F.col("execution_id").isNotNull()
-    )
+    info = "e.`Stage Info`"
+    seg = segment_lines(
+        parsed,
+        (S.STAGE_SUBMITTED, S.STAGE_COMPLETED),
+        S.STAGE_COMPLETED_SCHEMA,
+        {
+            "done": F.col("e.Event") == S.STAGE_COMPLETED,
+            "stage_id": F.col(f"{info}.`Stage ID`"),
+            "attempt": F.col(f"{info}.`Stage Attempt ID`"),
+        },
+        block_lines,
+    ).filter(F.col("execution_id").isNotNull())
     key = ["log_id", "execution_id", "stage_id", "attempt"]
     completed = seg.filter("done")
     per_exec = completed.groupBy("log_id", "execution_id").agg(F.count(F.lit(1)).alias("completed_stages"))

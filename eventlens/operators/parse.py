@@ -100,6 +100,27 @@ def _under_split(parsed: DataFrame) -> bool:
     return known
 
 
+def typed_lines(parsed: DataFrame, events: tuple[str, ...], schema: str) -> DataFrame:
+    """Every line, with the struct ``e`` parsed by ``schema`` only on lines
+    that may be one of ``events`` (NULL elsewhere), and ``exec_ref``.
+
+    The parse sits in a conditional, so lines that cannot be such an event
+    are never parsed; the generator keeps the optimizer from copying it.
+    """
+    needle = None
+    for ev in events:
+        c = F.contains(F.col("line"), F.lit(ev))
+        needle = c if needle is None else needle | c
+    typed = F.from_json(F.col("line"), f"Event STRING, executionId STRING, {schema}" if schema else
+                        "Event STRING, executionId STRING")
+    e = F.when(needle & object_shaped(F.col("line")), typed)
+    return (
+        parsed.select("log_id", "part", "line_no", "file_path", "line", F.inline(F.array(F.struct(e.alias("e")))))
+        .withColumn("e", F.when(F.col("e.Event").isin(*events), F.col("e")))
+        .withColumn("exec_ref", as_bigint(F.col("e.executionId")))
+    )
+
+
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Rows read in fewer splits than the cluster has cores (a table stored as
     one large row group, say) are spread over all cores before they are

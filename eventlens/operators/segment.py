@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions.keys import as_bigint
-from eventlens.operators.parse import LINES_SQL, events_of, lines_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, events_of, lines_of, pos_struct, typed_lines
 
 BLOCK_LINES = 1 << 20
 
@@ -99,19 +99,26 @@ def segment_lines(
     payload: dict,
     block_lines: int = BLOCK_LINES,
     carry_in: DataFrame | None = None,
+    every_line: bool = False,
 ) -> DataFrame:
-    """Lines of the given event types with ``payload`` columns (expressions
-    over the parsed struct ``e``), their execution by position and ordinal.
+    """Lines of the given event types (or, with ``every_line``, all lines)
+    with ``payload`` columns (expressions over the parsed struct ``e``, which
+    is NULL on lines of other types), their execution by position and ordinal.
 
     The input is read once: the Start and End lines that drive the
-    segmentation are candidates of the same scan as the rows themselves.
+    segmentation are candidates of the same scan as the rows themselves, and
+    only candidate lines are parsed.
     """
     wanted = tuple(dict.fromkeys((*events, S.SQL_START, S.SQL_END)))
-    c = lines_of(parsed, wanted, schema)
+    if every_line:
+        c = typed_lines(parsed, wanted, schema)
+        is_row = F.lit(True)
+    else:
+        c = lines_of(parsed, wanted, schema)
+        is_row = F.coalesce(F.col("e.Event").isin(*events), F.lit(False)) if events else F.lit(False)
     ev = F.col("e.Event")
-    is_row = ev.isin(*events)
-    is_start = ev == S.SQL_START
-    is_marker = ev.isin(S.SQL_START, S.SQL_END)
+    is_start = F.coalesce(ev == S.SQL_START, F.lit(False))
+    is_marker = F.coalesce(ev.isin(S.SQL_START, S.SQL_END), F.lit(False))
     names = list(payload)
     c = c.select(
         *_KEYS,
@@ -248,8 +255,7 @@ def _segment_entries(u: DataFrame, payload: list, block_lines: int, carry_in: Da
 
 def segment_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every line with its execution by position and that execution's ordinal."""
-    rows = parsed.select(*_KEYS)
-    return attach_execution_by_position(rows, parsed, block_lines).select(
+    return segment_lines(parsed, (), "", {}, block_lines, every_line=True).select(
         "file_path", "line_no", "log_id", "part", "execution_id", "ordinal"
     )
 
@@ -280,8 +286,7 @@ def attach_execution_by_id(rows: DataFrame, parsed: DataFrame, name: str = "exec
 def drop_executions(parsed: DataFrame, n: int = 1, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Lines of each log without its first ``n`` executions by position; lines
     of no execution always stay.  Columns: ``file_path, line_no, line``."""
-    rows = parsed.select(*_KEYS, "line")
-    seg = attach_execution_by_position(rows, parsed, block_lines)
+    seg = segment_lines(parsed, (), "", {"line": F.col("line")}, block_lines, every_line=True)
     return seg.filter(F.col("ordinal").isNull() | (F.col("ordinal") >= n)).select("file_path", "line_no", "line")
 
 

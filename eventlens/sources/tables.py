@@ -25,18 +25,22 @@ def read_log_lines(spark: SparkSession, tables_dir: str, name: str = "log_lines"
     return read_table(spark, tables_dir, name).select("file_path", "line_no", "line")
 
 
-def read_log_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_log_files(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
     """Event-log text files read into the ``file_path, line_no, line`` layout.
 
     Spark splits large files into blocks read in parallel.  Line numbers are
     exact: each block's lines are numbered in read order, and every block is
     offset by the line counts of the blocks before it in the same file, so no
-    file is ever read or ordered in a single task.  Rolling logs
-    (``eventlog_v2_*`` folders) and in-progress files are plain files here.
+    file is ever read or ordered in a single task.  Folders are read
+    recursively, so a history folder with rolling logs (``eventlog_v2_*``
+    folders of ``events_<n>_*`` parts) is read whole; ``glob`` filters file
+    names (for example ``events_*``).
     """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     raw = (
-        spark.read.option("lineSep", "\n")
-        .text(paths)
+        reader.text(paths)
         .select(
             F.col("_metadata.file_path").alias("_uri"),
             F.col("_metadata.file_block_start").alias("_block"),

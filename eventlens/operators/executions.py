@@ -210,19 +210,19 @@ def unterminated_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES) -
     """Executions that started and have no End with the same id after their
     first Start, with the last time seen on their lines."""
     se = _first_end_after_start(parsed).filter(F.col("end_pos").isNull())
-    times = lines_of(
+    seg = segment_lines(
         parsed,
         (S.SQL_START, S.SQL_END, S.STAGE_COMPLETED, S.TASK_END, "SparkListenerJobEnd"),
         "time BIGINT, `Completion Time` BIGINT, `Task Info` STRUCT<`Finish Time`: BIGINT>, "
         "`Stage Info` STRUCT<`Completion Time`: BIGINT>",
-    ).select(
-        "log_id", "part", "line_no", "file_path",
-        F.greatest(
-            F.col("e.time"), F.col("e.`Completion Time`"), F.col("e.`Task Info`.`Finish Time`"),
-            F.col("e.`Stage Info`.`Completion Time`"),
-        ).alias("ms"),
-    )
-    seg = attach_execution_by_position(times, parsed, block_lines).filter(F.col("execution_id").isNotNull())
+        {
+            "ms": F.greatest(
+                F.col("e.time"), F.col("e.`Completion Time`"), F.col("e.`Task Info`.`Finish Time`"),
+                F.col("e.`Stage Info`.`Completion Time`"),
+            )
+        },
+        block_lines,
+    ).filter(F.col("execution_id").isNotNull())
     last = seg.groupBy("log_id", "execution_id").agg(F.max("ms").alias("last_line_ms"))
     return se.join(last, ["log_id", "execution_id"], "left").select(
         "log_id", "execution_id", "start_ms", "last_line_ms",
@@ -273,26 +273,23 @@ def overlapping_executions(parsed: DataFrame, bucket_ms: int = 60_000) -> DataFr
 def late_task_ends(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Task ends and stage completions whose execution by id differs from their
     execution by position, and whether that execution's End came before them."""
-    tk = events_of(parsed, S.TASK_END).select(
-        "log_id", "part", "line_no", "file_path", F.lit(S.TASK_END).alias("event"),
-        F.col("e.`Stage ID`").alias("stage_id"), F.col("e.`Stage Attempt ID`").alias("attempt"),
-    )
-    st = stage_rows(parsed).select(
-        "log_id", "part", "line_no", "file_path", F.lit(S.STAGE_COMPLETED).alias("event"), "stage_id", "attempt"
-    )
-    rows = attach_execution_by_id(tk.unionByName(st), parsed, "id_execution_id").filter(
-        F.col("id_execution_id").isNotNull()
+    from eventlens.operators.quality import stage_and_task_attribution
+
+    rows = stage_and_task_attribution(parsed, block_lines).withColumnRenamed("execution_id", "id_execution_id")
+    rows = rows.filter(
+        F.col("id_execution_id").isNotNull() & ~F.col("id_execution_id").eqNullSafe(F.col("position_execution_id"))
     )
-    rows = attach_execution_by_position(rows, parsed, block_lines).withColumnRenamed(
-        "execution_id", "position_execution_id"
-    ).filter(~F.col("id_execution_id").eqNullSafe(F.col("position_execution_id")))
     ends = end_rows(parsed).groupBy("log_id", "execution_id").agg(F.min("pos").alias("end_pos"))
     rows = rows.join(
         ends.withColumnRenamed("execution_id", "id_execution_id"), ["log_id", "id_execution_id"], "left"
     )
+    here = F.struct(F.col("part"), F.col("line_no"))
     return rows.select(
         "log_id", "part", "line_no", "event", "id_execution_id", "position_execution_id",
-        F.coalesce(F.col("end_pos") < pos_struct(), F.lit(False)).alias("after_end"),
+        F.coalesce(
+            F.when(F.col("end_pos").isNotNull(), F.struct(F.col("end_pos.part"), F.col("end_pos.line_no")) < here),
+            F.lit(False),
+        ).alias("after_end"),
     )
 
 

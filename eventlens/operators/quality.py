@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators.parse import LINES_SQL, object_shaped, events_of, pos_struct
-from eventlens.operators.segment import POSITION_SQL, BLOCK_LINES, attach_execution_by_id, attach_execution_by_position
+from eventlens.operators.segment import POSITION_SQL, BLOCK_LINES, attach_execution_by_id, segment_lines
 from eventlens.operators.stages import stage_rows
 
 
@@ -96,20 +96,29 @@ def log_inventory(parsed: DataFrame) -> DataFrame:
 
 def stage_and_task_attribution(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every completed stage and finished task with its execution by id and,
-    for comparison, by position."""
-    tk = events_of(parsed, S.TASK_END).select(
-        "log_id", "part", "line_no", "file_path", F.lit(S.TASK_END).alias("event"),
-        F.col("e.`Stage ID`").alias("stage_id"), F.col("e.`Stage Attempt ID`").alias("attempt"),
-    )
-    st = stage_rows(parsed).select(
-        "log_id", "part", "line_no", "file_path", F.lit(S.STAGE_COMPLETED).alias("event"), "stage_id", "attempt"
-    )
-    rows = attach_execution_by_id(tk.unionByName(st), parsed, "id_execution_id")
-    rows = attach_execution_by_position(rows, parsed, block_lines)
+    for comparison, by position (rows and markers from one scan)."""
+    seg = _stage_and_task_rows(parsed, block_lines)
+    rows = attach_execution_by_id(seg.withColumnRenamed("execution_id", "position_execution_id"), parsed)
     return rows.select(
-        "log_id", "part", "line_no", "event", "stage_id", "attempt",
-        F.col("id_execution_id").alias("execution_id"),
-        F.col("execution_id").alias("position_execution_id"),
+        "log_id", "part", "line_no", "event", "stage_id", "attempt", "execution_id", "position_execution_id"
+    )
+
+
+def _stage_and_task_rows(parsed: DataFrame, block_lines: int) -> DataFrame:
+    """TaskEnd and StageCompleted lines with stage attempt and execution by position."""
+    is_task = F.col("e.Event") == S.TASK_END
+    return segment_lines(
+        parsed,
+        (S.TASK_END, S.STAGE_COMPLETED),
+        "`Stage ID` BIGINT, `Stage Attempt ID` INT, `Stage Info` STRUCT<`Stage ID`: BIGINT, `Stage Attempt ID`: INT>",
+        {
+            "event": F.col("e.Event"),
+            "stage_id": F.when(is_task, F.col("e.`Stage ID`")).otherwise(F.col("e.`Stage Info`.`Stage ID`")),
+            "attempt": F.when(is_task, F.col("e.`Stage Attempt ID`")).otherwise(
+                F.col("e.`Stage Info`.`Stage Attempt ID`")
+            ),
+        },
+        block_lines,
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from eventlens import schemas as S
 from eventlens.operators.parse import LINES_SQL, object_shaped, events_of, pos_struct
 from eventlens.operators.segment import POSITION_SQL, BLOCK_LINES, attach_execution_by_id, segment_lines
-from eventlens.operators.stages import stage_rows
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

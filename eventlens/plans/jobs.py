@@ -2,9 +2,11 @@
 
 Each job takes DataFrames in the captured layouts and returns its result of
 record as a DataFrame.  When an output folder is given it also writes the
-reports; writers never overwrite an existing path.  The parsed lines are
-persisted while several reports are written from them, so the input is
-scanned and parsed once per job, not once per report.
+reports; writers never overwrite an existing path.  Raw lines are never
+cached: each written report scans only the candidate lines it needs, and only
+small results (per-execution totals) are kept for reuse.  To report on the
+same logs many times, ingest them once (``plans.ingest``) and use
+``plans.from_events``.
 """
 
 from __future__ import annotations
@@ -32,11 +34,9 @@ def analyze_log(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     parsed = parse_lines(lines)
     totals = ST.log_stage_totals(parsed)
     if out_dir:
-        parsed = parsed.persist()
         write_partitioned_report(ST.log_stage_totals(parsed), f"{out_dir}/stage", ["log_id"], ["name"])
         write_partitioned_report(TK.task_metrics(parsed), f"{out_dir}/task", ["log_id"], ["part", "line_no"])
         write_partitioned_report(ST.log_elapsed(parsed), f"{out_dir}/elapse", ["log_id"])
-        parsed.unpersist()
     return totals
 
 
@@ -73,7 +73,6 @@ def analyze_executions(
     parsed = parse_lines(lines)
     result = execution_totals(parsed, naming, block_lines)
     if out_dir:
-        parsed = parsed.persist()
         res = execution_totals(parsed, naming, block_lines).persist()
         names = res.select("log_id", "execution_id", "exec_name").distinct()
         write_partitioned_report(res, f"{out_dir}/stage", ["log_id", "exec_name"], ["name"])
@@ -83,7 +82,6 @@ def analyze_executions(
         write_partitioned_report(elapsed, f"{out_dir}/elapse", ["log_id", "exec_name"])
         write_report(X.stageless_executions(parsed, block_lines), f"{out_dir}/skipped")
         res.unpersist()
-        parsed.unpersist()
     return result
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions import names as N
-from eventlens.operators.parse import LINES_SQL, events_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, events_of, lines_of, pos_struct
 from eventlens.operators.segment import (
     BLOCK_LINES,
     EVENTS_SQL,
@@ -176,22 +176,34 @@ def execution_wall_clock(parsed: DataFrame) -> DataFrame:
     """Per execution: Start-to-End wall-clock time next to its summed stage
     time, stage and task counts (stages and tasks attributed by id)."""
     se = _first_end_after_start(parsed)
-    st = attach_execution_by_id(
-        stage_rows(parsed).select("log_id", "stage_id", "attempt", "duration_ms"), parsed
-    ).filter(F.col("execution_id").isNotNull())
-    stages = st.groupBy("log_id", "execution_id").agg(
-        F.count(F.lit(1)).alias("stages"), F.sum("duration_ms").alias("summed_stage_ms")
+    # Stage and task lines from one scan, counted per stage attempt before the
+    # owner join, so the join sees one row per attempt.
+    is_task = F.col("e.Event") == S.TASK_END
+    info = "e.`Stage Info`"
+    lines = lines_of(
+        parsed,
+        (S.STAGE_COMPLETED, S.TASK_END),
+        "`Stage ID` BIGINT, `Stage Attempt ID` INT, `Stage Info` STRUCT<`Stage ID`: BIGINT, "
+        "`Stage Attempt ID`: INT, `Submission Time`: BIGINT, `Completion Time`: BIGINT>",
+    ).select(
+        "log_id",
+        F.when(is_task, F.col("e.`Stage ID`")).otherwise(F.col(f"{info}.`Stage ID`")).alias("stage_id"),
+        F.when(is_task, F.col("e.`Stage Attempt ID`")).otherwise(F.col(f"{info}.`Stage Attempt ID`")).alias("attempt"),
+        is_task.alias("is_task"),
+        F.when(~is_task, F.col(f"{info}.`Completion Time`") - F.col(f"{info}.`Submission Time`")).alias("d"),
     )
-    tk = events_of(parsed, S.TASK_END).select(
-        "log_id", F.col("e.`Stage ID`").alias("stage_id"), F.col("e.`Stage Attempt ID`").alias("attempt")
+    per = lines.groupBy("log_id", "stage_id", "attempt").agg(
+        F.count_if(~F.col("is_task")).alias("stages"),
+        F.sum("d").alias("summed"),
+        F.count_if("is_task").alias("tasks"),
     )
-    tasks = (
-        attach_execution_by_id(tk, parsed)
-        .filter(F.col("execution_id").isNotNull())
-        .groupBy("log_id", "execution_id")
-        .agg(F.count(F.lit(1)).alias("tasks"))
+    per = attach_execution_by_id(per, parsed).filter(F.col("execution_id").isNotNull())
+    counts = per.groupBy("log_id", "execution_id").agg(
+        F.sum("stages").cast("bigint").alias("stages"),
+        F.sum("summed").cast("bigint").alias("summed_stage_ms"),
+        F.sum("tasks").cast("bigint").alias("tasks"),
     )
-    out = se.join(stages, ["log_id", "execution_id"], "left").join(tasks, ["log_id", "execution_id"], "left")
+    out = se.join(counts, ["log_id", "execution_id"], "left")
     return out.select(
         "log_id",
         "execution_id",

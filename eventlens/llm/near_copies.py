@@ -6,9 +6,10 @@ common prefix, the nearer. Where few documents resemble each other, neighbours s
 prefix; in crowded regions they share a long one. Neighbours with a common prefix of at least
 three minima are compared on their full shingle sets.
 
-Work grows in proportion to the documents, whatever the size of a group: each is compared with at
-most ``NEIGHBOURS`` others per order and side. Range partitioning splits a crowded region over
-tasks. Documents with equal shingle sets are one entry throughout.
+The closest neighbours are compared first, which joins most of each group. A second pass looks further, but
+only at neighbours whose groups are still apart. So the work grows in proportion to the documents, whatever
+the size of a group. Range partitioning splits a crowded region over tasks. Documents with equal shingle
+sets are one entry throughout.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from eventlens.llm.storage import stored
 from eventlens.llm.words import distinct_sets, mix, shingle_hashes, utf8, word_hashes
 
 ORDERS = 32
-NEIGHBOURS = 8
+REACHES = (1, 8)  # how many neighbours on each side the two passes look at
 _DEPTH = 7  # minima per order: three in the first key, four in the second
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32) | np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32)
-_PAIR = pa.schema([(c, pa.int64()) for c in ("a", "b", "k1", "k2", "id", "n")])
+_ROW = ("k1", "k2", "id", "n", "component_id")
+_PAIR = pa.schema([(c, pa.int64()) for c in ("a", "b", *_ROW)])
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,26 +82,26 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
     return pa.concat_arrays(out) if out else pa.array([], pa.struct([("n", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("keys", pa.list_(pa.int64()))]))
 
 
-def _neighbours(percent: int):
-    """Pairs of neighbours in sorted rows of (k1, k2, id, n), and the rows at both ends of the partition."""
+def _neighbours(percent: int, reach: int):
+    """Pairs of neighbours from different groups in sorted rows, and the rows at both ends of the partition."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((4, 0), np.int64)
+        before = np.zeros((len(_ROW), 0), np.int64)
         first = True
         for batch in batches:
-            new = np.array([batch.column(c).to_numpy() for c in ("k1", "k2", "id", "n")])
+            new = np.array([batch.column(c).to_numpy() for c in _ROW])
             rows = np.concatenate((before, new), axis=1)
-            for step in range(1, NEIGHBOURS + 1):
+            for step in range(1, reach + 1):
                 start = max(0, before.shape[1] - step)  # both in ``before`` were paired already
                 x, y = rows[:, start:-step], rows[:, start + step :]
                 small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
-                near = (x[0] == y[0]) & (x[2] != y[2]) & (100 * small >= percent * large)
+                near = (x[0] == y[0]) & (x[4] != y[4]) & (100 * small >= percent * large)
                 a, b = np.minimum(x[2], y[2])[near], np.maximum(x[2], y[2])[near]
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *[pa.nulls(len(a), pa.int64())] * 4], schema=_PAIR)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *[pa.nulls(len(a), pa.int64())] * len(_ROW)], schema=_PAIR)
             if first:
-                yield _ends(new[:, :NEIGHBOURS])
+                yield _ends(new[:, :reach])
                 first = False
-            before = rows[:, -NEIGHBOURS:]
+            before = rows[:, -reach:]
         yield _ends(before)
 
     return pairs
@@ -109,20 +111,20 @@ def _ends(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*[pa.nulls(rows.shape[1], pa.int64())] * 2, *map(pa.array, rows)], schema=_PAIR)
 
 
-def candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b), a < b, of neighbours in any order of ``entries`` (id, n, keys).
+def candidates(entries: DataFrame, percent: int, reach: int) -> DataFrame:
+    """Pairs (a, b), a < b, of neighbours in any order of ``entries`` (id, n, keys, component_id) whose components differ.
 
-    Rows at the ends of partitions, at most 16 a partition, are sorted once more to pair them across.
+    Rows at the ends of partitions, at most twice ``reach`` of each, are sorted once more to pair them across.
     """
     orders = F.transform(
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
         lambda k: F.struct(F.col("keys")[2 * k].alias("k1"), F.col("keys")[2 * k + 1].alias("k2")),
     )
-    rows = entries.select("id", "n", F.inline(orders)).select("k1", "k2", "id", "n")
-    schema = "a long, b long, k1 long, k2 long, id long, n long"
-    found = stored(rows.repartitionByRange("k1", "k2", "id").sortWithinPartitions("k1", "k2", "id").mapInArrow(_neighbours(percent), schema))
-    ends = found.where("a is null").select("k1", "k2", "id", "n").distinct()
-    across = ends.coalesce(1).sortWithinPartitions("k1", "k2", "id").mapInArrow(_neighbours(percent), schema)
+    rows = entries.select("id", "n", "component_id", F.inline(orders)).select(*_ROW)
+    schema = ", ".join(f"{name} long" for name in _PAIR.names)
+    search = lambda rows: rows.sortWithinPartitions("k1", "k2", "id").mapInArrow(_neighbours(percent, reach), schema)
+    found = stored(search(rows.repartitionByRange("k1", "k2", "id")))
+    across = search(found.where("a is null").select(*_ROW).distinct().coalesce(1))
     return found.unionByName(across).where("a is not null").select("a", "b").distinct()
 
 
@@ -156,7 +158,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbours and then the smaller, until nothing changes. The number of rounds grows with the logarithm of the
     longest chain. A round is aggregations and joins; no group is gathered.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("to")).where("id <> to").distinct())
     size = None
     while True:
         both = edges.unionByName(edges.select(F.col("to").alias("id"), F.col("id").alias("to")))
@@ -186,8 +188,12 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     signed = stored(docs.select("id", made.alias("s")).select("id", "s.*"))
     filled = signed.where("n > 0 and id is not null")
     entries = stored(filled.groupBy("n", "s1", "s2").agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys")))
-    groups = components(confirmed(candidates(entries, percent), docs, width, percent))
-    named = entries.join(groups, "id", "left").select("n", "s1", "s2", F.coalesce("component_id", "id").alias("component_id"))
+    links, named = None, entries.withColumn("component_id", F.col("id"))
+    for reach in REACHES:
+        new = confirmed(candidates(named, percent, reach), docs, width, percent)
+        links = components(new if links is None else links.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(new))
+        named = entries.join(links, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    named = named.select("n", "s1", "s2", "component_id")
     out = signed.drop("keys").join(named, ["n", "s1", "s2"], "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(

@@ -7,7 +7,8 @@ prefix; in crowded regions they share a long one. Neighbours with a common prefi
 three minima are compared on their full shingle sets.
 
 The closest neighbours are compared first, which joins most of each group. A second pass looks further, but
-only at neighbours whose groups are still apart. So the work grows in proportion to the documents, whatever
+only at neighbours whose groups are still apart. Neighbours whose signatures differ by more than chance
+allows are left out: one pair in 300,000 of just the required likeness would be. So the work grows in proportion to the documents, whatever
 the size of a group. Range partitioning splits a crowded region over tasks. Documents with equal shingle
 sets are one entry throughout.
 """
@@ -30,7 +31,8 @@ _DEPTH = 7  # minima per order: three in the first key, four in the second
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32) | np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32)
-_ROW = ("k1", "k2", "id", "n", "component_id")
+_SKETCH = ("b1", "b2", "b3", "b4")  # one bit of every minimum
+_ROW = ("k1", "k2", "id", "n", "component_id", *_SKETCH)
 _PAIR = pa.schema([(c, pa.int64()) for c in ("a", "b", *_ROW)])
 
 
@@ -57,7 +59,7 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
         shingles, ends = _sets(texts[run], width)
         n = np.diff(ends)
         full = np.flatnonzero(n)
-        keys = np.zeros((len(n), 2 * ORDERS), np.int64)
+        keys = np.zeros((len(n), 2 * ORDERS + len(_SKETCH)), np.int64)
         same = np.zeros((2, len(n)), np.uint64)
         if len(full):
             at = ends[full]
@@ -68,6 +70,9 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
             for k in range(len(minima)):
                 minima[k] = np.minimum.reduceat(x * _FACTOR[k] + _SHIFT[k], at)
             minima = mix(minima).astype(np.int64)
+            bits = np.zeros((len(full), 64 * len(_SKETCH)), bool)
+            bits[:, : len(minima)] = (minima < 0).T
+            keys[full, 2 * ORDERS :] = np.packbits(bits, axis=1).view(np.int64)
             for order in range(ORDERS):
                 m = minima[order * _DEPTH : (order + 1) * _DEPTH]
                 first, second = np.full(len(full), order), np.zeros(len(full), np.int64)
@@ -76,7 +81,7 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
                 for part in m[3:]:
                     second = second << 15 | part & 0x7FFF
                 keys[full, 2 * order], keys[full, 2 * order + 1] = first, second
-        lists = pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * 2 * ORDERS, keys.ravel())
+        lists = pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
         columns = [pa.array(n), *(pa.array(s.view(np.int64)) for s in same), lists]
         out.append(pa.StructArray.from_arrays(columns, ["n", "s1", "s2", "keys"]))
     return pa.concat_arrays(out) if out else pa.array([], pa.struct([("n", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("keys", pa.list_(pa.int64()))]))
@@ -85,6 +90,9 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
 def _neighbours(percent: int, reach: int):
     """Pairs of neighbours from different groups in sorted rows, and the rows at both ends of the partition."""
 
+    minima, alike = ORDERS * _DEPTH, percent / 100
+    most = minima * (1 - alike + 4.5 * ((1 - alike**2) / minima) ** 0.5) / 2  # differing bits, 4.5 standard deviations up
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = np.zeros((len(_ROW), 0), np.int64)
         first = True
@@ -96,6 +104,7 @@ def _neighbours(percent: int, reach: int):
                 x, y = rows[:, start:-step], rows[:, start + step :]
                 small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
                 near = (x[0] == y[0]) & (x[4] != y[4]) & (100 * small >= percent * large)
+                near &= np.bitwise_count((x[5:] ^ y[5:]).view(np.uint64)).sum(0, dtype=np.int64) <= most
                 a, b = np.minimum(x[2], y[2])[near], np.maximum(x[2], y[2])[near]
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *[pa.nulls(len(a), pa.int64())] * len(_ROW)], schema=_PAIR)
             if first:
@@ -120,7 +129,8 @@ def candidates(entries: DataFrame, percent: int, reach: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
         lambda k: F.struct(F.col("keys")[2 * k].alias("k1"), F.col("keys")[2 * k + 1].alias("k2")),
     )
-    rows = entries.select("id", "n", "component_id", F.inline(orders)).select(*_ROW)
+    sketch = [F.col("keys")[2 * ORDERS + k].alias(name) for k, name in enumerate(_SKETCH)]
+    rows = entries.select("id", "n", "component_id", *sketch, F.inline(orders)).select(*_ROW)
     schema = ", ".join(f"{name} long" for name in _PAIR.names)
     search = lambda rows: rows.sortWithinPartitions("k1", "k2", "id").mapInArrow(_neighbours(percent, reach), schema)
     found = stored(search(rows.repartitionByRange("k1", "k2", "id")))

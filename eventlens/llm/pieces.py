@@ -17,6 +17,7 @@ import os
 import re
 from dataclasses import dataclass
 from itertools import chain, groupby
+from typing import Iterator
 
 import ahocorasick
 import numpy as np
@@ -261,18 +262,20 @@ def encode(docs: DataFrame, pieces: Pieces, column: str = "text", ids: str = "id
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    def coded(texts: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _coders(shared.value)
         end = np.array([shared.value.end], np.int32).tobytes()
-        lists, back = [], []
-        for k in range(0, len(texts), 500):
-            packed = [x + end for x in encoder.ids([t or "" for t in texts[k : k + 500].to_pylist()])]
-            at = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
-            lists.append(pa.ListArray.from_arrays(at, np.frombuffer(b"".join(packed), np.int32)))
-            back.append(pa.array(decoder.texts(lists[-1]) if decoded else [None] * len(packed), pa.string()))
-        if not lists:
-            lists, back = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(back)], ["ids", "decoded"])
+        try:
+            for texts in batches:
+                lists, back = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+                for k in range(0, len(texts), 500):
+                    packed = [x + end for x in encoder.ids([t or "" for t in texts[k : k + 500].to_pylist()])]
+                    at = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
+                    lists.append(pa.ListArray.from_arrays(at, np.frombuffer(b"".join(packed), np.int32)))
+                    back.append(pa.array(decoder.texts(lists[-1]) if decoded else [None] * len(packed), pa.string()))
+                yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(back)], ["ids", "decoded"])
+        finally:
+            encoder.seen.clear()  # Spark keeps the process for later stages, which need the memory
 
     made = F.arrow_udf(coded, "ids array<int>, decoded string")(F.col(column).cast("string"))
     out = {ids: made["ids"]} | ({decoded: made["decoded"]} if decoded else {})

@@ -9,15 +9,13 @@ are parsed in full and only the fields it selects survive column pruning.
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.functions.keys import as_bigint, log_id, log_part
 
-_ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT}
+_MARKED = "array<struct<Event:string,executionId:string,_end:int>>"
 
 # Columns that order lines within a log: its part, then its line number.
 ORDER = ("part", "line_no", "file_path")
@@ -31,6 +29,16 @@ def object_shaped(line: Column) -> Column:
     return F.startswith(stripped, F.lit("{")) & F.endswith(stripped, F.lit("}"))
 
 
+def envelope(line: Column) -> Column:
+    """The fields that every event may have, or NULL unless the line is exactly one JSON object.
+
+    With a mark behind it, the line is a list of two just if it holds one object.
+    """
+    pair = F.from_json(F.concat(F.lit("["), line, F.lit(',{"_end":1}]')), _MARKED)
+    one = (F.size(pair) == 2) & (F.get(pair, F.lit(1))["_end"] == 1)
+    return F.when(one & object_shaped(line), F.get(pair, F.lit(0)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Attach log keys and the event envelope to raw lines.
 
@@ -42,8 +50,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Everything is lazy: operators that read only some event types go through
     ``events_of``, which never evaluates the envelope of other lines.
     """
-    env = F.from_json(F.col("line"), S.ENVELOPE, _ENVELOPE_OPTIONS)
-    malformed = env.isNull() | env[S.CORRUPT].isNotNull() | ~object_shaped(F.col("line"))
+    env = envelope(F.col("line"))
+    malformed = F.col("_env").isNull()
     return (
         lines.withColumn("_env", env)
         .withColumn("malformed", F.coalesce(malformed, F.lit(True)))
@@ -79,27 +87,13 @@ def lines_of(parsed: DataFrame, events: tuple[str, ...], schema: str, keep: tupl
     # push the event test (or null checks on fields) below the parse as extra
     # copies of it: every candidate line is parsed exactly once.
     return (
-        spread(parsed.filter(needle & object_shaped(F.col("line"))), parsed)
+        parsed.filter(needle & object_shaped(F.col("line")))
         .select(*cols, F.inline(F.array(F.struct(typed.alias("e")))))
         .filter(F.col("e.Event").isin(*events))
         .withColumn("exec_ref", as_bigint(F.col("e.executionId")))
     )
 
 
-_UNDER_SPLIT: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
-
-
-def _under_split(parsed: DataFrame) -> bool:
-    """Whether ``parsed`` is read in fewer splits than the cluster has cores;
-    worked out once per input, since it needs a physical plan."""
-    known = _UNDER_SPLIT.get(parsed)
-    if known is None:
-        cores = parsed.sparkSession.sparkContext.defaultParallelism
-        known = parsed.rdd.getNumPartitions() < cores
-        _UNDER_SPLIT[parsed] = known
-    return known
-
-
 def typed_lines(parsed: DataFrame, events: tuple[str, ...], schema: str) -> DataFrame:
     """Every line, with the struct ``e`` parsed by ``schema`` only on lines
     that may be one of ``events`` (NULL elsewhere), and ``exec_ref``.
@@ -121,17 +115,6 @@ def typed_lines(parsed: DataFrame, events: tuple[str, ...], schema: str) -> Data
     )
 
 
-def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Rows read in fewer splits than the cluster has cores (a table stored as
-    one large row group, say) are spread over all cores before they are
-    parsed, since parsing is the bulk of the work.  Inputs with enough splits,
-    as any large input has, are left as they are: no extra shuffle.
-    ``source`` is the input ``df`` derives from, if any."""
-    if _under_split(source if source is not None else df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
 def events_of(parsed: DataFrame, event: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines of one event type, with its fields parsed into the struct ``e``
     by that type's declared schema, and ``exec_ref``.

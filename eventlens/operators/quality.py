@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
-from eventlens.operators.parse import LINES_SQL, object_shaped, events_of, pos_struct
+from eventlens.operators.parse import LINES_SQL, envelope, events_of, pos_struct
 from eventlens.operators.segment import POSITION_SQL, BLOCK_LINES, attach_execution_by_id, segment_lines
 
 
@@ -44,11 +44,11 @@ def duplicate_lines(parsed: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") > 1)
     )
-    env = F.from_json(F.col("line"), S.ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT})
+    env = envelope(F.col("line"))
     groups = groups.withColumn("_env", env).withColumn(
         "event",
         F.when(
-            F.col("_env").isNotNull() & F.col("_env").getField(S.CORRUPT).isNull() & object_shaped(F.col("line")),
+            F.col("_env").isNotNull(),
             F.col("_env.Event"),
         ),
     )

@@ -185,9 +185,11 @@ def metric_value_quality(parsed: DataFrame, examples: int = 3) -> DataFrame:
     remaining = bad
     for i in range(examples):
         m = remaining.groupBy("name").agg(F.min("raw").alias(f"x{i}"))
-        picked = m if picked is None else picked.join(m, "name", "left")
+        m = m.withColumnRenamed("name", "_name")  # a missing name is a name like any other
+        same = F.col("name").eqNullSafe(F.col("_name"))
+        picked = m.withColumnRenamed("_name", "name") if picked is None else picked.join(m, same, "left").drop("_name")
         if i + 1 < examples:
-            remaining = remaining.join(m, "name").filter(F.col("raw") > F.col(f"x{i}")).select("name", "raw")
+            remaining = remaining.join(m, same).filter(F.col("raw") > F.col(f"x{i}")).select("name", "raw")
     sample = picked.select(
         "name",
         F.filter(F.array(*[F.col(f"x{i}") for i in range(examples)]), lambda x: x.isNotNull()).alias("examples"),

@@ -25,6 +25,11 @@ def read_log_lines(spark: SparkSession, tables_dir: str, name: str = "log_lines"
     return read_table(spark, tables_dir, name).select("file_path", "line_no", "line")
 
 
+def _plain_path(uri):
+    """The path as the file system names it: Spark's metadata has it percent-encoded."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
+
+
 def read_log_files(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
     """Event-log text files read into the ``file_path, line_no, line`` layout.
 
@@ -48,7 +53,7 @@ def read_log_files(spark: SparkSession, paths: list[str] | str, glob: str | None
             F.col("value").alias("line"),
         )
     )
-    raw = raw.withColumn("file_path", F.regexp_replace("_uri", r"^file:(//)?", ""))
+    raw = raw.withColumn("file_path", _plain_path(F.col("_uri")))
     counts = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -67,7 +72,7 @@ def read_whole_files(spark: SparkSession, paths: list[str] | str, glob: str | No
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(paths)
     return df.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "").alias("file_path"),
+        _plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("value").alias("content"),
     )
 

@@ -2,9 +2,9 @@
 
 Each job takes DataFrames in the captured layouts and returns its result of
 record as a DataFrame.  When an output folder is given it also writes the
-reports; writers never overwrite an existing path.  Raw lines are never
-cached: each written report scans only the candidate lines it needs, and only
-small results (per-execution totals) are kept for reuse.  To report on the
+reports, and the result is worked out once, stored and returned; writers never
+overwrite an existing path.  Raw lines are never cached: each written report
+scans only the candidate lines it needs.  To report on the
 same logs many times, ingest them once (``plans.ingest``) and use
 ``plans.from_events``.
 """
@@ -24,19 +24,32 @@ from eventlens.operators import tasks as TK
 from eventlens.operators.calls import DEFAULT_PREFIX, audit_calls as _audit_calls
 from eventlens.operators.parse import parse_lines
 from eventlens.operators.segment import BLOCK_LINES
-from eventlens.sinks.reports import write_lines, write_matrix, write_partitioned_report, write_report
+from eventlens.sinks.reports import write_lines, write_matrix, write_partitioned_report, write_report, write_reports
 from eventlens.sources.lz4 import decode_lz4_logs, lz4_lines, lz4_quarantine
+from eventlens.storage import stored
 
+REPORTS = ("stage", "task", "elapse")
 
-def analyze_log(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+
+def _reports(kinds: tuple[str, ...], stage: DataFrame, task: DataFrame, elapsed: DataFrame, by: list[str]) -> dict:
+    """The chosen reports with the columns they are stored with, and their order."""
+    every = {
+        "stage": (stage.select(*by, F.col("name").alias("Name"), "value"), ["Name"]),
+        "task": (task, ["part", "line_no"]),
+        "elapse": (elapsed.select(*by, F.col("elapsed_ms").alias("elapse")), []),
+    }
+    return {kind: every[kind] for kind in kinds}
+
+
+def analyze_log(lines: DataFrame, out_dir: str | None = None, reports: tuple[str, ...] = REPORTS) -> DataFrame:
     """Per log, every stage accumulable totalled by name over all completed
-    stages; optionally writes the stage, task and elapsed reports per log."""
+    stages; optionally writes the chosen ``reports`` in one folder per log."""
     parsed = parse_lines(lines)
     totals = ST.log_stage_totals(parsed)
     if out_dir:
-        write_partitioned_report(ST.log_stage_totals(parsed), f"{out_dir}/stage", ["log_id"], ["name"])
-        write_partitioned_report(TK.task_metrics(parsed), f"{out_dir}/task", ["log_id"], ["part", "line_no"])
-        write_partitioned_report(ST.log_elapsed(parsed), f"{out_dir}/elapse", ["log_id"])
+        totals = stored(totals)
+        by = ["log_id"]
+        write_reports(_reports(reports, totals, TK.task_metrics(parsed), ST.log_elapsed(parsed), by), out_dir, by)
     return totals
 
 
@@ -62,26 +75,28 @@ def execution_totals(parsed: DataFrame, naming: str = "default", block_lines: in
 
 
 def analyze_executions(
-    lines: DataFrame, out_dir: str | None = None, naming: str = "default", block_lines: int = BLOCK_LINES
+    lines: DataFrame,
+    out_dir: str | None = None,
+    naming: str = "default",
+    block_lines: int = BLOCK_LINES,
+    reports: tuple[str, ...] = REPORTS,
 ) -> DataFrame:
     """Per SQL execution with a completed stage: stage metric totals.
 
-    With ``out_dir``: stage, task and elapsed reports in one folder per
-    execution (``<log>/<exec_name>``), and the list of executions skipped for
-    having no completed stage.
+    With ``out_dir``: the chosen ``reports`` in one folder per execution
+    (``executions/log_id=<log>/exec_name=<name>``), and the list of executions
+    ``skipped`` for having no completed stage.
     """
     parsed = parse_lines(lines)
     result = execution_totals(parsed, naming, block_lines)
     if out_dir:
-        res = execution_totals(parsed, naming, block_lines).persist()
-        names = res.select("log_id", "execution_id", "exec_name").distinct()
-        write_partitioned_report(res, f"{out_dir}/stage", ["log_id", "exec_name"], ["name"])
-        tasks = TK.task_metrics(parsed, block_lines).join(names, ["log_id", "execution_id"])
-        write_partitioned_report(tasks, f"{out_dir}/task", ["log_id", "exec_name"], ["part", "line_no"])
-        elapsed = ST.stage_elapsed(parsed, block_lines).join(names, ["log_id", "execution_id"])
-        write_partitioned_report(elapsed, f"{out_dir}/elapse", ["log_id", "exec_name"])
+        result = stored(result)
+        key, by = ["log_id", "execution_id"], ["log_id", "exec_name"]
+        names = result.select(*key, "exec_name").distinct()
+        tasks = TK.task_metrics(parsed, block_lines).join(names, key)
+        elapsed = ST.stage_elapsed(parsed, block_lines).join(names, key)
+        write_reports(_reports(reports, result, tasks, elapsed, by), f"{out_dir}/executions", by)
         write_report(X.stageless_executions(parsed, block_lines), f"{out_dir}/skipped")
-        res.unpersist()
     return result
 
 
@@ -91,18 +106,28 @@ def compare_elapsed(slice_lines: DataFrame, out_dir: str | None = None) -> DataF
     parsed = parse_lines(slice_lines)
     result = SL.slice_elapsed(parsed)
     if out_dir:
+        result = stored(result)
         write_report(result.orderBy("file_path"), f"{out_dir}/elapse", single_file=True)
         write_report(SL.skipped_slices(parsed), f"{out_dir}/skipped")
     return result
 
 
+def ingest_lz4_logs(lz4_files: DataFrame, out_dir: str) -> DataFrame:
+    """Decode compressed logs into ``<out_dir>/log_lines.parquet``, which the other jobs read as
+    captured lines, and list damaged files with the reason in ``<out_dir>/quarantine``."""
+    decoded = stored(decode_lz4_logs(lz4_files))
+    lines = lz4_lines(decoded)
+    lines.write.mode("errorifexists").parquet(f"{out_dir}/log_lines.parquet")
+    write_report(lz4_quarantine(decoded), f"{out_dir}/quarantine")
+    return lines.sparkSession.read.schema(lines.schema).parquet(f"{out_dir}/log_lines.parquet")
+
+
 def compare_stage_metrics(lz4_files: DataFrame, out_dir: str | None = None, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Decode compressed logs and total stage metrics per execution with a
-    completed stage, labelled by query; optionally writes the quarantine and
-    the matrix (names down, one column per execution)."""
-    decoded = decode_lz4_logs(lz4_files)
-    lines = lz4_lines(decoded).select("file_path", "line_no", "line")
-    parsed = parse_lines(lines)
+    completed stage, labelled by query; optionally writes the decoded lines, the
+    quarantine and the matrix (names down, one column per execution)."""
+    lines = ingest_lz4_logs(lz4_files, out_dir) if out_dir else lz4_lines(decode_lz4_logs(lz4_files))
+    parsed = parse_lines(lines.select("file_path", "line_no", "line"))
     totals = execution_totals(parsed, "default", block_lines)
     label = N.query_label("exec_name")
     result = totals.select(
@@ -115,10 +140,8 @@ def compare_stage_metrics(lz4_files: DataFrame, out_dir: str | None = None, bloc
         "value",
     )
     if out_dir:
-        write_report(lz4_quarantine(decoded), f"{out_dir}/quarantine")
-        keyed = result.withColumn("column", F.concat_ws("#", "log_id", F.col("execution_id").cast("string")))
-        header = {r["column"]: r["label"] for r in keyed.select("column", "label").distinct().collect()}
-        write_matrix(keyed, f"{out_dir}/matrix", "name", "column", "value", header)
+        result = stored(result)
+        write_matrix(result, f"{out_dir}/matrix", "name", ["log_id", "execution_id"], "label", "value")
     return result
 
 
@@ -128,22 +151,20 @@ def compare_rules(lines: DataFrame, out_dir: str | None = None, marker: str = X.
     parsed = parse_lines(lines)
     result = R.compare_rules(parsed, marker)
     if out_dir:
+        result = stored(result)
         for measure in R.COUNTERS:
-            m = result.filter(F.col("measure") == measure).withColumn(
-                "column", F.concat_ws("#", "log_id", "tag")
-            )
-            header = {r["column"]: r["label"] for r in m.select("column", "label").distinct().collect()}
-            write_matrix(m, f"{out_dir}/{measure}", "rule", "column", "value", header)
+            write_matrix(result.filter(F.col("measure") == measure), f"{out_dir}/{measure}", "rule", ["log_id", "tag"], "label", "value")
     return result
 
 
 def write_rule_tables(lines: DataFrame, out_dir: str | None = None, marker: str = X.DEFAULT_MARKER) -> DataFrame:
     """Rows of the four name-value tables per tagged query; optionally one
-    ``Name|Value`` file per log, tag and measure."""
+    ``Name|Value`` file per log, tag and measure, below ``<out_dir>/rules``."""
     rows = R.rule_table_rows(parse_lines(lines), marker)
     if out_dir:
+        rows = stored(rows)
         out = rows.select("log_id", "file_name", F.col("rule").alias("Name"), F.col("value").alias("Value"))
-        write_partitioned_report(out, out_dir, ["log_id", "file_name"], ["Name"])
+        write_partitioned_report(out, f"{out_dir}/rules", ["log_id", "file_name"], ["Name"], single_files=True)
     return rows
 
 
@@ -152,7 +173,8 @@ def write_execution_slices(lines: DataFrame, out_dir: str | None = None, block_l
     optionally one text file per execution, in a folder per log."""
     rows = SL.execution_slices(parse_lines(lines), block_lines)
     if out_dir:
-        write_lines(rows, out_dir, ["log_id", "slice_name"], ["slice_line_no"])
+        rows = stored(rows)
+        write_lines(rows.withColumnRenamed("slice_name", "file_name"), out_dir, ["log_id", "file_name"], ["slice_line_no"])
     return rows
 
 
@@ -164,18 +186,28 @@ def audit_calls(scripts: DataFrame, out_dir: str | None = None, prefix: str = DE
     return result
 
 
-def stored_matrices(report_files: DataFrame, out_dir: str, marker: str = SR.DEFAULT_RULE_MARKER,
-                    measures: tuple[str, ...] = ("effectiverun", "totaltime", "totalrun")) -> None:
-    """Write the stored-report matrices: stage metrics, elapsed times and the
-    chosen rule measures, each with a header of unique labels."""
-    stage = SR.stage_metric_matrix(report_files)
-    header = {r["column_path"]: r["label"] for r in stage.select("column_path", "label").distinct().collect()}
-    write_matrix(stage, f"{out_dir}/stage", "name", "column_path", "value", header)
-    el = SR.elapsed_matrix(report_files).withColumn("row", F.lit("elapse"))
-    header = {r["file_path"]: r["label"] for r in el.select("file_path", "label").collect()}
-    write_matrix(el, f"{out_dir}/elapse", "row", "file_path", "elapsed_ms", header)
-    rules = SR.rule_metric_matrix(report_files, marker)
+def stage_metric_matrix(report_files: DataFrame, out_dir: str) -> DataFrame:
+    """Stored stage reports side by side, written to ``<out_dir>/stage``: metric names down, one column per execution."""
+    cells = stored(SR.stage_metric_matrix(report_files))
+    write_matrix(cells, f"{out_dir}/stage", "name", ["column_path"], "label", "value")
+    return cells
+
+
+def elapsed_matrix(report_files: DataFrame, out_dir: str) -> DataFrame:
+    """Stored elapsed times in one row, written to ``<out_dir>/elapse``, with one column per execution."""
+    cells = stored(SR.elapsed_matrix(report_files))
+    write_matrix(cells.withColumn("row", F.lit("elapse")), f"{out_dir}/elapse", "row", ["file_path"], "label", "elapsed_ms")
+    return cells
+
+
+def rule_metric_matrix(
+    report_files: DataFrame,
+    out_dir: str,
+    marker: str = SR.DEFAULT_RULE_MARKER,
+    measures: tuple[str, ...] = ("effectiverun", "totaltime", "totalrun"),
+) -> DataFrame:
+    """Stored rule counters, one matrix per chosen measure in ``<out_dir>/<measure>``: rules down, one column per query."""
+    cells = stored(SR.rule_metric_matrix(report_files, marker))
     for measure in measures:
-        m = rules.filter(F.col("measure") == measure)
-        header = {r["file_path"]: r["label"] for r in m.select("file_path", "label").distinct().collect()}
-        write_matrix(m, f"{out_dir}/{measure}", "rule", "file_path", "value", header)
+        write_matrix(cells.filter(F.col("measure") == measure), f"{out_dir}/{measure}", "rule", ["file_path"], "label", "value")
+    return cells

@@ -25,9 +25,20 @@ def read_log_lines(spark: SparkSession, tables_dir: str, name: str = "log_lines"
     return read_table(spark, tables_dir, name).select("file_path", "line_no", "line")
 
 
+def _decoded(text):
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _plain_path(uri):
-    """The path as the file system names it: Spark's metadata has it percent-encoded."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
+    """The path as the file system names it: Spark's metadata has it percent-encoded.
+
+    A part file in a folder ``file_name=<name>``, as the writers of slices and rule tables leave it, is the file ``<name>``.
+    """
+    path = _decoded(F.regexp_replace(uri, r"^file:(//)?", ""))
+    written = r"^(.*/)file_name=([^/]*)/part-[^/]*$"
+    name = F.regexp_extract(path, written, 2)
+    name = F.replace(F.coalesce(_decoded(name), name), F.lit("/"), F.lit("%2F"))
+    return F.when(name != "", F.concat(F.regexp_extract(path, written, 1), name)).otherwise(path)
 
 
 def read_log_files(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
@@ -67,10 +78,10 @@ def read_log_files(spark: SparkSession, paths: list[str] | str, glob: str | None
 
 def read_whole_files(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
     """Text files read whole, one row each: ``file_path, content``."""
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(paths)
+    df = reader.text(paths, wholetext=True)  # as an option it would be overridden by this argument's default
     return df.select(
         _plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("value").alias("content"),

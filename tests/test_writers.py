@@ -15,12 +15,14 @@ def test_analyze_log_writes_reports_and_refuses_overwrite(spark, data_dir, scrat
     lines = read_log_lines(spark, f"{data_dir}/sf0.001")
     out = os.path.join(scratch_dir, "log")
     totals = jobs.analyze_log(lines, out)
-    back = spark.read.option("sep", "|").option("header", True).schema(
+    back = spark.read.option("sep", "|").option("header", True).option("basePath", out).schema(
         "name string, value decimal(38,6), log_id string"
-    ).csv(f"{out}/stage")
+    ).csv(f"{out}/*/report=stage")
     assert back.select("log_id", "name", "value").exceptAll(totals).count() == 0
     assert totals.exceptAll(back.select("log_id", "name", "value")).count() == 0
-    assert os.path.isdir(f"{out}/task") and os.path.isdir(f"{out}/elapse")
+    for log in os.listdir(out):
+        if log.startswith("log_id="):
+            assert {"report=stage", "report=elapse"} <= set(os.listdir(f"{out}/{log}"))
     with pytest.raises(Exception):
         jobs.analyze_log(lines, out)
 
@@ -30,7 +32,9 @@ def test_analyze_executions_writes_one_folder_per_execution(spark, data_dir, scr
     out = os.path.join(scratch_dir, "executions")
     res = jobs.analyze_executions(lines, out)
     folders = {(r.log_id, r.exec_name) for r in res.select("log_id", "exec_name").distinct().collect()}
-    back = spark.read.option("sep", "|").option("header", True).csv(f"{out}/stage")
+    back = spark.read.option("sep", "|").option("header", True).option("basePath", f"{out}/executions").csv(
+        f"{out}/executions/*/*/report=stage"
+    )
     written = {(r.log_id, r.exec_name) for r in back.select("log_id", "exec_name").distinct().collect()}
     assert written == folders
     assert spark.read.option("header", True).option("sep", "|").csv(f"{out}/skipped").count() >= 0
@@ -67,7 +71,9 @@ def test_rule_tables_and_audit_written(spark, data_dir, scratch_dir):
 def test_stored_matrices_written(spark, data_dir, scratch_dir):
     files = read_table(spark, f"{data_dir}/sf0.01", "report_files")
     out = os.path.join(scratch_dir, "matrices")
-    jobs.stored_matrices(files, out)
+    jobs.stage_metric_matrix(files, out)
+    jobs.elapsed_matrix(files, out)
+    jobs.rule_metric_matrix(files, out)
     stage = spark.read.option("sep", "|").option("header", True).csv(f"{out}/stage")
     assert stage.columns[0] == "Name" and len(stage.columns) > 1
     header = stage.columns[1:]

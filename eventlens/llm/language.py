@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.memory import tidy
+
 ORDER = 4
 UNKNOWN = "und"
 _letters: list[np.ndarray] = []
@@ -210,7 +212,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
         kinds = (pa.string(), pa.float64(), pa.bool_())
         return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip(out, kinds)], ["lang", "score", "rejected"])
 
-    made = F.arrow_udf(guess, "lang string, score double, rejected boolean")(F.col(text).cast("string"))
+    made = F.arrow_udf(tidy(guess), "lang string, score double, rejected boolean")(F.col(text).cast("string"))
     return docs.withColumns({"lang_pred": made["lang"], "score": made["score"], "rejected": made["rejected"]})
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.memory import give_back, tidy
 from eventlens.llm.storage import stored
 from eventlens.llm.words import distinct_sets, mix, shingle_hashes, utf8, word_hashes
 
@@ -110,8 +111,9 @@ def _neighbours(percent: int, reach: int):
             if first:
                 yield _ends(new[:, :reach])
                 first = False
-            before = rows[:, -reach:]
+            before = rows[:, -reach:].copy()
         yield _ends(before)
+        give_back()
 
     return pairs
 
@@ -158,7 +160,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
     )
-    return both.where(F.arrow_udf(alike, "boolean")("left", "right")).select("a", "b")
+    return both.where(F.arrow_udf(tidy(alike), "boolean")("left", "right")).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     a null component, and is kept. Rows that share an id are in one group.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    made = F.arrow_udf(lambda texts: _signatures(texts, width), "n long, s1 long, s2 long, keys array<long>")("text")
+    made = F.arrow_udf(tidy(lambda texts: _signatures(texts, width)), "n long, s1 long, s2 long, keys array<long>")("text")
     signed = stored(docs.select("id", made.alias("s")).select("id", "s.*"))
     filled = signed.where("n > 0 and id is not null")
     entries = stored(filled.groupBy("n", "s1", "s2").agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys")))

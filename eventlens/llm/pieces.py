@@ -26,6 +26,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.memory import give_back
+
 SPACE = "▁"
 _REMEMBERED = 500_000  # words a task keeps the ids of before it starts afresh
 _LONG = 40  # longer words are rare and not remembered
@@ -275,7 +277,8 @@ def encode(docs: DataFrame, pieces: Pieces, column: str = "text", ids: str = "id
                     back.append(pa.array(decoder.texts(lists[-1]) if decoded else [None] * len(packed), pa.string()))
                 yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(back)], ["ids", "decoded"])
         finally:
-            encoder.seen.clear()  # Spark keeps the process for later stages, which need the memory
+            encoder.seen.clear()
+            give_back()
 
     made = F.arrow_udf(coded, "ids array<int>, decoded string")(F.col(column).cast("string"))
     out = {ids: made["ids"]} | ({decoded: made["decoded"]} if decoded else {})

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import calls as C
+from eventlens.operators import capacity as CP
 from eventlens.operators import executions as X
 from eventlens.operators import jobs as JB
 from eventlens.operators import labels as L
 from eventlens.operators import parse as P
 from eventlens.operators import rules as R
+from eventlens.operators import settings as SE
 from eventlens.operators import segment as G
 from eventlens.operators import slices as SL
 from eventlens.operators import stages as ST
@@ -328,3 +330,21 @@ def audit_calls_short(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def udf_usage_by_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.usage_by_function(read_table(spark, tables_dir, "sql_scripts"))
+
+
+# Detailed logs, which also tell when executors come and go and how applications were set up.
+
+def _traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.parse_lines(read_log_lines(spark, tables_dir, "trace_lines"))
+
+
+def executor_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CP.executor_timeline(_traces(spark, tables_dir))
+
+
+def stage_core_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CP.stage_core_usage(_traces(spark, tables_dir))
+
+
+def setting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SE.setting_changes(_traces(spark, tables_dir))

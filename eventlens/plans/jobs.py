@@ -26,6 +26,7 @@ from eventlens.operators.parse import parse_lines
 from eventlens.operators.segment import BLOCK_LINES
 from eventlens.sinks.reports import write_lines, write_matrix, write_partitioned_report, write_report, write_reports
 from eventlens.sources.lz4 import decode_lz4_logs, lz4_lines, lz4_quarantine
+from eventlens.sources.tables import read_log_files, written_log_id
 from eventlens.storage import stored
 
 REPORTS = ("stage", "task", "elapse")
@@ -178,6 +179,25 @@ def write_execution_slices(lines: DataFrame, out_dir: str | None = None, block_l
     return rows
 
 
+def time_written_slices(lines: DataFrame, out_dir: str, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Split logs into one file per execution below ``<out_dir>/slices``, then read those files back and time them.
+
+    One row per slice with a completed stage. The comparison and the skipped slices are written to ``<out_dir>/times``.
+    """
+    write_execution_slices(lines, f"{out_dir}/slices", block_lines)
+    written = read_log_files(lines.sparkSession, f"{out_dir}/slices")
+    times = compare_elapsed(written, f"{out_dir}/times")
+    counts = written.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+    return times.join(counts, "file_path").select(
+        written_log_id("file_path").alias("log_id"),
+        N.slice_execution_id("file_path").alias("execution_id"),
+        N.file_name("file_path").alias("slice_name"),
+        "label",
+        "lines",
+        "elapsed_ms",
+    )
+
+
 def audit_calls(scripts: DataFrame, out_dir: str | None = None, prefix: str = DEFAULT_PREFIX, mode: str = "full") -> DataFrame:
     """One summary line per script calling the function family."""
     result = _audit_calls(scripts, prefix, mode)

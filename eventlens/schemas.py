@@ -21,6 +21,10 @@ JOB_START = "SparkListenerJobStart"
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
 LOG_START = "SparkListenerLogStart"
+ENVIRONMENT = "SparkListenerEnvironmentUpdate"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
+TASK_START = "SparkListenerTaskStart"
 
 # The line that opens a Catalyst rule-metrics dump inside plan text.
 RULE_MARKER = "=== Metrics of Analyzer/Optimizer Rules ==="

@@ -41,6 +41,11 @@ def _plain_path(uri):
     return F.when(name != "", F.concat(F.regexp_extract(path, written, 1), name)).otherwise(path)
 
 
+def written_log_id(path):
+    """The log whose reports or slices the writers put below a folder ``log_id=<log>``."""
+    return _decoded(F.regexp_extract(path, r"/log_id=([^/]*)/", 1))
+
+
 def read_log_files(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
     """Event-log text files read into the ``file_path, line_no, line`` layout.
 

@@ -6,15 +6,17 @@ common prefix, the nearer. Where few documents resemble each other, neighbours s
 prefix; in crowded regions they share a long one. Neighbours with a common prefix of at least
 three minima are compared on their full shingle sets.
 
-The closest neighbours are compared first, which joins most of each group. A second pass looks further, but
-only at neighbours whose groups are still apart. Neighbours whose signatures differ by more than chance
-allows are left out: one pair in 300,000 of just the required likeness would be. So the work grows in proportion to the documents, whatever
-the size of a group. Range partitioning splits a crowded region over tasks. Documents with equal shingle
+The closest neighbours are compared first, which joins most of each group. Then every document is compared with all
+others that share a prefix of three minima and are still in another group, wherever they stand: copies may resemble one page
+but not each other. Crowded prefixes are cut into blocks, and pairs of blocks are spread over tasks. Pairs whose signatures
+differ by more than chance allows are left out: one pair in 300,000 of just the required likeness would be. The most
+similar signatures come first, since the groups they join spare most of the other comparisons. Documents with equal shingle
 sets are one entry throughout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +29,16 @@ from eventlens.llm.storage import stored
 from eventlens.llm.words import distinct_sets, mix, shingle_hashes, utf8, word_hashes
 
 ORDERS = 32
-REACHES = (1, 8)  # how many neighbours on each side the two passes look at
+BLOCK = 2048  # about so many entries of a crowded prefix are compared with as many others in one go
+STEPS = (0.5, 2.0, 4.5)  # signatures may differ by so many standard deviations more than expected, step by step
 _DEPTH = 7  # minima per order: three in the first key, four in the second
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32) | np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32)
 _SKETCH = ("b1", "b2", "b3", "b4")  # one bit of every minimum
+_MORE = ("b5", "b6", "b7", "b8")  # and a second one
 _ROW = ("k1", "k2", "id", "n", "component_id", *_SKETCH)
+_MEMBER = ("crowd", "component_id", "id", "n", "side", *_SKETCH, *_MORE)
 _PAIR = pa.schema([(c, pa.int64()) for c in ("a", "b", *_ROW)])
 
 
@@ -60,7 +65,7 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
         shingles, ends = _sets(texts[run], width)
         n = np.diff(ends)
         full = np.flatnonzero(n)
-        keys = np.zeros((len(n), 2 * ORDERS + len(_SKETCH)), np.int64)
+        keys = np.zeros((len(n), 2 * ORDERS + len(_SKETCH + _MORE)), np.int64)
         same = np.zeros((2, len(n)), np.uint64)
         if len(full):
             at = ends[full]
@@ -71,9 +76,10 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
             for k in range(len(minima)):
                 minima[k] = np.minimum.reduceat(x * _FACTOR[k] + _SHIFT[k], at)
             minima = mix(minima).astype(np.int64)
-            bits = np.zeros((len(full), 64 * len(_SKETCH)), bool)
-            bits[:, : len(minima)] = (minima < 0).T
-            keys[full, 2 * ORDERS :] = np.packbits(bits, axis=1).view(np.int64)
+            bits = np.zeros((len(full), 2, 64 * len(_SKETCH)), bool)
+            bits[:, 0, : len(minima)] = (minima < 0).T
+            bits[:, 1, : len(minima)] = (minima << 1 < 0).T
+            keys[full, 2 * ORDERS :] = np.packbits(bits.reshape(len(full), -1), axis=1).view(np.int64)
             for order in range(ORDERS):
                 m = minima[order * _DEPTH : (order + 1) * _DEPTH]
                 first, second = np.full(len(full), order), np.zeros(len(full), np.int64)
@@ -88,8 +94,8 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
     return pa.concat_arrays(out) if out else pa.array([], pa.struct([("n", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("keys", pa.list_(pa.int64()))]))
 
 
-def _neighbours(percent: int, reach: int):
-    """Pairs of neighbours from different groups in sorted rows, and the rows at both ends of the partition."""
+def _neighbours(percent: int):
+    """Pairs of neighbours in sorted rows, and the rows at both ends of the partition."""
 
     minima, alike = ORDERS * _DEPTH, percent / 100
     most = minima * (1 - alike + 4.5 * ((1 - alike**2) / minima) ** 0.5) / 2  # differing bits, 4.5 standard deviations up
@@ -100,18 +106,16 @@ def _neighbours(percent: int, reach: int):
         for batch in batches:
             new = np.array([batch.column(c).to_numpy() for c in _ROW])
             rows = np.concatenate((before, new), axis=1)
-            for step in range(1, reach + 1):
-                start = max(0, before.shape[1] - step)  # both in ``before`` were paired already
-                x, y = rows[:, start:-step], rows[:, start + step :]
-                small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
-                near = (x[0] == y[0]) & (x[4] != y[4]) & (100 * small >= percent * large)
-                near &= np.bitwise_count((x[5:] ^ y[5:]).view(np.uint64)).sum(0, dtype=np.int64) <= most
-                a, b = np.minimum(x[2], y[2])[near], np.maximum(x[2], y[2])[near]
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *[pa.nulls(len(a), pa.int64())] * len(_ROW)], schema=_PAIR)
+            x, y = rows[:, :-1], rows[:, 1:]
+            small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
+            near = (x[0] == y[0]) & (x[4] != y[4]) & (100 * small >= percent * large)
+            near &= np.bitwise_count((x[5:] ^ y[5:]).view(np.uint64)).sum(0, dtype=np.int64) <= most
+            a, b = np.minimum(x[2], y[2])[near], np.maximum(x[2], y[2])[near]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *[pa.nulls(len(a), pa.int64())] * len(_ROW)], schema=_PAIR)
             if first:
-                yield _ends(new[:, :reach])
+                yield _ends(new[:, :1])
                 first = False
-            before = rows[:, -reach:].copy()
+            before = rows[:, -1:].copy()
         yield _ends(before)
         give_back()
 
@@ -122,10 +126,10 @@ def _ends(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*[pa.nulls(rows.shape[1], pa.int64())] * 2, *map(pa.array, rows)], schema=_PAIR)
 
 
-def candidates(entries: DataFrame, percent: int, reach: int) -> DataFrame:
-    """Pairs (a, b), a < b, of neighbours in any order of ``entries`` (id, n, keys, component_id) whose components differ.
+def closest(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, of next neighbours in any order of ``entries`` (id, n, keys, component_id) whose components differ.
 
-    Rows at the ends of partitions, at most twice ``reach`` of each, are sorted once more to pair them across.
+    The rows at both ends of each partition are sorted once more to pair them across.
     """
     orders = F.transform(
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
@@ -134,12 +138,81 @@ def candidates(entries: DataFrame, percent: int, reach: int) -> DataFrame:
     sketch = [F.col("keys")[2 * ORDERS + k].alias(name) for k, name in enumerate(_SKETCH)]
     rows = entries.select("id", "n", "component_id", *sketch, F.inline(orders)).select(*_ROW)
     schema = ", ".join(f"{name} long" for name in _PAIR.names)
-    search = lambda rows: rows.sortWithinPartitions("k1", "k2", "id").mapInArrow(_neighbours(percent, reach), schema)
+    search = lambda rows: rows.sortWithinPartitions("k1", "k2", "id").mapInArrow(_neighbours(percent), schema)
     found = stored(search(rows.repartitionByRange("k1", "k2", "id")))
     across = search(found.where("a is null").select(*_ROW).distinct().coalesce(1))
     return found.unionByName(across).where("a is not null").select("a", "b").distinct()
 
 
+def crowds(entries: DataFrame) -> DataFrame:
+    """Entries by each prefix (k1) that entries of different components share, and the number of blocks it is cut into."""
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda k: F.col("keys")[2 * k])
+    rows = entries.select("id", "component_id", F.explode(prefixes).alias("k1"))
+    size = rows.groupBy("k1").agg(F.count("*").alias("m"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    shared = size.where("low < high").select("k1", F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks"))
+    return rows.join(shared, "k1").select("id", "k1", "blocks")
+
+
+def _apart(percent: int, above: float, upto: float):
+    """All pairs from different components of a crowd whose signatures differ by more than ``above`` and at most ``upto``.
+
+    Limits are in standard deviations over the difference expected at ``percent``. Rows are sorted by crowd and component.
+    """
+    minima, share = ORDERS * _DEPTH, 0.75 * (1 - percent / 100)  # two bits of different minima are equal in one case of four
+    least, most = (minima * share + x * (minima * share * (1 - share)) ** 0.5 for x in (above, upto))
+
+    def compared(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        crowd, component, ids, n, side = rows[:5]
+        first, second = (np.ascontiguousarray(part.T).view(np.uint64) for part in np.split(rows[5:], 2))
+        left, total = np.arange(len(ids)), len(ids)
+        crowds = np.flatnonzero(np.diff(crowd)) + 1
+        others = np.flatnonzero((np.diff(crowd) != 0) | (np.diff(component) != 0)) + 1
+        end = np.append(crowds, total)[np.searchsorted(crowds, left, "right")]
+        right = np.append(others, total)[np.searchsorted(others, left, "right")]  # from the next component to the crowd's end
+        found, size = [], 0
+        while len(left):
+            inside = right < end
+            left, right, end = left[inside], right[inside], end[inside]
+            differ = np.bitwise_count((first[left] ^ first[right]) | (second[left] ^ second[right])).sum(1, dtype=np.int64)
+            near = np.flatnonzero((differ > least) & (differ <= most))
+            x, y = left[near], right[near]
+            alike = (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])) & ((side[x] != side[y]) | (side[x] == 0))
+            found.append(np.sort(np.stack((ids[x], ids[y]))[:, alike], axis=0))
+            size += found[-1].shape[1]
+            right = right + 1
+            if size > 1 << 16 or not len(left):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(found, axis=1), axis=1))], ["a", "b"])
+                found, size = [], 0
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.zeros((len(_MEMBER), 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate((rows, [batch.column(c).to_numpy() for c in _MEMBER]), axis=1)
+            last = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0  # this crowd may go on in the next batch
+            if last:
+                yield from compared(rows[:, :last])
+                rows = rows[:, last:].copy()
+        if rows.shape[1]:
+            yield from compared(rows)
+        give_back()
+
+    return pairs
+
+
+def apart(members: DataFrame, entries: DataFrame, percent: int, above: float, upto: float) -> DataFrame:
+    """Pairs (a, b), a < b, of ``crowds`` whose components differ, within two limits of ``_apart``."""
+    sketch = [F.col("keys")[2 * ORDERS + k].alias(name) for k, name in enumerate(_SKETCH + _MORE)]
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "id",
+        F.xxhash64("k1", F.least(own, other), F.greatest(own, other)).alias("crowd"),
+        F.when(own == other, 0).when(own < other, 1).otherwise(2).cast("long").alias("side"),
+    )
+    rows = dealt.join(entries.select("id", "n", "component_id", *sketch), "id").select(*_MEMBER)
+    rows = rows.repartition("crowd").sortWithinPartitions("crowd", "component_id")
+    return rows.mapInArrow(_apart(percent, above, upto), "a long, b long").distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are at least ``percent`` per cent alike. ``texts``: id, text."""
 
@@ -200,11 +273,15 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     signed = stored(docs.select("id", made.alias("s")).select("id", "s.*"))
     filled = signed.where("n > 0 and id is not null")
     entries = stored(filled.groupBy("n", "s1", "s2").agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys")))
-    links, named = None, entries.withColumn("component_id", F.col("id"))
-    for reach in REACHES:
-        new = confirmed(candidates(named, percent, reach), docs, width, percent)
-        links = components(new if links is None else links.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(new))
-        named = entries.join(links, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    start = entries.withColumn("component_id", F.col("id"))
+    links = components(confirmed(closest(start, percent), docs, width, percent))
+    grouped = lambda: entries.join(links, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    members = stored(crowds(grouped()))
+    for above, upto in zip((-math.inf, *STEPS), STEPS):
+        new = stored(confirmed(apart(members, grouped(), percent, above, upto), docs, width, percent))
+        if not new.isEmpty():
+            links = components(links.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(new))
+    named = grouped()
     named = named.select("n", "s1", "s2", "component_id")
     out = signed.drop("keys").join(named, ["n", "s1", "s2"], "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))

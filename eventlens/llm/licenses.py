@@ -2,11 +2,13 @@
 
 Every line, paragraph and whole text is compared with licence templates by the Dice coefficient of their word
 pairs. Two sets can only reach the threshold if their sizes are close, so most templates are ruled out by size alone.
+Notices inside longer lines and paragraphs are found by windows of each template's length around shared word pairs.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -18,21 +20,28 @@ documentation files (the "Software"), to deal in the Software without restrictio
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
 whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
 notice shall be included in all copies or substantial portions of the Software."""
+_MIT_WARRANTY = """ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
 _GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
 License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+_GPL_WARRANTY = """ This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should
+have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:"""
 
 # Licence identifiers and the wordings that state them.
 TEMPLATES: Mapping[str, tuple[str, ...]] = {
-    "MIT": (_MIT, "Released under the MIT License.", "Licensed under the MIT License."),
+    "MIT": (_MIT, _MIT + _MIT_WARRANTY, "Released under the MIT License.", "Licensed under the MIT License."),
     "ISC": (_ISC, "Licensed under the ISC License."),
     "Apache-2.0": (_APACHE, "Licensed under the Apache License, Version 2.0."),
-    "GPL-3.0": (_GPL, "This work is licensed under the GNU General Public License, version 3."),
+    "GPL-3.0": (_GPL, _GPL + _GPL_WARRANTY, "This work is licensed under the GNU General Public License, version 3."),
     "BSD": (_BSD, "Licensed under the BSD License."),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
@@ -79,8 +88,34 @@ class Templates:
         score, k = max(scores, default=(0.0, 0))
         return (self.sets[-k][0], score) if score >= self.least and scores else None
 
+    def windows(self, text: str) -> list[tuple[str, float, int, int]]:
+        """(licence, Dice, start, end) of the best windows that don't overlap, each as long as its template."""
+        words = [w.lower() for w in _word.findall(text)]
+        found = list(zip(words, words[1:]))
+        hits: dict[int, list[int]] = {}
+        for at, pair in enumerate(found):
+            for k in self.of.get(pair, ()):
+                hits.setdefault(k, []).append(at)
+        matches = []
+        for k, at in hits.items():
+            known = self.sets[k][1]
+            need = max(1, int(len(known) * self.least / (2 - self.least)))
+            for i in range(len(at) - need + 1):
+                if at[i + need - 1] - at[i] < len(known):
+                    window = set(found[at[i] : at[i] + len(known)])
+                    score = 2 * len(window & known) / (len(window) + len(known))
+                    if score >= self.least:
+                        last = at[bisect_left(at, at[i] + len(known)) - 1]
+                        matches.append((score, len(known), -at[i], last + 1, k))
+        out, places = [], [m.span() for m in _word.finditer(text)] if matches else []
+        for score, _, first, last, k in sorted(matches, reverse=True):
+            start, end = places[-first][0], places[last][1]
+            if all(end <= a or start >= b for _, _, a, b in out):
+                out.append((self.sets[k][0], score, start, end))
+        return out
+
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """(licence, Dice, start, end) of every matching line, and of matching paragraphs and texts of several lines."""
+        """(licence, Dice, start, end) of every matching line, paragraph and text, and of notices elsewhere inside them."""
         out, done, at = [], set(), 0
         units = []
         for paragraph in re.split(r"(\n[ \t\r]*\n)", text):
@@ -99,7 +134,7 @@ class Templates:
             done.add((start, len(unit)))
             if match:
                 out.append((*match, start, start + len(unit)))
-        return out
+        return out + [m for m in self.windows(text) if all(m[3] <= a or m[2] >= b for _, _, a, b in out)]
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = 0.8, text: str = "text", out: str = "licenses") -> DataFrame:

@@ -3,8 +3,8 @@
 Texts are cut into shards, each with an FM-index over the ids of its words. An interval of the index holds all places of a
 phrase, sorted by the words that follow: it extends to the right within itself, and to the left
 through the Burrows-Wheeler transform, the word before each place. Phrases grow by a word at a time. Every shard lists its phrases of
-one length with their counts, the counts are added up over all shards, and only phrases that are frequent as a whole
-are extended in the next step, in the shards that hold them. So a shard never has to know the others' words, and
+one length with their counts, and the counts are added up over all shards. Before the next step each shard shrinks to those of its
+phrases that are frequent as a whole, since a longer phrase holds no others. So a shard never has to know the others' words, and
 no list of phrases is sent to all of them.
 """
 
@@ -34,7 +34,8 @@ _gap = _break.copy()
 _gap[[0x20, 0x09]] = True
 
 _SHARD = "lang string, shard long, words array<string>, counts array<long>, ids binary"
-_PHRASE = "lang string, shard long, size int, no int, phrase string, n long"
+_TEXT = "lang string, shard long, words array<string>, ids binary"
+_PHRASE = "lang string, shard long, no int, phrase string, n long"
 
 
 def _indexed(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -94,6 +95,32 @@ def _shards(most: int):
     return cut
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Positions in ascending order of their keys; equal keys keep their order."""
+    low = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> 63 - low:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << low | np.arange(len(keys))) & (1 << low) - 1  # a sort of plain numbers is much faster
+
+
+def _ranks(ids: np.ndarray, width: int) -> np.ndarray:
+    """The rank of the run of ``width`` ids that starts at each position; equal runs have equal ranks."""
+    ranks, known = ids.astype(np.int64), 1
+    while known < width:  # from two shorter runs, which overlap if need be
+        step = min(known, width - known)
+        keys = ranks * (ranks.max(initial=0) + 1) + np.roll(ranks, -step)
+        order = _order(keys)
+        ranks = np.empty_like(keys)
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+        known += step
+    return ranks
+
+
+def _whole(ids: np.ndarray, width: int) -> np.ndarray:
+    """Whether a run of ``width`` ids starts at each position without a 0 in it."""
+    return np.logical_and.reduce([np.roll(ids != 0, -k) for k in range(width)])
+
+
 class FMIndex:
     """Sorted places of a sequence of word ids, where 0 ends a piece, for phrases of up to ``depth`` words.
 
@@ -101,15 +128,10 @@ class FMIndex:
     """
 
     def __init__(self, ids: np.ndarray, depth: int):
-        ranks, known = ids.astype(np.int64), 1
-        while known < depth:  # ranks of twice as many ids, from two ranks that overlap if need be
-            step = min(known, depth - known)
-            ranks = np.unique(ranks * (ranks.max() + 1) + np.roll(ranks, -step), return_inverse=True)[1]
-            known += step
-        self.places = np.argsort(ranks, kind="stable")
-        self.before = np.roll(ids, 1)[self.places]  # the Burrows-Wheeler transform
+        self.places = _order(_ranks(ids, depth))
+        self.before = np.roll(ids, 1)[self.places].astype(np.int64)  # the Burrows-Wheeler transform
         self.first = ids[self.places]
-        self.source = np.argsort(self.before, kind="stable")  # the row that each row extends to the left
+        self.source = _order(self.before)  # the row that each row extends to the left
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """The interval that each row lies in, for phrases of one word, and the rows that lie in one at all."""
@@ -130,66 +152,94 @@ def _numbered(inside: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.cumsum(change & inside) - 1, inside
 
 
+def _shrunk(ids: np.ndarray, width: int, frequent: np.ndarray) -> np.ndarray:
+    """The pieces of ``ids`` that hold a longer phrase all of whose phrases of ``width`` words are ``frequent``, by number.
+
+    Phrases are numbered in ascending order. Pieces that overlap are written out one after the other.
+    """
+    start = np.flatnonzero(_whole(ids, width))
+    ranks = _ranks(ids, width)[start]
+    seen = np.zeros(int(ranks.max(initial=0)) + 1, bool)
+    seen[ranks] = True
+    wanted = np.zeros(len(seen), bool)
+    wanted[np.flatnonzero(seen)[frequent]] = True
+    start = start[wanted[ranks]]
+    begins = np.flatnonzero(np.diff(start, prepend=-2) != 1)  # phrases that start one after another are one piece
+    ends = np.append(begins[1:], len(start)) - 1
+    long = ends > begins
+    low, size = start[begins[long]], start[ends[long]] - start[begins[long]] + width + 1
+    offset = np.cumsum(size) - size
+    out = ids[(np.arange(size.sum()) + np.repeat(low - offset, size)) % max(len(ids), 1)]
+    out[offset + size - 1] = 0
+    return out
+
+
+def _shrink(width: int):
+    """Shards cut down to their frequent phrases of ``width`` words; those without a longer phrase drop out."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                one = batch.slice(row, 1)
+                ids = np.frombuffer(one.column("ids")[0].as_buffer(), np.int32)
+                ids = _shrunk(ids, width, one.column("frequent")[0].values.to_numpy())
+                if len(ids):
+                    columns = [one.column("lang"), one.column("shard"), one.column("words"), pa.array([ids.tobytes()], pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "shard", "words", "ids"])
+        give_back()
+
+    return cut
+
+
 def _phrases(size: int):
-    """Lists the phrases of ``size`` words of each shard whose shorter phrases are all frequent."""
+    """Lists the phrases of ``size`` words of each shard."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                lang, shard, ids, words, frequent = (batch.column(c)[row] for c in ("lang", "shard", "ids", "words", "frequent"))
-                kept: list[np.ndarray] = [np.zeros(0, np.int64)] * size
-                sizes, numbers = (frequent.values.field(c).to_numpy() for c in ("size", "no"))
-                for k in range(1, size):
-                    kept[k] = numbers[sizes == k]
+                lang, shard, words, ids = (batch.column(c)[row] for c in ("lang", "shard", "words", "ids"))
                 ids = np.frombuffer(ids.as_buffer(), np.int32)
-                common = np.zeros(len(words.values) + 1, bool)
-                common[kept[1] + 1] = True
-                ids = np.where(common[ids], ids, 0)
-                some = ids != 0
-                ids = np.append(ids[some | np.roll(some, 1)], 0)  # one 0 is enough between pieces
                 index = FMIndex(ids, size)
                 interval, inside = index.words()
-                for k in range(2, size + 1):
+                for _ in range(1, size):
                     interval, inside = index.extended(interval, inside)
-                    if k < size:
-                        lasting = np.zeros(int(interval.max(initial=-1)) + 2, bool)
-                        lasting[kept[k]] = True
-                        inside = inside & lasting[interval]
                 rows = np.flatnonzero(inside)
                 start = np.flatnonzero(np.diff(interval[rows], prepend=-1))
                 count = np.diff(start, append=len(rows))
                 for a in range(0, len(start), 50_000):
                     places = index.places[rows[start[a : a + 50_000]]]
-                    parts = [words.values.take(pa.array(ids[places + k] - 1)) for k in range(size)]
                     n = len(places)
                     columns = [
                         pa.array([lang.as_py()] * n, pa.string()),
                         pa.array(np.full(n, shard.as_py())),
-                        pa.array(np.full(n, size, np.int32)),
                         pa.array(np.arange(a, a + n, dtype=np.int32)),
-                        pc.binary_join_element_wise(*parts, " "),
+                        pc.binary_join_element_wise(*(words.values.take(pa.array(ids[places + k] - 1)) for k in range(size)), " "),
                         pa.array(count[a : a + n]),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "shard", "size", "no", "phrase", "n"])
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "shard", "no", "phrase", "n"])
         give_back()
 
     return listed
 
 
-def _frequent(phrases: DataFrame, least: int) -> DataFrame:
-    """The shards' phrases that occur ``least`` times in all shards together, with that total as ``a``."""
-    everywhere = Window.partitionBy("lang", "phrase")
-    return stored(phrases.withColumn("a", F.sum("n").over(everywhere)).where(F.col("a") >= least).drop("n"))
+def _frequent(phrases: DataFrame, size: int, least: int) -> DataFrame:
+    """The shards' phrases that occur ``least`` times in all shards together, with that total as ``a``.
+
+    The digest comes first because numbers sort faster than texts.
+    """
+    everywhere = Window.partitionBy(F.xxhash64("phrase"), "phrase", "lang")
+    counted = phrases.withColumn("a", F.sum("n").over(everywhere)).where(F.col("a") >= least)
+    return stored(counted.select("lang", F.lit(size).alias("size"), "shard", "no", "phrase", "a"))
 
 
 def phrase_counts(shards: DataFrame, longest: int, least: int) -> DataFrame:
     """Every phrase (lang, size, phrase, a) of up to ``longest`` words that occurs at least ``least`` times in its language."""
-    words = shards.select("lang", "shard", F.lit(1).alias("size"), F.posexplode(F.arrays_zip("words", "counts")).alias("no", "w"))
-    found = [_frequent(words.select("lang", "shard", "size", "no", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n")), least)]
+    words = shards.select("lang", "shard", F.posexplode(F.arrays_zip("words", "counts")).alias("no", "w"))
+    found = [_frequent(words.select("lang", "shard", "no", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n")), 1, least)]
     for size in range(2, longest + 1):
-        numbers = reduce(DataFrame.unionByName, found).groupBy("shard").agg(F.collect_list(F.struct("size", "no")).alias("frequent"))
-        indexed = shards.drop("counts").join(numbers, "shard")
-        found.append(_frequent(indexed.mapInArrow(_phrases(size), _PHRASE), least))
+        numbers = found[-1].groupBy("shard").agg(F.collect_list("no").alias("frequent"))  # at most one number per word of the shard
+        shards = stored(shards.drop("counts").join(numbers, "shard").mapInArrow(_shrink(size - 1), _TEXT))
+        found.append(_frequent(shards.mapInArrow(_phrases(size), _PHRASE), size, least))
     return reduce(DataFrame.unionByName, found).groupBy("lang", "size", "phrase").agg(F.first("a").alias("a"))
 
 

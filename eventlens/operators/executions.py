@@ -156,7 +156,7 @@ def stageless_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> D
     )
 
 
-def _first_end_after_start(parsed: DataFrame) -> DataFrame:
+def first_end_after_start(parsed: DataFrame) -> DataFrame:
     """Per execution: its first Start and the first End with the same id after it."""
     f = first_starts(parsed)
     e = end_rows(parsed).withColumnRenamed("pos", "end_pos")
@@ -175,7 +175,7 @@ def _first_end_after_start(parsed: DataFrame) -> DataFrame:
 def execution_wall_clock(parsed: DataFrame) -> DataFrame:
     """Per execution: Start-to-End wall-clock time next to its summed stage
     time, stage and task counts (stages and tasks attributed by id)."""
-    se = _first_end_after_start(parsed)
+    se = first_end_after_start(parsed)
     # Stage and task lines from one scan, counted per stage attempt before the
     # owner join, so the join sees one row per attempt.
     is_task = F.col("e.Event") == S.TASK_END
@@ -220,15 +220,15 @@ def execution_wall_clock(parsed: DataFrame) -> DataFrame:
 def unterminated_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Executions that started and have no End with the same id after their
     first Start, with the last time seen on their lines."""
-    se = _first_end_after_start(parsed).filter(F.col("end_pos").isNull())
+    se = first_end_after_start(parsed).filter(F.col("end_pos").isNull())
     seg = segment_lines(
         parsed,
-        (S.SQL_START, S.SQL_END, S.STAGE_COMPLETED, S.TASK_END, "SparkListenerJobEnd"),
-        "time BIGINT, `Completion Time` BIGINT, `Task Info` STRUCT<`Finish Time`: BIGINT>, "
+        None,
+        "time BIGINT, `Finish Time` BIGINT, `Completion Time` BIGINT, `Task Info` STRUCT<`Finish Time`: BIGINT>, "
         "`Stage Info` STRUCT<`Completion Time`: BIGINT>",
         {
             "ms": F.greatest(
-                F.col("e.time"), F.col("e.`Completion Time`"), F.col("e.`Task Info`.`Finish Time`"),
+                F.col("e.time"), F.col("e.`Finish Time`"), F.col("e.`Completion Time`"), F.col("e.`Task Info`.`Finish Time`"),
                 F.col("e.`Stage Info`.`Completion Time`"),
             )
         },
@@ -398,13 +398,11 @@ UNTERMINATED_EXECUTIONS_SQL = f"""{_REF}, {_FIRST_END_SQL},
 times AS (
   SELECT log_id, execution_id, MAX(GREATEST(
       TRY_CAST(json_extract_string(line, '$.time') AS BIGINT),
+      TRY_CAST(json_extract_string(line, '$."Finish Time"') AS BIGINT),
       TRY_CAST(json_extract_string(line, '$."Completion Time"') AS BIGINT),
       TRY_CAST(json_extract_string(line, '$."Task Info"."Finish Time"') AS BIGINT),
       TRY_CAST(json_extract_string(line, '$."Stage Info"."Completion Time"') AS BIGINT))) AS last_line_ms
-  FROM pos WHERE execution_id IS NOT NULL AND event IN (
-    'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart',
-    'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd',
-    'SparkListenerStageCompleted', 'SparkListenerTaskEnd', 'SparkListenerJobEnd')
+  FROM pos WHERE execution_id IS NOT NULL AND event IS NOT NULL
   GROUP BY ALL
 )
 SELECT f.log_id, f.execution_id, f.start_ms, t.last_line_ms, f.log_id LIKE '%.inprogress' AS in_progress

@@ -9,6 +9,8 @@ are parsed in full and only the fields it selects survive column pruning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,49 +70,53 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of(parsed: DataFrame, events: tuple[str, ...], schema: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lines whose event is one of ``events``, parsed with ``schema`` into the
-    struct ``e`` (which also holds ``Event``), with ``exec_ref``.
+def _typed(events: tuple[str, ...] | None, schema: str) -> tuple[Column, Column]:
+    """Whether a line may be one of ``events`` (None: any event), and its fields by ``schema``.
 
-    A line can only be such an event if its text contains the event's name, so
-    that plain substring test runs first, before any JSON is parsed, and only
-    candidate lines are parsed: once, with the declared schema.
+    A line can only be such an event if its text contains the event's name, so that plain substring test comes
+    before any JSON is parsed. The parsed text ends in one more field, ``_end``. Of two objects on a line the
+    first lacks it, which gives malformed lines away without a second parse.
     """
-    needle = None
-    for ev in events:
-        c = F.contains(F.col("line"), F.lit(ev))
-        needle = c if needle is None else needle | c
-    typed = F.from_json(F.col("line"), f"Event STRING, executionId STRING, {schema}" if schema else
-                        "Event STRING, executionId STRING")
+    stripped = F.trim("line", F.lit(" \t\r\n"))
+    marked = F.concat(F.substring(stripped, F.lit(1), F.length(stripped) - 1), F.lit(',"_end":1}'))
+    fields = ", ".join(x for x in ("Event STRING", "executionId STRING", schema, "_end INT") if x)
+    named = [F.contains(F.col("line"), F.lit(ev)) for ev in events or ()]
+    needle = reduce(Column.__or__, named) if named else F.lit(True)
+    return needle & object_shaped(F.col("line")), F.from_json(marked, fields)
+
+
+def _is_one_of(events: tuple[str, ...] | None) -> Column:
+    known = F.col("e.Event").isNotNull() if events is None else F.col("e.Event").isin(*events)
+    return (F.col("e._end") == 1) & known
+
+
+def lines_of(parsed: DataFrame, events: tuple[str, ...] | None, schema: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines whose event is one of ``events`` (None: any), parsed with ``schema`` into the
+    struct ``e`` (which also holds ``Event``), with ``exec_ref``. Malformed lines are left out."""
+    candidate, typed = _typed(events, schema)
     cols = ["log_id", "part", "line_no", "file_path", *[k for k in keep if k != "exec_ref"]]
     # The parsed struct comes out of a generator, so that the optimizer cannot
     # push the event test (or null checks on fields) below the parse as extra
     # copies of it: every candidate line is parsed exactly once.
     return (
-        parsed.filter(needle & object_shaped(F.col("line")))
+        parsed.filter(candidate)
         .select(*cols, F.inline(F.array(F.struct(typed.alias("e")))))
-        .filter(F.col("e.Event").isin(*events))
+        .filter(_is_one_of(events))
         .withColumn("exec_ref", as_bigint(F.col("e.executionId")))
     )
 
 
-def typed_lines(parsed: DataFrame, events: tuple[str, ...], schema: str) -> DataFrame:
+def typed_lines(parsed: DataFrame, events: tuple[str, ...] | None, schema: str) -> DataFrame:
     """Every line, with the struct ``e`` parsed by ``schema`` only on lines
     that may be one of ``events`` (NULL elsewhere), and ``exec_ref``.
 
     The parse sits in a conditional, so lines that cannot be such an event
     are never parsed; the generator keeps the optimizer from copying it.
     """
-    needle = None
-    for ev in events:
-        c = F.contains(F.col("line"), F.lit(ev))
-        needle = c if needle is None else needle | c
-    typed = F.from_json(F.col("line"), f"Event STRING, executionId STRING, {schema}" if schema else
-                        "Event STRING, executionId STRING")
-    e = F.when(needle & object_shaped(F.col("line")), typed)
+    candidate, typed = _typed(events, schema)
     return (
-        parsed.select("log_id", "part", "line_no", "file_path", "line", F.inline(F.array(F.struct(e.alias("e")))))
-        .withColumn("e", F.when(F.col("e.Event").isin(*events), F.col("e")))
+        parsed.select("log_id", "part", "line_no", "file_path", "line", F.inline(F.array(F.struct(F.when(candidate, typed).alias("e")))))
+        .withColumn("e", F.when(_is_one_of(events), F.col("e")))
         .withColumn("exec_ref", as_bigint(F.col("e.executionId")))
     )
 

@@ -94,14 +94,14 @@ def _segment(rows: DataFrame, parsed: DataFrame, block_lines: int, carry_in: Dat
 
 def segment_lines(
     parsed: DataFrame,
-    events: tuple[str, ...],
+    events: tuple[str, ...] | None,
     schema: str,
     payload: dict,
     block_lines: int = BLOCK_LINES,
     carry_in: DataFrame | None = None,
     every_line: bool = False,
 ) -> DataFrame:
-    """Lines of the given event types (or, with ``every_line``, all lines)
+    """Lines of the given event types (None: any event; with ``every_line``: all lines)
     with ``payload`` columns (expressions over the parsed struct ``e``, which
     is NULL on lines of other types), their execution by position and ordinal.
 
@@ -109,13 +109,13 @@ def segment_lines(
     segmentation are candidates of the same scan as the rows themselves, and
     only candidate lines are parsed.
     """
-    wanted = tuple(dict.fromkeys((*events, S.SQL_START, S.SQL_END)))
+    wanted = None if events is None else tuple(dict.fromkeys((*events, S.SQL_START, S.SQL_END)))
     if every_line:
         c = typed_lines(parsed, wanted, schema)
         is_row = F.lit(True)
     else:
         c = lines_of(parsed, wanted, schema)
-        is_row = F.coalesce(F.col("e.Event").isin(*events), F.lit(False)) if events else F.lit(False)
+        is_row = F.lit(True) if events is None else F.coalesce(F.col("e.Event").isin(*events), F.lit(False)) if events else F.lit(False)
     ev = F.col("e.Event")
     is_start = F.coalesce(ev == S.SQL_START, F.lit(False))
     is_marker = F.coalesce(ev.isin(S.SQL_START, S.SQL_END), F.lit(False))

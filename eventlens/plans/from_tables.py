@@ -16,6 +16,7 @@ from eventlens.operators import executions as X
 from eventlens.operators import jobs as JB
 from eventlens.operators import labels as L
 from eventlens.operators import parse as P
+from eventlens.operators import paths as PA
 from eventlens.operators import rules as R
 from eventlens.operators import settings as SE
 from eventlens.operators import segment as G
@@ -23,6 +24,7 @@ from eventlens.operators import slices as SL
 from eventlens.operators import stages as ST
 from eventlens.operators import stored as SR
 from eventlens.operators import tasks as TK
+from eventlens.operators import trees as TR
 from eventlens.operators import quality as Q
 from eventlens.plans import jobs as J
 from eventlens.plans import ingest as I
@@ -348,3 +350,15 @@ def stage_core_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def setting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.setting_changes(_traces(spark, tables_dir))
+
+
+def stage_critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.stage_critical_path(_traces(spark, tables_dir))
+
+
+def plan_operator_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.plan_operator_metrics(_traces(spark, tables_dir))
+
+
+def plan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.plan_changes(_traces(spark, tables_dir))

@@ -11,6 +11,8 @@ same logs many times, ingest them once (``plans.ingest``) and use
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from eventlens.operators import tasks as TK
 from eventlens.operators.calls import DEFAULT_PREFIX, audit_calls as _audit_calls
 from eventlens.operators.parse import parse_lines
 from eventlens.operators.segment import BLOCK_LINES
-from eventlens.sinks.reports import write_lines, write_matrix, write_partitioned_report, write_report, write_reports
+from eventlens.sinks.reports import full_names, read_reports, write_lines, write_matrix, write_partitioned_report, write_report, write_reports
 from eventlens.sources.lz4 import decode_lz4_logs, lz4_lines, lz4_quarantine
 from eventlens.sources.tables import read_log_files, written_log_id
 from eventlens.storage import stored
@@ -188,7 +190,7 @@ def time_written_slices(lines: DataFrame, out_dir: str, block_lines: int = BLOCK
     written = read_log_files(lines.sparkSession, f"{out_dir}/slices")
     times = compare_elapsed(written, f"{out_dir}/times")
     counts = written.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
-    return times.join(counts, "file_path").select(
+    rows = times.join(counts, "file_path").select(
         written_log_id("file_path").alias("log_id"),
         N.slice_execution_id("file_path").alias("execution_id"),
         N.file_name("file_path").alias("slice_name"),
@@ -196,6 +198,40 @@ def time_written_slices(lines: DataFrame, out_dir: str, block_lines: int = BLOCK
         "lines",
         "elapsed_ms",
     )
+    return full_names(rows, f"{out_dir}/slices", ["log_id"]).select(rows.columns)
+
+
+def merge_written_reports(
+    lines: DataFrame, out_dir: str, reports: tuple[str, ...] = (*REPORTS, "rules"), marker: str = X.DEFAULT_MARKER
+) -> DataFrame:
+    """Write the chosen ``reports`` of every execution and tagged query, load them again and lay them side by side.
+
+    Executions' reports go below ``<out_dir>/reports``, rule tables below ``<out_dir>/tables``, and one matrix per kind, names down and one
+    column per report, below ``<out_dir>/merged``. Returns their cells as rows; task reports are written but not merged. All values
+    come from the written files.
+    """
+    spark, parts = lines.sparkSession, []
+    label = N.label_or_key("report")
+    chosen = tuple(kind for kind in REPORTS if kind in reports)
+    if chosen:
+        analyze_executions(lines, f"{out_dir}/reports", reports=chosen)
+    if "rules" in reports:
+        write_rule_tables(lines, f"{out_dir}/tables", marker)
+    for kind, fields, name in (("stage", "name string, value double", F.col("name")), ("elapse", "value double", F.lit("elapse"))):
+        if kind in chosen:
+            rows = read_reports(spark, f"{out_dir}/reports/executions", kind, fields, ["log_id", "exec_name"])
+            rows = rows.select("log_id", F.col("exec_name").alias("report"), F.lit(kind).alias("kind"), name.alias("name"), "value")
+            parts.append(rows.withColumn("label", label))
+    if "rules" in reports:
+        rows = read_reports(spark, f"{out_dir}/tables/rules", None, "name string, value double", ["log_id", "file_name"])
+        file = F.regexp_extract("file_name", SR.RULE_FILE, 1), F.regexp_extract("file_name", SR.RULE_FILE, 2)
+        rows = rows.select("log_id", file[1].alias("report"), file[0].alias("kind"), "name", "value")
+        parts.append(rows.withColumn("label", N.tag_label("report", marker)))
+    merged = stored(reduce(DataFrame.unionByName, parts).select("log_id", "report", "kind", "name", "label", "value"))
+    for kind in ("stage", "elapse", *(m for m, _ in R.MEASURES)):
+        if kind in chosen or "rules" in reports and kind not in REPORTS:
+            write_matrix(merged.where(F.col("kind") == kind), f"{out_dir}/merged/{kind}", "name", ["log_id", "report"], "label", "value")
+    return merged
 
 
 def audit_calls(scripts: DataFrame, out_dir: str | None = None, prefix: str = DEFAULT_PREFIX, mode: str = "full") -> DataFrame:

@@ -25,6 +25,7 @@ ENVIRONMENT = "SparkListenerEnvironmentUpdate"
 EXECUTOR_ADDED = "SparkListenerExecutorAdded"
 EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 TASK_START = "SparkListenerTaskStart"
+DRIVER_UPDATES = "org.apache.spark.sql.execution.ui.SparkListenerDriverAccumUpdates"
 
 # The line that opens a Catalyst rule-metrics dump inside plan text.
 RULE_MARKER = "=== Metrics of Analyzer/Optimizer Rules ==="

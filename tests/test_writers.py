@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -100,3 +101,19 @@ def test_raw_log_files_get_exact_line_numbers(spark, data_dir, scratch_dir):
         assert per_file.filter(F.col("n") != F.col("m") + 1).count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_long_and_awkward_log_paths_come_back_unchanged(spark, scratch_dir):
+    """Made-up logs of one execution each."""
+    start, end = ({"Event": f"org.apache.spark.sql.execution.ui.SparkListenerSQLExecution{x}", "executionId": 3, "time": 1} for x in ("Start", "End"))
+    stage = {"Event": "SparkListenerStageCompleted", "Stage Info": {"Stage ID": 1, "Stage Attempt ID": 0, "Submission Time": 1, "Completion Time": 5}}
+    stage["Stage Info"]["Accumulables"] = [{"ID": 1, "Name": 'a|"b"\n c', "Value": 7}]
+    start["description"] = "é|'{=}%20"
+    logs = ["/h/" + "x/" * 500, "/h/" + "é" * 120, "/h/a=b%2F c~{}^", "/h/" + "x/" * 499 + "yz"]
+    rows = [(log, i, json.dumps(e)) for log in logs for i, e in enumerate((start, stage, end))]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    merged = jobs.merge_written_reports(lines, os.path.join(scratch_dir, "merged"), ("stage", "elapse"))
+    got = {(r.log_id, r.report, r.name, r.value) for r in merged.collect()}
+    assert got == {(log, "execId3-é|'{=}%20", *v) for log in logs for v in (('a|"b"\n c', 7.0), ("elapse", 4.0))}
+    times = jobs.time_written_slices(lines, os.path.join(scratch_dir, "timed")).collect()
+    assert {(r.log_id, r.slice_name, r.lines, r.elapsed_ms) for r in times} == {(log, "single_event0_execId3-é|'{=}%20.txt", 3, 4) for log in logs}

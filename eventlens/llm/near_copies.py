@@ -1,22 +1,21 @@
 """Groups of near-identical documents, found with an LSH forest over MinHash signatures.
 
-Each set of word shingles has 32 signatures of seven minima. Per signature, all documents are
-sorted by it, so documents that share many shingles stand near each other and the longer their
-common prefix, the nearer. Where few documents resemble each other, neighbours share a short
-prefix; in crowded regions they share a long one. Neighbours with a common prefix of at least
-three minima are compared on their full shingle sets.
-
-The closest neighbours are compared first, which joins most of each group. Then every document is compared with all
-others that share a prefix of three minima and are still in another group, wherever they stand: copies may resemble one page
-but not each other. Crowded prefixes are cut into blocks, and pairs of blocks are spread over tasks. Pairs whose signatures
-differ by more than chance allows are left out: one pair in 300,000 of just the required likeness would be. The most
-similar signatures come first, since the groups they join spare most of the other comparisons. Documents with equal shingle
-sets are one entry throughout.
+Each set of word shingles has 32 signatures of seven minima. Sorted by one of them, documents that share many shingles
+stand side by side, and the longer their common prefix, the nearer. Documents with a common prefix of three minima form a region of
+that order. A crowded region is divided by longer prefixes, up to all seven minima, until its parts are small. Each
+region is searched in two steps:
+
+1. Sketches, one bit or two of each minimum, tell which documents have a partner that may be alike enough. Pairs that differ
+   by more than chance allows are left out: one pair in 300,000 of just the required likeness would be. A pair counts only
+   in the first order where it shares a region.
+2. The texts of these documents meet once more, region by region, and are compared on their full shingle sets, most similar sketches
+   first. Documents that are already in one group are not compared, so a region gives fewer links than it has documents.
+
+No step lists pairs. Documents with equal shingle sets are one entry throughout.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,17 +28,14 @@ from eventlens.llm.storage import stored
 from eventlens.llm.words import distinct_sets, mix, shingle_hashes, utf8, word_hashes
 
 ORDERS = 32
-BLOCK = 2048  # about so many entries of a crowded prefix are compared with as many others in one go
-STEPS = (0.5, 2.0, 4.5)  # signatures may differ by so many standard deviations more than expected, step by step
+BLOCK = 1024  # regions are divided until they have at most so many entries, or cut into blocks that are compared two by two
 _DEPTH = 7  # minima per order: three in the first key, four in the second
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32) | np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, ORDERS * _DEPTH, dtype=np.uint32)
 _SKETCH = ("b1", "b2", "b3", "b4")  # one bit of every minimum
 _MORE = ("b5", "b6", "b7", "b8")  # and a second one
-_ROW = ("k1", "k2", "id", "n", "component_id", *_SKETCH)
-_MEMBER = ("crowd", "component_id", "id", "n", "side", *_SKETCH, *_MORE)
-_PAIR = pa.schema([(c, pa.int64()) for c in ("a", "b", *_ROW)])
+_MEMBER = "region long, place int, side int, id long"
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,146 +90,133 @@ def _signatures(texts: pa.Array, width: int) -> pa.Array:
     return pa.concat_arrays(out) if out else pa.array([], pa.struct([("n", pa.int64()), ("s1", pa.int64()), ("s2", pa.int64()), ("keys", pa.list_(pa.int64()))]))
 
 
-def _neighbours(percent: int):
-    """Pairs of neighbours in sorted rows, and the rows at both ends of the partition."""
-
-    minima, alike = ORDERS * _DEPTH, percent / 100
-    most = minima * (1 - alike + 4.5 * ((1 - alike**2) / minima) ** 0.5) / 2  # differing bits, 4.5 standard deviations up
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((len(_ROW), 0), np.int64)
-        first = True
-        for batch in batches:
-            new = np.array([batch.column(c).to_numpy() for c in _ROW])
-            rows = np.concatenate((before, new), axis=1)
-            x, y = rows[:, :-1], rows[:, 1:]
-            small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
-            near = (x[0] == y[0]) & (x[4] != y[4]) & (100 * small >= percent * large)
-            near &= np.bitwise_count((x[5:] ^ y[5:]).view(np.uint64)).sum(0, dtype=np.int64) <= most
-            a, b = np.minimum(x[2], y[2])[near], np.maximum(x[2], y[2])[near]
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *[pa.nulls(len(a), pa.int64())] * len(_ROW)], schema=_PAIR)
-            if first:
-                yield _ends(new[:, :1])
-                first = False
-            before = rows[:, -1:].copy()
-        yield _ends(before)
-        give_back()
-
-    return pairs
-
-
-def _ends(rows: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*[pa.nulls(rows.shape[1], pa.int64())] * 2, *map(pa.array, rows)], schema=_PAIR)
-
-
-def closest(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b), a < b, of next neighbours in any order of ``entries`` (id, n, keys, component_id) whose components differ.
-
-    The rows at both ends of each partition are sorted once more to pair them across.
-    """
+def regions(entries: DataFrame) -> DataFrame:
+    """Entries (id) by each region that they share with others, its order (place), and the number of blocks it is cut into."""
     orders = F.transform(
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
-        lambda k: F.struct(F.col("keys")[2 * k].alias("k1"), F.col("keys")[2 * k + 1].alias("k2")),
+        lambda k: F.struct(k.alias("place"), F.col("keys")[2 * k].alias("k1"), F.col("keys")[2 * k + 1].alias("k2")),
     )
-    sketch = [F.col("keys")[2 * ORDERS + k].alias(name) for k, name in enumerate(_SKETCH)]
-    rows = entries.select("id", "n", "component_id", *sketch, F.inline(orders)).select(*_ROW)
-    schema = ", ".join(f"{name} long" for name in _PAIR.names)
-    search = lambda rows: rows.sortWithinPartitions("k1", "k2", "id").mapInArrow(_neighbours(percent), schema)
-    found = stored(search(rows.repartitionByRange("k1", "k2", "id")))
-    across = search(found.where("a is null").select(*_ROW).distinct().coalesce(1))
-    return found.unionByName(across).where("a is not null").select("a", "b").distinct()
-
-
-def crowds(entries: DataFrame) -> DataFrame:
-    """Entries by each prefix (k1) that entries of different components share, and the number of blocks it is cut into."""
-    prefixes = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda k: F.col("keys")[2 * k])
-    rows = entries.select("id", "component_id", F.explode(prefixes).alias("k1"))
-    size = rows.groupBy("k1").agg(F.count("*").alias("m"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    shared = size.where("low < high").select("k1", F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks"))
-    return rows.join(shared, "k1").select("id", "k1", "blocks")
-
-
-def _apart(percent: int, above: float, upto: float):
-    """All pairs from different components of a crowd whose signatures differ by more than ``above`` and at most ``upto``.
-
-    Limits are in standard deviations over the difference expected at ``percent``. Rows are sorted by crowd and component.
-    """
+    rows = entries.select("id", F.inline(orders))
+    sizes = rows.groupBy("k1").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(rows.join(sizes, "k1"))
+    small = shared.where(F.col("size") <= BLOCK).select("id", "place", F.xxhash64("k1").alias("region"), "size")
+    # Longer prefixes of crowded regions: the first that few share decides, and it is the same for all who share it.
+    depths = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("k2", 15 * (_DEPTH - d)).alias("rest")) for d in range(4, _DEPTH + 1)])
+    deeper = shared.where(F.col("size") > BLOCK).select("id", "place", "k1", F.inline(depths))
+    deeper = deeper.select("id", "place", "depth", F.xxhash64("k1", "depth", "rest").alias("region"))
+    counts = deeper.groupBy("region").agg(F.count("*").alias("size"))
+    fits = (F.col("size") <= BLOCK) | (F.col("depth") == _DEPTH)
+    first = deeper.join(counts, "region").where(fits).groupBy("id", "place").agg(F.min(F.struct("depth", "region", "size")).alias("r"))
+    found = small.unionByName(first.select("id", "place", "r.region", "r.size")).where("size > 1")
+    return found.select("id", "place", "region", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+
+
+def _close(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of one region that may be ``percent`` per cent alike, and how many minima look different; rows are sorted by region."""
     minima, share = ORDERS * _DEPTH, 0.75 * (1 - percent / 100)  # two bits of different minima are equal in one case of four
-    least, most = (minima * share + x * (minima * share * (1 - share)) ** 0.5 for x in (above, upto))
-
-    def compared(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        crowd, component, ids, n, side = rows[:5]
-        first, second = (np.ascontiguousarray(part.T).view(np.uint64) for part in np.split(rows[5:], 2))
-        left, total = np.arange(len(ids)), len(ids)
-        crowds = np.flatnonzero(np.diff(crowd)) + 1
-        others = np.flatnonzero((np.diff(crowd) != 0) | (np.diff(component) != 0)) + 1
-        end = np.append(crowds, total)[np.searchsorted(crowds, left, "right")]
-        right = np.append(others, total)[np.searchsorted(others, left, "right")]  # from the next component to the crowd's end
-        found, size = [], 0
-        while len(left):
-            inside = right < end
-            left, right, end = left[inside], right[inside], end[inside]
-            differ = np.bitwise_count((first[left] ^ first[right]) | (second[left] ^ second[right])).sum(1, dtype=np.int64)
-            near = np.flatnonzero((differ > least) & (differ <= most))
-            x, y = left[near], right[near]
-            alike = (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])) & ((side[x] != side[y]) | (side[x] == 0))
-            found.append(np.sort(np.stack((ids[x], ids[y]))[:, alike], axis=0))
-            size += found[-1].shape[1]
-            right = right + 1
-            if size > 1 << 16 or not len(left):
-                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(found, axis=1), axis=1))], ["a", "b"])
-                found, size = [], 0
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = np.zeros((len(_MEMBER), 0), np.int64)
-        for batch in batches:
-            rows = np.concatenate((rows, [batch.column(c).to_numpy() for c in _MEMBER]), axis=1)
-            last = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0  # this crowd may go on in the next batch
-            if last:
-                yield from compared(rows[:, :last])
-                rows = rows[:, last:].copy()
-        if rows.shape[1]:
-            yield from compared(rows)
-        give_back()
-
-    return pairs
-
-
-def apart(members: DataFrame, entries: DataFrame, percent: int, above: float, upto: float) -> DataFrame:
-    """Pairs (a, b), a < b, of ``crowds`` whose components differ, within two limits of ``_apart``."""
+    most = minima * share + 4.5 * (minima * share * (1 - share)) ** 0.5
+    first, second = (np.stack([rows[c] for c in names], axis=1).view(np.uint64) for names in (_SKETCH, _MORE))
+    region, n, side = rows["region"], rows["n"], rows["side"]
+    left = np.arange(len(n))
+    end = np.searchsorted(region, region, "right")
+    step = 1
+    while len(left):
+        left = left[left + step < end[left]]
+        right = left + step
+        likely = (100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])) & ((side[left] != side[right]) | (side[left] == 0))
+        x, y = left[likely], right[likely]
+        differ = np.bitwise_count((first[x] ^ first[y]) | (second[x] ^ second[y])).sum(1, dtype=np.int64)
+        near = differ <= most
+        yield x[near], y[near], differ[near]
+        step += 1
+
+
+def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in runs that end where a region does."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        region = batch.column("region").to_numpy()
+        cut = int(np.searchsorted(region, region[-1]))  # the last region may go on in the next batch
+        if cut or held and held[-1].column("region")[-1].as_py() != region[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+    give_back()
+
+
+def _numbers(rows: pa.Table) -> dict[str, np.ndarray]:
+    return {c: rows.column(c).to_numpy() for c in rows.column_names if not pa.types.is_nested(rows.schema.field(c).type) and c != "text"}
+
+
+def _partnered(percent: int):
+    """Members of regions that may have a near copy there and share no region with it in an earlier order."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_regions(batches):
+            rows = _numbers(table)
+            places = table.column("regions").combine_chunks().flatten().to_numpy().reshape(-1, ORDERS)
+            partnered = np.zeros(len(table), bool)
+            for x, y, _ in _close(rows, percent):
+                same = (places[x] == places[y]) & (places[x] != 0)
+                new = same.argmax(1) == rows["place"][x]  # the first order in which they share a region
+                partnered[x[new]] = partnered[y[new]] = True
+            yield from table.select(["region", "place", "side", "id"]).filter(pa.array(partnered)).to_batches()
+
+    return found
+
+
+def _linked(width: int, percent: int):
+    """Links (a, b) that join the members of each region into groups, confirmed on full shingle sets."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_regions(batches):
+            rows, sets = _numbers(table), []
+            texts = table.column("text").combine_chunks()
+            for run in _runs(texts):
+                shingles, ends = _sets(texts[run], width)
+                sets += np.split(shingles, ends[1:-1])
+            close = [np.stack(pairs) for pairs in _close(rows, percent)]
+            x, y, differ = np.concatenate(close, axis=1) if close else np.zeros((3, 0), np.int64)
+            group, links = np.arange(len(sets)), []
+            order = np.argsort(differ, kind="stable")
+            for part in np.array_split(order, len(order) // 4096 + 1):
+                for i in part[group[x[part]] != group[y[part]]].tolist():
+                    a, b = int(x[i]), int(y[i])
+                    if group[a] == group[b]:
+                        continue
+                    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                        group[group == group[b]] = group[a]
+                        links.append((a, b))
+            ids = rows["id"]
+            a, b = (np.array([ids[link[k]] for link in links], np.int64) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return found
+
+
+def near_links(entries: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between entries (id, n, keys) of different shingle sets that join all groups; ``texts``: id, text."""
+    members = stored(regions(entries))
+    where = F.map_from_entries(F.collect_list(F.struct("place", F.hash("region").alias("region"))))
     sketch = [F.col("keys")[2 * ORDERS + k].alias(name) for k, name in enumerate(_SKETCH + _MORE)]
+    features = members.groupBy("id").agg(where.alias("where")).join(entries, "id")
+    listed = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda k: F.coalesce(F.try_element_at("where", k), F.lit(0)))
+    features = stored(features.select("id", "n", listed.alias("regions"), *sketch))
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.col("other")
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.when(F.col("blocks") == 1, F.col("region")).otherwise(F.xxhash64("region", F.least(own, other), F.greatest(own, other))).alias("region"),
+        "place",
+        F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
         "id",
-        F.xxhash64("k1", F.least(own, other), F.greatest(own, other)).alias("crowd"),
-        F.when(own == other, 0).when(own < other, 1).otherwise(2).cast("long").alias("side"),
-    )
-    rows = dealt.join(entries.select("id", "n", "component_id", *sketch), "id").select(*_MEMBER)
-    rows = rows.repartition("crowd").sortWithinPartitions("crowd", "component_id")
-    return rows.mapInArrow(_apart(percent, above, upto), "a long, b long").distinct()
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``percent`` per cent alike. ``texts``: id, text."""
-
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for run in _runs(left, right):
-            a, at = _sets(left[run], width)
-            b, bt = _sets(right[run], width)
-            for k in range(len(at) - 1):
-                x, y = a[at[k] : at[k + 1]], b[bt[k] : bt[k + 1]]
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
-
-    pairs = stored(pairs)
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = stored(texts.join(ids, "id", "left_semi"))
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
     )
-    return both.where(F.arrow_udf(tidy(alike), "boolean")("left", "right")).select("a", "b")
+    in_regions = lambda rows: rows.repartition("region").sortWithinPartitions("region")
+    partnered = stored(in_regions(dealt.join(features, "id")).mapInArrow(_partnered(percent), _MEMBER))
+    texts = texts.join(partnered.select("id").distinct(), "id", "left_semi")
+    rows = partnered.join(features.drop("regions"), "id").join(texts, "id")
+    return in_regions(rows).mapInArrow(_linked(width, percent), "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -273,16 +256,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     signed = stored(docs.select("id", made.alias("s")).select("id", "s.*"))
     filled = signed.where("n > 0 and id is not null")
     entries = stored(filled.groupBy("n", "s1", "s2").agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys")))
-    start = entries.withColumn("component_id", F.col("id"))
-    links = components(confirmed(closest(start, percent), docs, width, percent))
-    grouped = lambda: entries.join(links, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    members = stored(crowds(grouped()))
-    for above, upto in zip((-math.inf, *STEPS), STEPS):
-        new = stored(confirmed(apart(members, grouped(), percent, above, upto), docs, width, percent))
-        if not new.isEmpty():
-            links = components(links.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(new))
-    named = grouped()
-    named = named.select("n", "s1", "s2", "component_id")
+    links = components(near_links(entries, docs, width, percent))
+    named = entries.join(links, "id", "left").select("n", "s1", "s2", F.coalesce("component_id", "id").alias("component_id"))
     out = signed.drop("keys").join(named, ["n", "s1", "s2"], "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(

@@ -24,9 +24,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-identical ones, and one row of each id."""
-    kept = near_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near-identical ones. Documents without an id stay, and so do different texts of one id."""
+    kept = near_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    one = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").withColumn("digest", F.xxhash64("text"))
+    return one.dropDuplicates(["doc_id", "digest"]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.memory import give_back
 
 SPACE = "▁"
-_REMEMBERED = 500_000  # words a task keeps the ids of before it starts afresh
+_REMEMBERED = 150_000  # words a task keeps the ids of before it starts afresh
 _LONG = 40  # longer words are rare and not remembered
 
 codecs.register_error("mark_each_byte", lambda e: ("�", e.start + 1))

@@ -169,14 +169,17 @@ def fit(texts: list[str], languages: list[str]) -> Model | None:
 def sample(docs: DataFrame, language: str, text: str, per_language: int, max_chars: int) -> Model | None:
     """Fits on at most ``per_language`` labelled documents of each language, chosen by a hash of their text.
 
-    Of a longer document, ``max_chars`` characters from its first letter on are used, so that the sample is bounded.
+    Of a longer document, ``max_chars`` characters from its first letter on are used, so that the sample is bounded. Only texts
+    whose hash is low enough for their language's number of documents are moved; four times as many as needed are expected.
     """
     docs = docs.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     passage = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{max_chars - 1}}}", 0)
     docs = docs.withColumn("text", F.when(F.length("text") > max_chars, passage).otherwise(F.col("text")))
     docs = docs.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    counts = docs.groupBy("lang").agg((4.0 * per_language / F.count(F.lit(1))).alias("part"))
+    docs = docs.withColumn("h", F.xxhash64("text")).join(F.broadcast(counts), "lang").where(F.col("h") / 2.0**64 + 0.5 <= F.col("part"))
     first = Window.partitionBy("lang").orderBy("h", "text")
-    rows = docs.withColumn("h", F.xxhash64("text")).withColumn("k", F.row_number().over(first)).where(F.col("k") <= per_language)
+    rows = docs.withColumn("k", F.row_number().over(first)).where(F.col("k") <= per_language)
     rows = sorted(rows.select("lang", "h", "text").toLocalIterator(), key=lambda r: (r.lang, r.h, r.text))
     return fit([r.text for r in rows], [r.lang for r in rows])
 

@@ -3,13 +3,17 @@
 Every line, paragraph and whole text is compared with licence templates by the Dice coefficient of their word
 pairs. Two sets can only reach the threshold if their sizes are close, so most templates are ruled out by size alone.
 Notices inside longer lines and paragraphs are found by windows of each template's length around shared word pairs.
+
+Some licences differ by one word or number. A match therefore also has to name the same kind (such as
+"NonCommercial" or "Lesser") and version as its template, and must not be denied ("not released under ...").
 """
 
 from __future__ import annotations
 
+import math
 import re
-from bisect import bisect_left
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +36,11 @@ CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
-_GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
-_GPL_WARRANTY = """ This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should
-have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."""
+_GNU = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+_GNU_WARRANTY = """ This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details. You should
+have received a copy of the GNU {kind}General Public License along with this {work}. If not, see <https://www.gnu.org/licenses/>."""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:"""
 _BSD_CONDITIONS = """ 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
@@ -51,19 +55,51 @@ GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+# Versions of the GNU licences, by the words that precede "General Public License".
+_GNU_VERSIONS = {"": ("GPL", "program", ("2", "3")), "Lesser ": ("LGPL", "library", ("2.1", "3")), "Affero ": ("AGPL", "program", ("3",))}
+# Creative Commons conditions beside attribution, in the order in which licences name them.
+_CC_KINDS = {"": "", "-SA": "-ShareAlike", "-NC": "-NonCommercial", "-ND": "-NoDerivatives", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu() -> dict[str, tuple[str, ...]]:
+    """Notices of each GNU licence and version. A notice without a version names the licence alone."""
+    out = {}
+    for kind, (name, work, versions) in _GNU_VERSIONS.items():
+        stated = f"This work is licensed under the GNU {kind}General Public License"
+        out[name] = (stated,)
+        for version in versions:
+            notice = (_GNU.format(kind=kind, work=work, version=version), _GNU_WARRANTY.format(kind=kind, work=work))
+            out[f"{name}-{version if '.' in version else version + '.0'}"] = (notice[0], "".join(notice), f"{stated}, version {version}.")
+    return out
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    stated = "This work is licensed under a Creative Commons Attribution"
+    return {
+        f"CC-BY{short}-{version}": (f"Licensed under CC BY{short} {version}.", f"{stated}{long} {version} {area} License.", f"Creative Commons Attribution{long} {version}")
+        for short, long in _CC_KINDS.items()
+        for version, area in _CC_VERSIONS.items()
+    }
+
+
 # Licence identifiers and the wordings that state them.
 TEMPLATES: Mapping[str, tuple[str, ...]] = {
     "MIT": (_MIT, _MIT + _MIT_WARRANTY, "Released under the MIT License.", "Licensed under the MIT License."),
     "ISC": (_ISC, _ISC + _ISC_WARRANTY, "Licensed under the ISC License."),
-    "Apache-2.0": (_APACHE, "Licensed under the Apache License, Version 2.0."),
-    "GPL-3.0": (_GPL, _GPL + _GPL_WARRANTY, "This work is licensed under the GNU General Public License, version 3."),
+    "Apache-2.0": (_APACHE, "Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0."),
     "BSD": (_BSD, _BSD + _BSD_CONDITIONS, "Licensed under the BSD License."),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",),
+    **_gnu(),
+    **_creative_commons(),
 }
 _word = re.compile(r"\w+")
+# Words that tell similar licences apart, with their other spellings.
+_KINDS = re.compile(r"\b(?:(non-?commercial|nc)|(share-?alike|sa)|(no-?deriv(?:ative)?s|nd)|(lesser|library general)|(affero))\b")
+_VERSION = re.compile(r"\b(?:version|v|licen[sc]e|by|nc|sa|nd|attribution|commercial|noncommercial|alike|sharealike|no-?deriv(?:ative)?s|cc0)[\s.,]*(\d+(?:\.\d+)*)")
+_DENIED = re.compile(r"(?:\b(?:not|never|no longer|neither)|n['\u2019]t)\s+(?:\w+\s+){0,2}(?:licen[sc]ed|released|available|distributed|covered|granted|under)\b")
 
 
 def pairs(text: str) -> frozenset[tuple[str, str]]:
@@ -72,65 +108,94 @@ def pairs(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:]))
 
 
+def marks(text: str) -> frozenset:
+    """The kinds and versions that a notice names. ``3`` and ``3.0`` are the same version."""
+    text = text.lower()
+    kinds = {m.lastindex for m in _KINDS.finditer(text)}
+    return frozenset(kinds | {re.sub(r"(\.0+)+$", "", v) for v in _VERSION.findall(text)})
+
+
 class Templates:
     """Templates with an index from word pairs, and the sizes that can reach ``least``."""
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]], least: float):
         self.least = least
-        self.sets = [(name, pairs(text)) for name, texts in templates.items() for text in texts]
-        self.of: dict[tuple[str, str], list[int]] = {}
-        for k, (_, known) in enumerate(self.sets):
-            for pair in known:
-                self.of.setdefault(pair, []).append(k)
+        known = [(name, pairs(text), marks(text)) for name, texts in templates.items() for text in texts]
+        self.sets = [k for k in known if k[1]]
         # |A| and |B| allow a Dice coefficient of 2 min / (|A| + |B|) at best.
-        self.sizes = {n for _, s in self.sets for n in range(int(len(s) * least / (2 - least)), int(len(s) * (2 - least) / least) + 2)}
-        self.longest = max(self.sizes, default=0)
-
-    def best(self, text: str) -> tuple[str, float] | None:
+        self.sizes = {n for _, s, _ in self.sets for n in range(int(len(s) * least / (2 - least)), int(len(s) * (2 - least) / least) + 2)}
+        self.needs = [max(1, math.ceil(len(s) * least / (2 - least) - 1e-9)) for _, s, _ in self.sets]
+        # A text that shares ``need`` pairs has one of any ``size - need + 1``; the rarest ones rule out most texts.
+        common = Counter(pair for _, s, _ in self.sets for pair in s)
+        self.signs: dict[tuple[str, str], list[int]] = {}
+        for k, (_, s, _) in enumerate(self.sets):
+            for pair in sorted(s, key=lambda p: (common[p], p))[: len(s) - self.needs[k] + 1]:
+                self.signs.setdefault(pair, []).append(k)
+
+    def fits(self, k: int, text: str, start: int, end: int) -> bool:
+        """Whether a similar passage names the template's kind and version, and isn't denied."""
+        before = re.split(r"[.;:!?\n]", text[max(0, start - 40) : start])[-1]
+        return marks(text[start:end]) == self.sets[k][2] and not _DENIED.search((before + text[start:end]).lower())
+
+    def best(self, unit: str, candidates: list[int]) -> tuple[str, float] | None:
         """The most similar template's licence and the coefficient, if it reaches the threshold."""
-        words = text.split()
-        if len(words) > 2 * self.longest + 2:  # repeated pairs count once, so only clearly longer texts are out
-            if len(set(zip(words, words[1:]))) > 2 * self.longest:
-                return None
-        found = pairs(text)
+        found = pairs(unit)
         if len(found) not in self.sizes:
             return None
-        shared: dict[int, int] = {}
-        for pair in found:
-            for k in self.of.get(pair, ()):
-                shared[k] = shared.get(k, 0) + 1
-        scores = [(2 * n / (len(found) + len(self.sets[k][1])), -k) for k, n in shared.items()]
-        score, k = max(scores, default=(0.0, 0))
-        return (self.sets[-k][0], score) if score >= self.least and scores else None
-
-    def windows(self, text: str) -> list[tuple[str, float, int, int]]:
+        scores = [(2 * len(found & self.sets[k][1]) / (len(found) + len(self.sets[k][1])), -k) for k in candidates]
+        for score, k in sorted(scores, reverse=True):
+            if score < self.least:
+                return None
+            if self.fits(-k, unit, 0, len(unit)):
+                return self.sets[-k][0], score
+        return None
+
+    def windows(self, text: str, found: list[tuple[str, str]], candidates: list[int]) -> list[tuple[str, float, int, int]]:
         """(licence, Dice, start, end) of the best windows that don't overlap, each as long as its template."""
-        words = [w.lower() for w in _word.findall(text)]
-        found = list(zip(words, words[1:]))
-        hits: dict[int, list[int]] = {}
-        for at, pair in enumerate(found):
-            for k in self.of.get(pair, ()):
-                hits.setdefault(k, []).append(at)
-        matches = []
-        for k, at in hits.items():
-            known = self.sets[k][1]
-            need = max(1, int(len(known) * self.least / (2 - self.least)))
-            for i in range(len(at) - need + 1):
-                if at[i + need - 1] - at[i] < len(known):
-                    window = set(found[at[i] : at[i] + len(known)])
-                    score = 2 * len(window & known) / (len(window) + len(known))
-                    if score >= self.least:
-                        last = at[bisect_left(at, at[i] + len(known)) - 1]
-                        matches.append((score, len(known), -at[i], last + 1, k))
+        matches = [(score, len(self.sets[k][1]), -first, last, k) for k in candidates for score, first, last in self._similar(found, k)]
         out, places = [], [m.span() for m in _word.finditer(text)] if matches else []
         for score, _, first, last, k in sorted(matches, reverse=True):
             start, end = places[-first][0], places[last][1]
-            if all(end <= a or start >= b for _, _, a, b in out):
+            if all(end <= a or start >= b for _, _, a, b in out) and self.fits(k, text, start, end):
                 out.append((self.sets[k][0], score, start, end))
         return out
 
+    def _similar(self, found: list[tuple[str, str]], k: int) -> Iterator[tuple[float, int, int]]:
+        """(Dice, first word, last word) of the windows that reach the threshold; the sets are kept up to date as the window moves."""
+        known, need = self.sets[k][1], self.needs[k]
+        at = [i for i, pair in enumerate(found) if pair in known]
+        inside: Counter = Counter()
+        shared = start = end = upto = 0
+        for i, first in enumerate(at):
+            if i + need > len(at) or at[i + need - 1] - first >= len(known):
+                continue
+            if first >= end:
+                inside.clear()
+                shared, start, end = 0, first, first
+            while end < min(len(found), first + len(known)):
+                inside[found[end]] += 1
+                shared += inside[found[end]] == 1 and found[end] in known
+                end += 1
+            while start < first:
+                inside[found[start]] -= 1
+                if not inside[found[start]]:
+                    del inside[found[start]]
+                    shared -= found[start] in known
+                start += 1
+            upto = max(upto, i)
+            while upto + 1 < len(at) and at[upto + 1] < end:
+                upto += 1
+            score = 2 * shared / (len(inside) + len(known))
+            if score >= self.least:
+                yield score, first, at[upto] + 1
+
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """(licence, Dice, start, end) of every matching line, paragraph and text, and of notices elsewhere inside them."""
+        words = _word.findall(text.lower())
+        found = list(zip(words, words[1:]))
+        candidates = sorted({k for pair in found if pair in self.signs for k in self.signs[pair]})
+        if not candidates:
+            return []
         out, done, at = [], set(), 0
         units = []
         for paragraph in re.split(r"(\n[ \t\r]*\n)", text):
@@ -145,17 +210,27 @@ class Templates:
         if len(units) > 1:
             units.append((0, text))
         for start, unit in units:
-            match = self.best(unit) if unit and (start, len(unit)) not in done else None
+            match = self.best(unit, candidates) if unit and (start, len(unit)) not in done else None
             done.add((start, len(unit)))
             if match:
                 out.append((*match, start, start + len(unit)))
-        return out + [m for m in self.windows(text) if all(m[3] <= a or m[2] >= b for _, _, a, b in out)]
+        return out + [m for m in self.windows(text, found, candidates) if all(m[3] <= a or m[2] >= b for _, _, a, b in out)]
+
+
+def read_templates(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
+    """Complete licence texts from a folder of files named ``<licence>.txt``, to be passed to ``find_licenses`` with or without ``TEMPLATES``.
+
+    Every task holds all templates, so the folder should hold licences only.
+    """
+    files = spark.read.option("wholetext", True).text(folder).select(F.col("_metadata.file_name"), "value")
+    return {name.removesuffix(".txt"): (text,) for name, text in files.orderBy("file_name").collect()}
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = 0.8, text: str = "text", out: str = "licenses") -> DataFrame:
     """Adds the licences a text states as (license, dice, start, end), replacing a column ``out``.
 
-    Null and empty texts state none. Places are in characters.
+    Null and empty texts state none. Places are in characters. Repeated notices are all listed; of templates that
+    are equally similar to a passage, the longest counts.
     """
     kind = "array<struct<license:string,dice:double,start:int,end:int>>"
     arrow = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -44,11 +44,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
 
 
 def _rate(most: float) -> Column:
-    return F.least(F.lit(float(most)), F.col("prior") * F.exp("tilt"))
+    return F.least(F.lit(float(most)), F.col("__prior") * F.exp("tilt"))
 
 
 def tilts(groups: DataFrame, targets: DataFrame, most: float, tolerance: float = 1e-6, steps: int = 30) -> DataFrame:
-    """Adds ``tilt`` to each source's target. ``groups``: (source, prior, size), the words of each prior in a source."""
+    """Adds ``tilt`` to each source's target. ``groups``: (source, __prior, size), the words of each prior in a source."""
     first = F.when(F.col("target") > 0, F.log(F.col("target") / F.greatest("source_size", F.lit(1)))).otherwise(-50.0)
     state = stored(targets.withColumn("tilt", first))
     for _ in range(steps):
@@ -76,14 +76,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, ke
     """
     prior = F.lit(1.0) if prior is None else F.greatest(prior.cast("double"), F.lit(1e-6))
     docs = docs.withColumn("size", F.size(words(F.coalesce(F.col(text).cast("string"), F.lit("")))).cast("long"))
-    luck = (F.xxhash64(F.col(key).cast("string"), F.lit("copy")).bitwiseAND((1 << 52) - 1) / float(1 << 52)).alias("luck")
-    small = stored(docs.select(F.col(source).alias("source"), "size", prior.alias("prior"), luck))
-    groups = stored(small.groupBy("source", "prior").agg(F.sum("size").alias("size")))
+    luck = (F.xxhash64(F.col(key).cast("string"), F.lit("copy")).bitwiseAND((1 << 52) - 1) / float(1 << 52)).alias("__luck")
+    small = stored(docs.select(F.col(source).alias("source"), "size", prior.alias("__prior"), luck))
+    groups = stored(small.groupBy("source", "__prior").agg(F.sum("size").alias("size")))
     sizes = groups.groupBy("source").agg(F.sum("size").alias("source_size"))
     state = tilts(groups, source_targets(sizes, weights, most), most).withColumnRenamed("source", "__source")
 
     fraction = lambda: _rate(most) - F.floor(_rate(most))
-    turn = lambda: F.when(fraction() > 0, F.col("luck") / fraction()).otherwise(float("inf"))
+    turn = lambda: F.when(fraction() > 0, F.col("__luck") / fraction()).otherwise(float("inf"))
     rows = small.where("size > 0").join(state, F.col("source").eqNullSafe(F.col("__source"))).withColumn("turn", turn())
     rows = rows.withColumn("bin", F.least(F.col("turn") * (_BINS // 4), F.lit(float(_BINS))).cast("int"))
     bins = rows.groupBy("__source", "target", "bin").agg(
@@ -103,7 +103,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, ke
     plan = state.join(last, F.col("__source").eqNullSafe(F.col("of")), "left").select("__source", "source_size", "target", "tilt", until.alias("until"), none.alias("changes"))
 
     def copies() -> Column:
-        changed = F.filter("changes", lambda c: (c["luck"] == F.col("luck")) & (c["size"] == F.col("size")))
+        changed = F.filter("changes", lambda c: (c["luck"] == F.col("__luck")) & (c["size"] == F.col("size")))
         by = F.aggregate(changed, F.lit(0), lambda total, c: total + c["by"])
         return (F.floor(_rate(most)) + F.when(turn() <= F.col("until"), 1).otherwise(0) + by).cast("long")
 
@@ -116,19 +116,24 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, ke
         rows = rows.join(miss, F.col("__source").eqNullSafe(F.col("of")))
         after = F.col("copies") + F.signum("miss")
         gap = F.abs(F.abs("miss") - F.col("size"))
-        change = F.struct(gap.alias("gap"), "luck", "size", F.signum("miss").cast("int").alias("by"))
+        change = F.struct(gap.alias("gap"), F.col("__luck").alias("luck"), "size", F.signum("miss").cast("int").alias("by"))
         best = rows.where(after.between(0, most) & (gap < F.abs("miss"))).groupBy("of").agg(F.min(change).alias("best"))
         one = F.array(F.struct("best.luck", "best.size", "best.by"))
         plan = plan.join(best, F.col("__source").eqNullSafe(F.col("of")), "left").withColumn("changes", F.when(F.col("best").isNull(), F.col("changes")).otherwise(F.concat("changes", one))).drop("of", "best")
     plan = stored(plan)
 
-    docs = docs.drop("source_size", "target", "copies", "taken", "prior", "luck").withColumns({"prior": prior, "luck": luck})
+    docs = docs.drop("source_size", "target", "copies", "taken").withColumns({"__prior": prior, "__luck": luck})
     docs = docs.join(plan, F.col(source).eqNullSafe(F.col("__source")), "left")
     docs = docs.withColumn("copies", F.greatest(F.lit(0), F.least(copies(), F.lit(most))))
-    return docs.withColumn("taken", F.col("copies") * F.col("size")).drop("__source", "tilt", "until", "changes", "prior", "luck")
+    return docs.withColumn("taken", F.col("copies") * F.col("size")).drop("__source", "tilt", "until", "changes", "__prior", "__luck")
+
+
+def preference(text: Column) -> Column:
+    """Half for texts under 200 characters, which teach a model little, and 1 for longer ones."""
+    return F.when(F.length(text) < 200, 0.5).otherwise(1.0)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix takes in which sources weigh 1, 2 and 3 in turn."""
+    """How many words of each document a mix takes in which sources weigh 1, 2 and 3 in turn, and short texts count half."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix(docs).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mix(docs, prior=preference(F.col("text"))).select("doc_id", "size", "source_size", "target", "taken", "copies")

@@ -17,9 +17,21 @@ from eventlens.llm.columns import COMMON_WORDS, let, words
 WINDOW = 8
 
 
+# Common words of Italian, Portuguese, Dutch, Swedish, Danish, Polish, Czech, Turkish, Finnish, Romanian, Hungarian and Indonesian.
+MORE_COMMON_WORDS = (
+    "che", "di", "e", "gli", "i", "non", "per", "sono", "o", "os", "do", "da", "em", "não", "um", "uma",
+    "het", "een", "van", "niet", "met", "och", "att", "som", "det", "är", "og", "at", "til", "på",
+    "w", "z", "się", "nie", "jest", "na", "že", "je", "ve", "bir", "bu", "için", "ja", "on", "ei", "että",
+    "și", "în", "cu", "az", "és", "hogy", "nem", "dan", "yang", "dengan", "untuk",
+)
+
+
 @dataclass(frozen=True)
 class Threshold:
-    """A document fails if the measure is under ``low`` or over ``high``, provided it has ``from_words`` words."""
+    """A document fails if the measure is under ``low`` or over ``high``, provided it has ``from_words`` words.
+
+    A null measure, one that doesn't apply to the document, never fails.
+    """
 
     measure: str
     low: float | None = None
@@ -27,7 +39,7 @@ class Threshold:
     from_words: int = 0
 
 
-# Set so that ordinary prose in any of the four languages passes and only clear junk fails.
+# Set so that ordinary prose passes, in any language, and only clear junk fails.
 RULES = (
     Threshold("mean_word_length", 2, 25),
     Threshold("symbols_per_word", high=0.5),
@@ -38,7 +50,7 @@ RULES = (
 
 def _measures(text: Column) -> dict[str, Column]:
     """Counts of one text. ``n_repeat_words`` are words in windows of eight that occur again, first one included."""
-    split = F.col("words")
+    split = F.col("__words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return {
         "n_words": F.size(split).cast("long"),
@@ -46,7 +58,7 @@ def _measures(text: Column) -> dict[str, Column]:
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_common_words": F.size(F.filter(split, lambda w: F.lower(w).isin(*COMMON_WORDS))).cast("long"),
+        "n_common_words": F.size(F.filter(split, lambda w: F.lower(w).isin(*COMMON_WORDS, *MORE_COMMON_WORDS))).cast("long"),
         "n_repeat_words": F.when(F.size(split) > WINDOW, let(_windows(split), _repeated)).otherwise(0).cast("long"),
     }
 
@@ -83,17 +95,18 @@ def _repeated(windows: Column) -> Column:
 def measure(docs: DataFrame, column: str = "text") -> DataFrame:
     """Adds the counts and ratios that rules refer to, replacing columns of their names.
 
-    A null text counts as empty; ratios of an empty text are 0.
+    A null text counts as empty; ratios of an empty text are 0. ``common_word_ratio`` is null for texts mostly in
+    other scripts than Latin, whose common words aren't listed.
     """
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    docs = docs.withColumn("words", words(text))
-    docs = docs.withColumns(_measures(text)).drop("words")
+    docs = docs.withColumn("__words", words(text))
+    docs = docs.withColumns(_measures(text)).drop("__words")
     share = lambda a, b: F.coalesce(F.col(a) / F.nullif(F.col(b), F.lit(0)), F.lit(0.0))
     return docs.withColumns(
         {
             "mean_word_length": share("word_chars", "n_words"),
             "symbols_per_word": share("n_symbols", "n_words"),
-            "common_word_ratio": share("n_common_words", "n_words"),
+            "common_word_ratio": F.when(2 * F.regexp_count(text, F.lit(r"[\p{L}&&[^\p{IsLatin}]]")) <= F.col("word_chars"), share("n_common_words", "n_words")),
             "repeated_line_ratio": share("n_dup_lines", "n_lines"),
         }
     )
@@ -106,7 +119,7 @@ def verdict(rules: Sequence[Threshold]) -> Column:
         value = F.col(r.measure)
         low = value < r.low if r.low is not None else F.lit(False)
         high = value > r.high if r.high is not None else F.lit(False)
-        fails = fails | ((F.col("n_words") >= r.from_words) & (low | high))
+        fails = fails | F.coalesce((F.col("n_words") >= r.from_words) & (low | high), F.lit(False))
     return ~fails
 
 

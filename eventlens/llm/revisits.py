@@ -57,20 +57,24 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     (canonical), at, response_id, matched (``etag``, ``last-modified``, or ``none`` where the two share no validator), headers and body.
     Where no earlier response exists or a validator differs, response_id and body are null and the headers
     are the revisit's own. Weak and strong forms of an ETag are equal. Revisits without URL or time stay unresolved.
+    Every revisit gives one row, also if it is repeated. Records that share an id but differ are told apart by their content.
     """
     rows = records.select("record_id", canonical_url(F.col("url")).alias("url"), "at", "type", "status", _headers("headers").alias("headers"), "body")
+    content = F.xxhash64("url", F.unix_micros("at"), "type", "status", F.to_json("headers"), "body")
+    rows = rows.withColumn("id", F.struct("record_id", content.alias("content")))
     full = F.coalesce((F.col("type") == "response") & (F.col("status") == 200), F.lit(False))
     revisit = F.coalesce((F.col("type") == "revisit") & (F.col("status") == 304), F.lit(False))
-    keys = rows.where((full | revisit) & F.col("url").isNotNull() & F.col("at").isNotNull()).select("url", "at", F.col("record_id").alias("id"), full.alias("full"))
-    found = latest_response(keys).where("not full and earlier is not null").select(F.col("id").alias("record_id"), F.col("earlier").alias("response_id"))
-    responses = rows.where(full).select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("body").alias("stored_body"))
-    out = rows.where(revisit).drop("body", "type", "status").join(found, "record_id", "left").join(responses, "response_id", "left")
+    keys = rows.where((full | revisit) & F.col("url").isNotNull() & F.col("at").isNotNull()).select("url", "at", "id", full.alias("full")).distinct()
+    found = latest_response(keys).where("not full and earlier is not null").select("id", "earlier")
+    responses = rows.where(full).select(F.col("id").alias("earlier"), F.col("headers").alias("stored"), F.col("body").alias("stored_body"))
+    responses = responses.withColumn("copy", F.row_number().over(Window.partitionBy("earlier").orderBy("earlier"))).where("copy = 1").drop("copy")
+    out = rows.where(revisit).drop("body", "type", "status").join(found, "id", "left").join(responses, "earlier", "left").withColumn("response_id", F.col("earlier.record_id"))
 
     tag = lambda c: F.regexp_replace(F.col(c)["etag"], "^W/", "")
     date = lambda c: F.col(c)["last-modified"]
     same_tag, same_date = tag("headers") == tag("stored"), date("headers") == date("stored")
     matched = F.when(same_tag.isNotNull(), F.when(same_tag, "etag")).when(same_date.isNotNull(), F.when(same_date, "last-modified")).otherwise("none")
-    out = out.withColumn("matched", F.when(F.col("response_id").isNotNull(), matched))
+    out = out.withColumn("matched", F.when(F.col("earlier").isNotNull(), matched))
     good = F.col("matched").isNotNull()
     newer = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
     kept = F.map_filter("stored", lambda name, _: ~F.map_contains_key(newer, name))

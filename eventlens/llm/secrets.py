@@ -46,6 +46,7 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 
+_CHUNK = 128  # places are gathered in chunks, since adding to an array copies it
 _MOST = 64  # alternatives kept apart; beyond it a part of a pattern counts as unknown text
 
 
@@ -106,16 +107,19 @@ def spans(text: Column, rule: SecretRule) -> Column:
 
     def placed(found: Column) -> Column:
         between = F.split(text, rule.pattern, -1)
-        ends = F.aggregate(
-            F.zip_with(between, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"))),
-            F.array().cast("array<struct<start:int,end:int>>"),
-            lambda done, x: let(
-                F.coalesce(F.element_at(F.concat(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))), done), -1)["end"], F.lit(0)) + x["gap"],
-                lambda start: F.when(x["size"].isNull(), done).otherwise(
-                    F.concat(done, F.array(F.struct(start.alias("start"), (start + x["size"]).alias("end"))))
-                ),
-            ),
-        )
+        sizes = F.zip_with(between, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
+        kind = "array<struct<start:int,end:int>>"
+        empty = F.struct(F.lit(0).alias("end"), F.array().cast(kind).alias("last"), F.array().cast(f"array<{kind}>").alias("full"))
+
+        def step(so_far: Column, x: Column) -> Column:
+            start = so_far["end"] + x["gap"]
+            place = F.array(F.struct(start.alias("start"), (start + x["size"]).alias("end")))
+            is_full = F.size(so_far["last"]) >= _CHUNK
+            last = F.when(is_full, place).otherwise(F.concat(so_far["last"], place))
+            full = F.when(is_full, F.concat(so_far["full"], F.array(so_far["last"]))).otherwise(so_far["full"])
+            return F.struct((start + x["size"]).alias("end"), last.alias("last"), full.alias("full"))
+
+        ends = F.aggregate(F.slice(sizes, 1, F.size(found)), empty, step, lambda x: F.flatten(F.concat(x["full"], F.array(x["last"]))))
         both = F.arrays_zip(ends.alias("at"), kept.alias("kept"))
         good = F.filter(both, lambda x: F.length(x["kept"]) >= rule.min_length)
         return F.transform(good, lambda x: F.struct(F.lit(rule.kind).alias("kind"), x["at"]["start"].alias("start"), x["at"]["end"].alias("end")))

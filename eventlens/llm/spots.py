@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventlens.llm.columns import COMMON_WORDS, let
 
 CHAIN = 2  # content words in a signature
-LEAST = 0.02  # likeness under which two fingerprints count as unlike
 _ANCHOR = "^"
 
 
@@ -39,14 +38,8 @@ def signatures(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard index of two fingerprints, 1 for two empty ones.
-
-    The smaller set's share of the larger bounds the index. Pairs bounded under ``LEAST`` are 0 without
-    comparing the sets.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    index = let(F.size(F.array_intersect(a, b)), lambda n: n / (small + large - n))
-    return F.when(a == b, 1.0).when(small < LEAST * large, 0.0).otherwise(index)
+    """Jaccard index of two fingerprints, 1 for two empty ones."""
+    return F.when(a == b, 1.0).otherwise(let(F.size(F.array_intersect(a, b)), lambda n: n / (F.size(a) + F.size(b) - n)))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:

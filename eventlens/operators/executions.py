@@ -139,11 +139,12 @@ def executions_with_stages(parsed: DataFrame, block_lines: int = BLOCK_LINES) ->
     )
 
 
-def stageless_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def stageless_executions(parsed: DataFrame, block_lines: int = BLOCK_LINES, extent: DataFrame | None = None) -> DataFrame:
     """Executions with a Start line that own no completed stage by position,
-    which per-execution reports skip."""
+    which per-execution reports skip.  ``extent`` is that of ``execution_extent``
+    where it is known already."""
     f = first_starts(parsed)
-    ext = execution_extent(parsed, block_lines)
+    ext = execution_extent(parsed, block_lines) if extent is None else extent
     out = f.join(ext, ["log_id", "execution_id"], "left").filter(
         F.coalesce(F.col("completed_stages"), F.lit(0)) == 0
     )

@@ -111,7 +111,8 @@ def _name_values(st: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _sum_by_name(nv: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def sum_by_name(nv: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per ``keys`` and name, the sum over compact accumulables in ``nv``."""
     return (
         nv.select(*keys, F.inline("nv"))
         .groupBy(*keys, F.col("n").alias("name"))
@@ -119,7 +120,8 @@ def _sum_by_name(nv: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _compact_accumulables(accs) -> F.Column:
+def compact_accumulables(accs) -> F.Column:
+    """Names and numeric values only, so that little travels through a shuffle."""
     return F.transform(accs, lambda a: F.struct(a["Name"].alias("n"), numeric_value(a["Value"]).alias("v")))
 
 
@@ -130,15 +132,15 @@ def stage_metric_totals(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> Da
     Accumulables travel through the segmentation shuffle as compact
     ``(name, value)`` arrays; the sum is combined map-side afterwards.
     """
-    payload = {"nv": _compact_accumulables(F.col(f"{_INFO}.Accumulables"))}
+    payload = {"nv": compact_accumulables(F.col(f"{_INFO}.Accumulables"))}
     seg = _stage_lines(parsed, payload, block_lines).filter(F.col("execution_id").isNotNull())
-    return _sum_by_name(seg, ("log_id", "execution_id"))
+    return sum_by_name(seg, ("log_id", "execution_id"))
 
 
 def log_stage_totals(parsed: DataFrame) -> DataFrame:
     """Per log and accumulable name, the sum over all completed stages of the
     log, inside executions or not; no segmentation is needed."""
-    return _sum_by_name(_name_values(stage_rows(parsed), ("log_id",)), ("log_id",))
+    return sum_by_name(_name_values(stage_rows(parsed), ("log_id",)), ("log_id",))
 
 
 def stage_elapsed(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import names as N
 from eventlens.operators import executions as X
+from eventlens.operators import owned as OW
 from eventlens.operators import rules as R
 from eventlens.operators import slices as SL
 from eventlens.operators import stages as ST
@@ -56,15 +57,18 @@ def analyze_log(lines: DataFrame, out_dir: str | None = None, reports: tuple[str
     return totals
 
 
-def execution_totals(parsed: DataFrame, naming: str = "default", block_lines: int = BLOCK_LINES) -> DataFrame:
+def execution_totals(
+    parsed: DataFrame, naming: str = "default", block_lines: int = BLOCK_LINES, totals: DataFrame | None = None
+) -> DataFrame:
     """Stage metric totals of executions that own a completed stage, named by
-    ``exec_name`` (``naming='default'``) or the tagged name (``'tagged'``)."""
+    ``exec_name`` (``naming='default'``) or the tagged name (``'tagged'``).
+    ``totals`` are those of ``stage_metric_totals`` where they are known already."""
     if naming not in ("default", "tagged"):
         raise ValueError(f"naming must be 'default' or 'tagged', not {naming!r}")
     labels = X.execution_labels(parsed).select(
         "log_id", "execution_id", F.col("exec_name" if naming == "default" else "tagged_name").alias("exec_name")
     )
-    totals = ST.stage_metric_totals(parsed, block_lines)
+    totals = ST.stage_metric_totals(parsed, block_lines) if totals is None else totals
     out = totals.join(labels, ["log_id", "execution_id"], "left")
     return out.select(
         "log_id",
@@ -88,18 +92,20 @@ def analyze_executions(
 
     With ``out_dir``: the chosen ``reports`` in one folder per execution
     (``executions/log_id=<log>/exec_name=<name>``), and the list of executions
-    ``skipped`` for having no completed stage.
+    ``skipped`` for having no completed stage.  The logs are segmented once.
     """
     parsed = parse_lines(lines)
-    result = execution_totals(parsed, naming, block_lines)
-    if out_dir:
-        result = stored(result)
+    if not out_dir:
+        result = execution_totals(parsed, naming, block_lines)
+    else:
+        owned = stored(OW.owned_lines(parsed, block_lines))
+        result = stored(execution_totals(parsed, naming, block_lines, OW.stage_metric_totals(owned)))
         key, by = ["log_id", "execution_id"], ["log_id", "exec_name"]
         names = result.select(*key, "exec_name").distinct()
-        tasks = TK.task_metrics(parsed, block_lines).join(names, key)
-        elapsed = ST.stage_elapsed(parsed, block_lines).join(names, key)
+        tasks = OW.task_metrics(owned).join(names, key)
+        elapsed = OW.stage_elapsed(owned).join(names, key)
         write_reports(_reports(reports, result, tasks, elapsed, by), f"{out_dir}/executions", by)
-        write_report(X.stageless_executions(parsed, block_lines), f"{out_dir}/skipped")
+        write_report(X.stageless_executions(parsed, block_lines, OW.execution_extent(owned)), f"{out_dir}/skipped")
     return result
 
 

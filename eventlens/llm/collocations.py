@@ -3,13 +3,15 @@
 Texts are cut into shards, each with an FM-index over the ids of its words. An interval of the index holds all places of a
 phrase, sorted by the words that follow: it extends to the right within itself, and to the left
 through the Burrows-Wheeler transform, the word before each place. Phrases grow by a word at a time. Every shard lists its phrases of
-one length with their counts, and the counts are added up over all shards. Before the next step each shard shrinks to those of its
-phrases that are frequent as a whole, since a longer phrase holds no others. So a shard never has to know the others' words, and
-no list of phrases is sent to all of them.
+one length with their counts, as sorted 64-bit digests packed into a few rows. Their sums over all shards tell each shard which of its phrases
+can be frequent as a whole. Only those are written out as text and counted exactly, so equal digests of different phrases change no result.
+Before the next step each shard shrinks to these phrases, since a longer phrase holds no others. So a shard
+never has to know the others' words, and no list of phrases is sent to all of them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.memory import give_back
 from eventlens.llm.storage import stored
-from eventlens.llm.words import utf8, word_hashes
+from eventlens.llm.words import mix, utf8, word_hashes
 
 SHARD_BYTES = 1 << 23  # a shard is closed when its texts reach this size
+GROUP_PHRASES = 1 << 21  # about as many phrases of all shards are added up together
 _BREAKS = b".,;:!?\n\v\f\r"
 _lower = np.arange(256, dtype=np.uint8)
 _lower[ord("A") : ord("Z") + 1] += 32
@@ -33,13 +36,14 @@ _break[list(_BREAKS)] = True
 _gap = _break.copy()
 _gap[[0x20, 0x09]] = True
 
-_SHARD = "lang string, shard long, words array<string>, counts array<long>, ids binary"
-_TEXT = "lang string, shard long, words array<string>, ids binary"
-_PHRASE = "lang string, shard long, no int, phrase string, n long"
+_SHARD = "lang string, shard long, n long, words array<string>, ids binary"
+_DIGESTS = "part long, shard long, digests binary, counts binary"
+_FREQUENT = "shard long, frequent binary"
+_TEXTS = "lang string, shard long, words array<string>, ids binary, phrases array<string>, counts array<long>"
 
 
-def _indexed(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words, how often each occurs, and the texts as word ids from 1 on, with a 0 wherever a piece ends."""
+def _indexed(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Distinct words, and the texts as word ids from 1 on, with a 0 wherever a piece ends."""
     data, bounds = utf8(texts)
     inside = ~_gap[data]
     first, last = inside.copy(), inside.copy()
@@ -49,12 +53,19 @@ def _indexed(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     first[edges], last[edges - 1] = inside[edges], inside[edges - 1]
     start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
     hashes, _ = word_hashes(np.where(inside, data, np.uint8(0x20)), bounds)
-    _, one, ids, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    _, one, ids = np.unique(hashes, return_index=True, return_inverse=True)
     raw = _lower[data].tobytes()
     words = pa.array([raw[a:b] for a, b in zip(start[one].tolist(), stop[one].tolist())], pa.binary()).cast(pa.string())
     pieces = np.cumsum(_break[data], dtype=np.int32)[start] + np.searchsorted(bounds, start, "right")
     ends = np.flatnonzero(np.diff(pieces)) + 1
-    return words, counts, np.insert(ids.astype(np.int32) + 1, ends, 0)
+    return words, np.insert(ids.astype(np.int32) + 1, np.append(ends, len(ids)), 0)
+
+
+def _row(columns: str, *values) -> pa.RecordBatch:
+    """One row with the named columns, some of which may be whole arrays."""
+    lists = lambda v: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
+    names = [c.split()[0] for c in columns.split(", ")]
+    return pa.RecordBatch.from_arrays([lists(v) if isinstance(v, pa.Array) else pa.array([v]) for v in values], names)
 
 
 def _shards(most: int):
@@ -67,11 +78,9 @@ def _shards(most: int):
         def closed() -> Iterator[pa.RecordBatch]:
             nonlocal size, made
             for lang, parts in held.items():
-                words, counts, ids = _indexed(pa.concat_arrays(parts))
+                words, ids = _indexed(pa.concat_arrays(parts))
                 if len(words):
-                    row = [lang], [made], [words.to_pylist()], [counts.tolist()], [ids.tobytes()]
-                    kinds = pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()
-                    yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds)], ["lang", "shard", "words", "counts", "ids"])
+                    yield _row(_SHARD, lang, made, np.count_nonzero(ids), words, ids.tobytes())
                 made += 1
             held.clear()
             size = 0
@@ -152,18 +161,11 @@ def _numbered(inside: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.cumsum(change & inside) - 1, inside
 
 
-def _shrunk(ids: np.ndarray, width: int, frequent: np.ndarray) -> np.ndarray:
-    """The pieces of ``ids`` that hold a longer phrase all of whose phrases of ``width`` words are ``frequent``, by number.
+def _shrunk(ids: np.ndarray, width: int, start: np.ndarray) -> np.ndarray:
+    """The pieces of ``ids`` that hold a longer phrase all of whose phrases of ``width`` words are among those at ``start``.
 
-    Phrases are numbered in ascending order. Pieces that overlap are written out one after the other.
+    Pieces that overlap are written out one after the other.
     """
-    start = np.flatnonzero(_whole(ids, width))
-    ranks = _ranks(ids, width)[start]
-    seen = np.zeros(int(ranks.max(initial=0)) + 1, bool)
-    seen[ranks] = True
-    wanted = np.zeros(len(seen), bool)
-    wanted[np.flatnonzero(seen)[frequent]] = True
-    start = start[wanted[ranks]]
     begins = np.flatnonzero(np.diff(start, prepend=-2) != 1)  # phrases that start one after another are one piece
     ends = np.append(begins[1:], len(start)) - 1
     long = ends > begins
@@ -174,73 +176,111 @@ def _shrunk(ids: np.ndarray, width: int, frequent: np.ndarray) -> np.ndarray:
     return out
 
 
-def _shrink(width: int):
-    """Shards cut down to their frequent phrases of ``width`` words; those without a longer phrase drop out."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, so that compression finds the zeros of small numbers."""
+    return np.ascontiguousarray(numbers, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                one = batch.slice(row, 1)
-                ids = np.frombuffer(one.column("ids")[0].as_buffer(), np.int32)
-                ids = _shrunk(ids, width, one.column("frequent")[0].values.to_numpy())
-                if len(ids):
-                    columns = [one.column("lang"), one.column("shard"), one.column("words"), pa.array([ids.tobytes()], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "shard", "words", "ids"])
-        give_back()
 
-    return cut
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
+
+
+def _steps(ascending: np.ndarray) -> bytes:
+    return _packed(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def _digests(lang: str, words: pa.Array, ids: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """A number for the phrase of ``width`` words at each place, the same in every shard of the language."""
+    word = np.append(np.uint64(0), word_hashes(*utf8(words))[0])
+    out = np.full(len(places), int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()), np.uint64)
+    for k in range(width):
+        out = mix(out ^ word[ids[places + k]])
+    return out
 
 
-def _phrases(size: int):
-    """Lists the phrases of ``size`` words of each shard."""
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, str, pa.Array, np.ndarray]]:
+    """Each shard's row, language, words and word ids."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1)
+            yield row, row.column("lang")[0].as_py(), row.column("words")[0].values, np.frombuffer(row.column("ids")[0].as_buffer(), np.int32)
+
+
+def _listed(size: int, parts: int):
+    """The digests and counts of each shard's phrases of ``size`` words, dealt to ``parts`` by their digests."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                lang, shard, words, ids = (batch.column(c)[row] for c in ("lang", "shard", "words", "ids"))
-                ids = np.frombuffer(ids.as_buffer(), np.int32)
+        for row, lang, words, ids in _opened(batches):
+            if size == 1:
+                counts = np.bincount(ids)[1:]
+                digests = _digests(lang, words, np.arange(1, len(words) + 1), np.arange(len(words)), 1)
+            else:
                 index = FMIndex(ids, size)
                 interval, inside = index.words()
                 for _ in range(1, size):
                     interval, inside = index.extended(interval, inside)
                 rows = np.flatnonzero(inside)
                 start = np.flatnonzero(np.diff(interval[rows], prepend=-1))
-                count = np.diff(start, append=len(rows))
-                for a in range(0, len(start), 50_000):
-                    places = index.places[rows[start[a : a + 50_000]]]
-                    n = len(places)
-                    columns = [
-                        pa.array([lang.as_py()] * n, pa.string()),
-                        pa.array(np.full(n, shard.as_py())),
-                        pa.array(np.arange(a, a + n, dtype=np.int32)),
-                        pc.binary_join_element_wise(*(words.values.take(pa.array(ids[places + k] - 1)) for k in range(size)), " "),
-                        pa.array(count[a : a + n]),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "shard", "no", "phrase", "n"])
+                counts = np.diff(start, append=len(rows))
+                digests = _digests(lang, words, ids, index.places[rows[start]], size)
+            order = np.argsort(digests)
+            digests, counts = digests[order], counts[order]
+            part = ((digests >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+            shard = row.column("shard")[0].as_py()
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                yield _row(_DIGESTS, int(part[a]), shard, _steps(digests[a:b]), _packed(counts[a:b]))
         give_back()
 
     return listed
 
 
-def _frequent(phrases: DataFrame, size: int, least: int) -> DataFrame:
-    """The shards' phrases that occur ``least`` times in all shards together, with that total as ``a``.
+def _common(least: int):
+    """Of the digests in one part, each shard's own whose counts in all shards reach ``least`` together."""
 
-    The digest comes first because numbers sort faster than texts.
-    """
-    everywhere = Window.partitionBy(F.xxhash64("phrase"), "phrase", "lang")
-    counted = phrases.withColumn("a", F.sum("n").over(everywhere)).where(F.col("a") >= least)
-    return stored(counted.select("lang", F.lit(size).alias("size"), "shard", "no", "phrase", "a"))
+    def common(part: pa.Table) -> pa.Table:
+        lists = [np.cumsum(_unpacked(d), dtype=np.uint64) for d in part.column("digests")]
+        digests, counts = np.concatenate(lists), np.concatenate([_unpacked(c) for c in part.column("counts")])
+        order = np.argsort(digests)
+        start = np.flatnonzero(np.append(True, np.diff(digests[order]) != 0))
+        enough = np.empty(len(order), bool)
+        enough[order] = np.repeat(np.add.reduceat(counts[order], start) >= least, np.diff(start, append=len(order)))
+        marks = np.split(enough, np.cumsum([len(d) for d in lists])[:-1])
+        found = [(shard, _steps(d[m])) for shard, d, m in zip(part.column("shard").to_pylist(), lists, marks) if m.any()]
+        return pa.table({"shard": pa.array([f[0] for f in found], pa.int64()), "frequent": pa.array([f[1] for f in found], pa.binary())})
+
+    return common
+
+
+def _told(size: int):
+    """The texts and counts of each shard's phrases with a frequent digest, and the shard cut down to longer phrases of them."""
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, lang, words, ids in _opened(batches):
+            frequent = np.concatenate([np.cumsum(_unpacked(f), dtype=np.uint64) for f in row.column("frequent")[0].values])
+            start = np.flatnonzero(_whole(ids, size))
+            start = start[np.isin(_digests(lang, words, ids, start, size), frequent)]
+            _, one, counts = np.unique(_ranks(ids, size)[start], return_index=True, return_counts=True)
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(ids[start[one] + k] - 1)) for k in range(size)), " ")
+            used, ids = np.unique(np.append(0, _shrunk(ids, size, start)), return_inverse=True)  # words keep their order
+            yield _row(_TEXTS, lang, row.column("shard")[0].as_py(), words.take(pa.array(used[1:] - 1)), ids[1:].astype(np.int32).tobytes(), phrases, pa.array(counts))
+        give_back()
+
+    return told
 
 
-def phrase_counts(shards: DataFrame, longest: int, least: int) -> DataFrame:
+def phrase_counts(shards: DataFrame, longest: int, least: int, group_phrases: int = GROUP_PHRASES) -> DataFrame:
     """Every phrase (lang, size, phrase, a) of up to ``longest`` words that occurs at least ``least`` times in its language."""
-    words = shards.select("lang", "shard", F.posexplode(F.arrays_zip("words", "counts")).alias("no", "w"))
-    found = [_frequent(words.select("lang", "shard", "no", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n")), 1, least)]
-    for size in range(2, longest + 1):
-        numbers = found[-1].groupBy("shard").agg(F.collect_list("no").alias("frequent"))  # at most one number per word of the shard
-        shards = stored(shards.drop("counts").join(numbers, "shard").mapInArrow(_shrink(size - 1), _TEXT))
-        found.append(_frequent(shards.mapInArrow(_phrases(size), _PHRASE), size, least))
-    return reduce(DataFrame.unionByName, found).groupBy("lang", "size", "phrase").agg(F.first("a").alias("a"))
+    found = []
+    for size in range(1, longest + 1):
+        most = shards.agg(F.sum(F.octet_length("ids")) / 4).first()[0] or 0
+        digests = shards.select("lang", "shard", "words", "ids").mapInArrow(_listed(size, 1 + int(most // group_phrases)), _DIGESTS)
+        frequent = digests.groupBy("part").applyInArrow(_common(least), _FREQUENT).groupBy("shard").agg(F.collect_list("frequent").alias("frequent"))
+        texts = stored(shards.select("lang", "shard", "words", "ids").join(frequent, "shard").mapInArrow(_told(size), _TEXTS))
+        phrases = texts.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("p")).groupBy("lang", F.col("p.phrases").alias("phrase"))
+        found.append(phrases.agg(F.sum("p.counts").alias("a")).where(F.col("a") >= least).select("lang", F.lit(size).alias("size"), "phrase", "a"))
+        shards = texts.where(F.octet_length("ids") > 0)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _times(*factors: Column) -> Column:
@@ -256,6 +296,7 @@ def collocations(
     overlap: int = 100,
     top: int = 2000,
     shard_bytes: int = SHARD_BYTES,
+    group_phrases: int = GROUP_PHRASES,
 ) -> DataFrame:
     """Each language's ``top`` phrases of 2 to ``longest`` words, as (lang, rank, phrase, a, l, r, n, score).
 
@@ -267,8 +308,8 @@ def collocations(
     """
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text"))
     shards = stored(texts.where("text is not null").mapInArrow(_shards(shard_bytes), _SHARD))
-    totals = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
-    counts = stored(phrase_counts(shards, longest, least))
+    totals = shards.groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = stored(phrase_counts(shards, longest, least, group_phrases))
 
     # A longer phrase is never more frequent than one between it and the shorter one, so a single word more decides.
     part = lambda k: F.call_function("substring_index", F.col("phrase"), F.lit(" "), k)

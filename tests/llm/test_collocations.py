@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import cloudpickle
 
 from eventlens.llm import collocations
 from tests.llm.test_operators import ODD
@@ -36,17 +37,37 @@ def plain_version(rows, longest, least, overlap, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("overlap, shard_bytes", [(100, 1 << 23), (70, 300)])
-def test_phrases_equal_a_plain_count(spark, overlap, shard_bytes):
+@pytest.mark.parametrize("overlap, shard_bytes, group_phrases", [(100, 1 << 23, 1 << 21), (70, 300, 500)])
+def test_phrases_equal_a_plain_count(spark, overlap, shard_bytes, group_phrases):
     rng = random.Random(11)
     letters = ["a", "B", "b", "cé", "d", "D", "the", "of", "🙂", "x.y", "e,", ";", "\n", "\t", "\r\nf"]
     texts = [" ".join(rng.choice(letters) for _ in range(rng.randint(0, 50))) for _ in range(300)]
     rows = [(t, rng.choice(["en", "fr", None, "und"])) for t in [*ODD, *texts, *["a long passage that many texts share"] * 9]]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "text string, lang string, n int, phrase string").repartition(5)
-    got = collocations.collocations(docs, least=4, overlap=overlap, top=60, shard_bytes=shard_bytes)
+    got = collocations.collocations(docs, least=4, overlap=overlap, top=60, shard_bytes=shard_bytes, group_phrases=group_phrases)
     assert sorted(map(tuple, got.collect())) == plain_version(rows, 5, 4, overlap, 60)
 
 
+@pytest.mark.parametrize("texts", [["b a", "a b"], ["a b c"], ["a"], ["a b", "b c", "c a"]])
+def test_last_and_first_words_are_no_phrase(spark, texts):
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").coalesce(1)
+    assert sorted(map(tuple, collocations.collocations(docs, least=1).collect())) == plain_version([(t, "en") for t in texts], 5, 1, 100, 2000)
+
+
+def test_equal_digests_of_different_phrases_change_nothing(spark, monkeypatch):
+    rows = [(f"w{i % 7} w{i % 5} w{i % 3}", "en") for i in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    digests = collocations._digests
+    coarse = lambda *a: digests(*a) & collocations.np.uint64(7 << 61)  # made up: only eight different digests
+    monkeypatch.setattr(collocations, "_digests", coarse)
+    cloudpickle.register_pickle_by_value(collocations)
+    try:
+        got = collocations.collocations(docs, least=20).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(collocations)
+    assert sorted(map(tuple, got)) == plain_version(rows, 5, 20, 100, 2000)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(None, "en"), ("", None)], "text string, lang string")
     assert collocations.collocations(docs).count() == collocations.collocations(docs.limit(0)).count() == 0

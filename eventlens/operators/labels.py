@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators.executions import execution_labels, first_starts
+from eventlens.operators.medians import middle_sums
 from eventlens.operators.parse import LINES_SQL
 from eventlens.operators.segment import BLOCK_LINES, EVENTS_SQL, POSITION_SQL
 from eventlens.operators.stages import stage_elapsed, stage_metric_totals
+from eventlens.storage import stored
 
 _EXEC = ["log_id", "execution_id"]
 
@@ -83,16 +85,17 @@ def elapsed_outliers(
 ) -> DataFrame:
     """Runs far above their label's typical time: more than ``threshold``
     median absolute deviations above the median, for labels with at least
-    ``min_runs`` runs.  Medians are exact (``median`` aggregate)."""
-    runs = labelled_runs(parsed, block_lines).filter(
-        F.col("elapsed_ms").isNotNull() & F.col("query_label").isNotNull()
+    ``min_runs`` runs.  Medians are exact, and no task holds all runs of a label."""
+    runs = stored(
+        labelled_runs(parsed, block_lines)
+        .filter(F.col("elapsed_ms").isNotNull() & F.col("query_label").isNotNull())
+        .select("query_label", *_EXEC, "elapsed_ms")
     )
-    med = runs.groupBy("query_label").agg(
-        F.count(F.lit(1)).alias("n"), F.median("elapsed_ms").alias("median_ms")
-    ).filter(F.col("n") >= min_runs)
-    dev = runs.join(med, "query_label").withColumn("_dev", F.abs(F.col("elapsed_ms") - F.col("median_ms")))
-    mad = dev.groupBy("query_label").agg(F.median("_dev").alias("mad_ms"))
-    out = dev.join(mad, "query_label").filter(
+    med = stored(middle_sums(runs, "query_label", "elapsed_ms").filter(F.col("n") >= min_runs))
+    # Medians can end in a half, so deviations are counted in halves to stay whole numbers.
+    dev = runs.join(med, "query_label").withColumn("_halves", F.abs(2 * F.col("elapsed_ms") - F.col("middle")))
+    mad = middle_sums(dev, "query_label", "_halves").select("query_label", (F.col("middle") / 4).alias("mad_ms"))
+    out = dev.withColumn("median_ms", F.col("middle") / 2).join(mad, "query_label").filter(
         (F.col("mad_ms") > 0) & (F.col("elapsed_ms") > F.col("median_ms") + threshold * F.col("mad_ms"))
     )
     return out.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import names as N
@@ -29,6 +29,7 @@ from eventlens.operators.parse import parse_lines
 from eventlens.operators.segment import BLOCK_LINES
 from eventlens.sinks.reports import full_names, read_reports, write_lines, write_matrix, write_partitioned_report, write_report, write_reports
 from eventlens.sources.lz4 import decode_lz4_logs, lz4_lines, lz4_quarantine
+from eventlens.sources.lz4_blocks import read_lz4_files
 from eventlens.sources.tables import read_log_files, written_log_id
 from eventlens.storage import stored
 
@@ -124,7 +125,16 @@ def compare_elapsed(slice_lines: DataFrame, out_dir: str | None = None) -> DataF
 def ingest_lz4_logs(lz4_files: DataFrame, out_dir: str) -> DataFrame:
     """Decode compressed logs into ``<out_dir>/log_lines.parquet``, which the other jobs read as
     captured lines, and list damaged files with the reason in ``<out_dir>/quarantine``."""
-    decoded = stored(decode_lz4_logs(lz4_files))
+    return _ingest_decoded(decode_lz4_logs(lz4_files), out_dir)
+
+
+def ingest_lz4_files(spark: SparkSession, paths: list[str] | str, out_dir: str) -> DataFrame:
+    """The same for compressed files in ``paths``, which may be larger than a task's memory."""
+    return _ingest_decoded(read_lz4_files(spark, paths), out_dir)
+
+
+def _ingest_decoded(decoded: DataFrame, out_dir: str) -> DataFrame:
+    decoded = stored(decoded)
     lines = lz4_lines(decoded)
     lines.write.mode("errorifexists").parquet(f"{out_dir}/log_lines.parquet")
     write_report(lz4_quarantine(decoded), f"{out_dir}/quarantine")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from eventlens.plans import jobs
 from eventlens.sources.lz4 import CHECKSUM_MASK, CHECKSUM_SEED, COMPRESSED, HEADER, MAGIC, RAW, decode_lz4_logs
 from eventlens.sources.lz4_blocks import read_lz4_files
 from eventlens.sources.tables import read_binary_files
@@ -36,6 +37,16 @@ def small_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_ingested_files_keep_lines_and_faults(spark, scratch_dir):
+    good = stream(b"a\nb\n", random.Random(1), 3)
+    for name, data in {"good": good, "cut": good[:-3]}.items():  # made up; the second one is cut on purpose
+        with open(f"{scratch_dir}/{name}.lz4", "wb") as f:
+            f.write(data)
+    lines = jobs.ingest_lz4_files(spark, scratch_dir, f"{scratch_dir}/out")
+    assert sorted((r.file_path, r.line_no, r.line) for r in lines.collect()) == [(f"{scratch_dir}/good", 0, "a"), (f"{scratch_dir}/good", 1, "b")]
+    assert "cut short" in "".join(r.value for r in spark.read.text(f"{scratch_dir}/out/quarantine").collect())
+
+
 def test_parts_equal_whole_files(spark, scratch_dir, small_splits):
     rng = random.Random(3)
     words = ["é🙂", "at LZ4BlockInputStream.read", "LZ4Block" * 3, "x" * 2500, "", "{}", "\r"]  # made up; some hold the mark of a block

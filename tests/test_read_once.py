@@ -24,3 +24,10 @@ def test_log_reports_do_not_parse_the_log_again(spark, data_dir, scratch_dir, mo
     ended = owned.ended_lines(parsed)
     assert _same(owned.stage_elapsed(ended, ("log_id",)), stages.log_elapsed(parsed))
     assert _same(owned.task_metrics(ended), tasks.task_metrics(parsed))
+
+
+def test_written_slices_are_opened_once(spark, data_dir, scratch_dir, monkeypatch):
+    compare, seen = jobs.compare_elapsed, []
+    monkeypatch.setattr(jobs, "compare_elapsed", lambda lines, out: seen.extend(lines.inputFiles()) or compare(lines, out))
+    jobs.time_written_slices(read_log_lines(spark, f"{data_dir}/sf0.001"), scratch_dir)
+    assert seen and not any("file_name=" in f for f in seen)

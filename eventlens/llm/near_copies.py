@@ -28,6 +28,7 @@ from eventlens.llm.storage import stored
 from eventlens.llm.words import distinct_sets, mix, shingle_hashes, utf8, word_hashes
 
 ORDERS = 32
+SHORT_IDS = 1 << 22  # at most so many numbers tell which texts to fetch
 BLOCK = 1024  # regions are divided until they have at most so many entries, or cut into blocks that are compared two by two
 _DEPTH = 7  # minima per order: three in the first key, four in the second
 _rng = np.random.default_rng(7)
@@ -214,7 +215,9 @@ def near_links(entries: DataFrame, texts: DataFrame, width: int, percent: int) -
     )
     in_regions = lambda rows: rows.repartition("region").sortWithinPartitions("region")
     partnered = stored(in_regions(dealt.join(features, "id")).mapInArrow(_partnered(percent), _MEMBER))
-    texts = texts.join(partnered.select("id").distinct(), "id", "left_semi")
+    # Few documents have a partner. Texts of most others are left out where they are read, by shortened ids; the join on whole ids drops the rest.
+    short = F.pmod(F.xxhash64("id"), F.lit(SHORT_IDS)).alias("short")
+    texts = texts.select("*", short).join(F.broadcast(partnered.select(short).distinct()), "short", "left_semi").drop("short")
     rows = partnered.join(features.drop("regions"), "id").join(texts, "id")
     return in_regions(rows).mapInArrow(_linked(width, percent), "a long, b long")
 

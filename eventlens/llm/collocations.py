@@ -1,11 +1,10 @@
 """Phrases whose words stand together more often than chance explains.
 
-Texts are cut into shards, each with an FM-index over the ids of its words. An interval of the index holds all places of a
-phrase, sorted by the words that follow: it extends to the right within itself, and to the left
-through the Burrows-Wheeler transform, the word before each place. Phrases grow by a word at a time. Every shard lists its phrases of
-one length with their counts, as sorted 64-bit digests packed into a few rows. Their sums over all shards tell each shard which of its phrases
-can be frequent as a whole. Only those are written out as text and counted exactly, so equal digests of different phrases change no result.
-Before the next step each shard shrinks to these phrases, since a longer phrase holds no others. So a shard
+Texts are cut into shards, each a sequence of word ids. Phrases grow by a word at a time. Every shard lists its phrases of one length with their
+counts, packed into a few rows, and each group of equal phrases is added up. The frequent ones get a number that is the same in all shards.
+A phrase one word longer is a pair of such numbers: those of the phrase without its last word and without its first. So
+phrases are told apart exactly without moving their texts, which are put together once, from those of the shorter phrases.
+Before the next step each shard shrinks to the places of frequent phrases, since a longer phrase holds no others. So a shard
 never has to know the others' words, and no list of phrases is sent to all of them.
 """
 
@@ -37,9 +36,10 @@ _gap = _break.copy()
 _gap[[0x20, 0x09]] = True
 
 _SHARD = "lang string, shard long, n long, words array<string>, ids binary"
-_DIGESTS = "part long, shard long, digests binary, counts binary"
-_FREQUENT = "shard long, frequent binary"
-_TEXTS = "lang string, shard long, words array<string>, ids binary, phrases array<string>, counts array<long>"
+_NUMBERED = "shard long, numbers binary, ids binary"
+_WORDS = "part long, shard long, keys binary, counts binary, lang string, words array<string>"
+_PAIRS = "part long, shard long, keys binary, counts binary"
+_COUNTED = "shard long, keys binary, numbers binary, number long, a long"  # a row for a shard, or for a phrase
 
 
 def _indexed(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -104,78 +104,6 @@ def _shards(most: int):
     return cut
 
 
-def _order(keys: np.ndarray) -> np.ndarray:
-    """Positions in ascending order of their keys; equal keys keep their order."""
-    low = len(keys).bit_length()
-    if int(keys.max(initial=0)) >> 63 - low:
-        return np.argsort(keys, kind="stable")
-    return np.sort(keys << low | np.arange(len(keys))) & (1 << low) - 1  # a sort of plain numbers is much faster
-
-
-def _ranks(ids: np.ndarray, width: int) -> np.ndarray:
-    """The rank of the run of ``width`` ids that starts at each position; equal runs have equal ranks."""
-    ranks, known = ids.astype(np.int64), 1
-    while known < width:  # from two shorter runs, which overlap if need be
-        step = min(known, width - known)
-        keys = ranks * (ranks.max(initial=0) + 1) + np.roll(ranks, -step)
-        order = _order(keys)
-        ranks = np.empty_like(keys)
-        ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
-        known += step
-    return ranks
-
-
-def _whole(ids: np.ndarray, width: int) -> np.ndarray:
-    """Whether a run of ``width`` ids starts at each position without a 0 in it."""
-    return np.logical_and.reduce([np.roll(ids != 0, -k) for k in range(width)])
-
-
-class FMIndex:
-    """Sorted places of a sequence of word ids, where 0 ends a piece, for phrases of up to ``depth`` words.
-
-    Places are sorted by the ``depth`` ids from there on, which keeps every interval of so short a phrase whole.
-    """
-
-    def __init__(self, ids: np.ndarray, depth: int):
-        self.places = _order(_ranks(ids, depth))
-        self.before = np.roll(ids, 1)[self.places].astype(np.int64)  # the Burrows-Wheeler transform
-        self.first = ids[self.places]
-        self.source = _order(self.before)  # the row that each row extends to the left
-
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """The interval that each row lies in, for phrases of one word, and the rows that lie in one at all."""
-        return _numbered(self.first != 0, self.first)
-
-    def extended(self, interval: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Intervals of the phrases one word longer, both of whose shorter phrases have an interval."""
-        shorter = interval[self.source]  # without the first word; ``interval`` itself is without the last
-        return _numbered(inside & inside[self.source], self.first, shorter, interval)
-
-
-def _numbered(inside: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers the runs of rows with equal keys, from 0 on, among rows that are ``inside``."""
-    change = np.zeros(len(inside), bool)
-    change[:1] = True
-    for key in (inside, *keys):
-        change[1:] |= key[1:] != key[:-1]
-    return np.cumsum(change & inside) - 1, inside
-
-
-def _shrunk(ids: np.ndarray, width: int, start: np.ndarray) -> np.ndarray:
-    """The pieces of ``ids`` that hold a longer phrase all of whose phrases of ``width`` words are among those at ``start``.
-
-    Pieces that overlap are written out one after the other.
-    """
-    begins = np.flatnonzero(np.diff(start, prepend=-2) != 1)  # phrases that start one after another are one piece
-    ends = np.append(begins[1:], len(start)) - 1
-    long = ends > begins
-    low, size = start[begins[long]], start[ends[long]] - start[begins[long]] + width + 1
-    offset = np.cumsum(size) - size
-    out = ids[(np.arange(size.sum()) + np.repeat(low - offset, size)) % max(len(ids), 1)]
-    out[offset + size - 1] = 0
-    return out
-
-
 def _packed(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second ones and so on, so that compression finds the zeros of small numbers."""
     return np.ascontiguousarray(numbers, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -189,98 +117,147 @@ def _steps(ascending: np.ndarray) -> bytes:
     return _packed(np.diff(ascending, prepend=np.uint64(0)))
 
 
-def _digests(lang: str, words: pa.Array, ids: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-    """A number for the phrase of ``width`` words at each place, the same in every shard of the language."""
-    word = np.append(np.uint64(0), word_hashes(*utf8(words))[0])
-    out = np.full(len(places), int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()), np.uint64)
-    for k in range(width):
-        out = mix(out ^ word[ids[places + k]])
-    return out
+def _unstepped(lists: pa.Array) -> list[np.ndarray]:
+    return [np.cumsum(_unpacked(steps), dtype=np.uint64) for steps in lists]
+
+
+def _digests(lang: str, words: pa.Array) -> np.ndarray:
+    """A number for each word, the same in every shard of the language, by which words are dealt to groups."""
+    return mix(word_hashes(*utf8(words))[0] ^ np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())))
+
 
+def _dealt(digests: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions whose digests fall into each of ``parts`` equal ranges, in ascending order."""
+    part = ((digests >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=parts)).tolist()
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield int(part[order[a]]), order[a:b]
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, str, pa.Array, np.ndarray]]:
-    """Each shard's row, language, words and word ids."""
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
+    """Each shard's row, its number and its ids."""
     for batch in batches:
         for i in range(len(batch)):
             row = batch.slice(i, 1)
-            yield row, row.column("lang")[0].as_py(), row.column("words")[0].values, np.frombuffer(row.column("ids")[0].as_buffer(), np.int32)
+            yield row, row.column("shard")[0].as_py(), np.frombuffer(row.column("ids")[0].as_buffer(), np.int32)
+
 
+def _pairs(row: pa.RecordBatch, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each place the numbers of the phrases there and one word on, as one number, and whether both are frequent."""
+    number = np.append(np.uint64(0), _unpacked(row.column("numbers")[0]))[ids]
+    return number[:-1] << np.uint64(32) | number[1:], (ids[:-1] != 0) & (ids[1:] != 0)
 
-def _listed(size: int, parts: int):
-    """The digests and counts of each shard's phrases of ``size`` words, dealt to ``parts`` by their digests."""
+
+def _listed_words(parts: int):
+    """Each shard's words with their counts, dealt to ``parts``; a word's key is its id in the shard."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, lang, words, ids in _opened(batches):
-            if size == 1:
-                counts = np.bincount(ids)[1:]
-                digests = _digests(lang, words, np.arange(1, len(words) + 1), np.arange(len(words)), 1)
-            else:
-                index = FMIndex(ids, size)
-                interval, inside = index.words()
-                for _ in range(1, size):
-                    interval, inside = index.extended(interval, inside)
-                rows = np.flatnonzero(inside)
-                start = np.flatnonzero(np.diff(interval[rows], prepend=-1))
-                counts = np.diff(start, append=len(rows))
-                digests = _digests(lang, words, ids, index.places[rows[start]], size)
-            order = np.argsort(digests)
-            digests, counts = digests[order], counts[order]
-            part = ((digests >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
-            shard = row.column("shard")[0].as_py()
-            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                yield _row(_DIGESTS, int(part[a]), shard, _steps(digests[a:b]), _packed(counts[a:b]))
+        for row, shard, ids in _opened(batches):
+            lang, words = row.column("lang")[0].as_py(), row.column("words")[0].values
+            counts = np.bincount(ids)[1:]
+            for part, at in _dealt(_digests(lang, words), parts):
+                yield _row(_WORDS, part, shard, _steps(at.astype(np.uint64) + np.uint64(1)), _packed(counts[at]), lang, words.take(pa.array(at)))
         give_back()
 
     return listed
 
 
-def _common(least: int):
-    """Of the digests in one part, each shard's own whose counts in all shards reach ``least`` together."""
-
-    def common(part: pa.Table) -> pa.Table:
-        lists = [np.cumsum(_unpacked(d), dtype=np.uint64) for d in part.column("digests")]
-        digests, counts = np.concatenate(lists), np.concatenate([_unpacked(c) for c in part.column("counts")])
-        order = np.argsort(digests)
-        start = np.flatnonzero(np.append(True, np.diff(digests[order]) != 0))
-        enough = np.empty(len(order), bool)
-        enough[order] = np.repeat(np.add.reduceat(counts[order], start) >= least, np.diff(start, append=len(order)))
-        marks = np.split(enough, np.cumsum([len(d) for d in lists])[:-1])
-        found = [(shard, _steps(d[m])) for shard, d, m in zip(part.column("shard").to_pylist(), lists, marks) if m.any()]
-        return pa.table({"shard": pa.array([f[0] for f in found], pa.int64()), "frequent": pa.array([f[1] for f in found], pa.binary())})
+def _listed_pairs(parts: int):
+    """Each shard's phrases one word longer than its ids stand for, with their counts, dealt to ``parts``."""
 
-    return common
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, shard, ids in _opened(batches):
+            keys, whole = _pairs(row, ids)
+            keys, counts = np.unique(keys[whole], return_counts=True)
+            for part, at in _dealt(mix(keys), parts):
+                yield _row(_PAIRS, part, shard, _steps(keys[at]), _packed(counts[at]))
+        give_back()
 
+    return listed
 
-def _told(size: int):
-    """The texts and counts of each shard's phrases with a frequent digest, and the shard cut down to longer phrases of them."""
 
-    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, lang, words, ids in _opened(batches):
-            frequent = np.concatenate([np.cumsum(_unpacked(f), dtype=np.uint64) for f in row.column("frequent")[0].values])
-            start = np.flatnonzero(_whole(ids, size))
-            start = start[np.isin(_digests(lang, words, ids, start, size), frequent)]
-            _, one, counts = np.unique(_ranks(ids, size)[start], return_index=True, return_counts=True)
-            phrases = pc.binary_join_element_wise(*(words.take(pa.array(ids[start[one] + k] - 1)) for k in range(size)), " ")
-            used, ids = np.unique(np.append(0, _shrunk(ids, size, start)), return_inverse=True)  # words keep their order
-            yield _row(_TEXTS, lang, row.column("shard")[0].as_py(), words.take(pa.array(used[1:] - 1)), ids[1:].astype(np.int32).tobytes(), phrases, pa.array(counts))
+def _counted(least: int, parts: int, columns: list[str]):
+    """The phrases of one part that occur ``least`` times in all shards together, and for each shard the numbers of those it has."""
+
+    def counted(part: pa.Table) -> pa.Table:
+        lists = _unstepped(part.column("keys"))
+        phrases, counts = np.concatenate(lists), np.concatenate([_unpacked(c) for c in part.column("counts")]).astype(np.int64)
+        if "words" in part.column_names:  # their ids differ between shards, so the texts are compared
+            words = pc.list_flatten(part.column("words")).combine_chunks()
+            langs = part.column("lang").combine_chunks().dictionary_encode()
+            text = words.dictionary_encode()
+            phrases = np.repeat(langs.indices.to_numpy().astype(np.int64), [len(k) for k in lists]) * len(text.dictionary) + text.indices.to_numpy()
+        order = np.argsort(phrases)
+        start = np.flatnonzero(np.append(True, phrases[order[1:]] != phrases[order[:-1]]))
+        a = np.add.reduceat(counts[order], start)
+        enough = a >= least
+        number = (np.cumsum(enough) - 1) * parts + part.column("part")[0].as_py()  # no other part gives the same one
+        if int(enough.sum()) * parts >> 32:
+            raise ValueError("more than 4 billion frequent phrases of one length")
+        given = np.empty(len(order), np.int64)
+        given[order] = np.repeat(np.where(enough, number, -1), np.diff(start, append=len(order)))
+        one = order[start[enough]]
+        found = {"number": number[enough], "a": a[enough]}
+        if "words" in part.column_names:
+            row = np.repeat(np.arange(len(lists)), [len(k) for k in lists])[one]
+            found |= {"lang": part.column("lang").take(pa.array(row)), "phrase": words.take(pa.array(one))}
+        else:
+            found |= {"left": (phrases[one] >> np.uint64(32)).astype(np.int64), "right": (phrases[one] & np.uint64(0xFFFFFFFF)).astype(np.int64)}
+        marks = np.split(given, np.cumsum([len(k) for k in lists])[:-1])
+        own = [(shard, _steps(k[m >= 0]), _steps(m[m >= 0].astype(np.uint64))) for shard, k, m in zip(part.column("shard").to_pylist(), lists, marks) if (m >= 0).any()]
+        kinds = {"shard": pa.int64(), "keys": pa.binary(), "numbers": pa.binary()}
+        told = pa.table({name: pa.array([o[i] for o in own], kind) for i, (name, kind) in enumerate(kinds.items())})
+        return pa.concat_tables([pa.table(found), told], promote_options="default").select(columns)
+
+    return counted
+
+
+def _shrunk(size: int):
+    """Shards whose ids stand for frequent phrases of ``size`` words, without those that no longer phrase can hold."""
+
+    def shrunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, shard, ids in _opened(batches):
+            here, whole = (ids.astype(np.uint64), ids != 0) if size == 1 else _pairs(row, ids)
+            frequent = row.column("frequent")[0].values
+            keys, numbers = (np.concatenate(_unstepped(frequent.field(name))) for name in ("keys", "numbers"))
+            order = np.argsort(keys)
+            keys = keys[order]
+            at = np.minimum(np.searchsorted(keys, here), len(keys) - 1)
+            found = whole & (keys[at] == here)
+            next_too = found[:-1] & found[1:]
+            kept = np.append(next_too, False)
+            kept[1:] |= next_too
+            kept[1:] |= kept[:-1]  # the place behind the last one of a run, which parts it from the next run
+            ids = np.where(found, at + 1, 0)[kept].astype(np.int32)
+            yield _row(_NUMBERED, shard, _packed(numbers[order]), ids.tobytes())
         give_back()
 
-    return told
+    return shrunk
 
 
 def phrase_counts(shards: DataFrame, longest: int, least: int, group_phrases: int = GROUP_PHRASES) -> DataFrame:
     """Every phrase (lang, size, phrase, a) of up to ``longest`` words that occurs at least ``least`` times in its language."""
-    found = []
+    found: list[DataFrame] = []
     for size in range(1, longest + 1):
         most = shards.agg(F.sum(F.octet_length("ids")) / 4).first()[0] or 0
-        digests = shards.select("lang", "shard", "words", "ids").mapInArrow(_listed(size, 1 + int(most // group_phrases)), _DIGESTS)
-        frequent = digests.groupBy("part").applyInArrow(_common(least), _FREQUENT).groupBy("shard").agg(F.collect_list("frequent").alias("frequent"))
-        texts = stored(shards.select("lang", "shard", "words", "ids").join(frequent, "shard").mapInArrow(_told(size), _TEXTS))
-        phrases = texts.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("p")).groupBy("lang", F.col("p.phrases").alias("phrase"))
-        found.append(phrases.agg(F.sum("p.counts").alias("a")).where(F.col("a") >= least).select("lang", F.lit(size).alias("size"), "phrase", "a"))
-        shards = texts.where(F.octet_length("ids") > 0)
-    return reduce(DataFrame.unionByName, found)
+        parts = 1 + int(most // group_phrases)
+        listed = shards.mapInArrow(_listed_words(parts), _WORDS) if size == 1 else shards.mapInArrow(_listed_pairs(parts), _PAIRS)
+        schema = f"{_COUNTED}, lang string, phrase string" if size == 1 else f"{_COUNTED}, left long, right long"
+        columns = [c.split()[0] for c in schema.split(", ")]
+        counted = stored(listed.groupBy("part").applyInArrow(_counted(least, parts, columns), schema))
+        phrases = counted.where("number is not null")
+        if size == 1:
+            phrases = phrases.withColumn("last", F.col("phrase"))
+        else:
+            left = found[-1].select(F.col("number").alias("left"), "lang", F.col("phrase").alias("start"))
+            right = found[-1].select(F.col("number").alias("right"), "last")
+            phrases = phrases.join(left, "left").join(right, "right").withColumn("phrase", F.concat_ws(" ", "start", "last"))
+        found.append(stored(phrases.select("lang", F.lit(size).alias("size"), "phrase", "a", "number", "last")))
+        if size < longest:
+            frequent = counted.where("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("keys", "numbers")).alias("frequent"))
+            shards = stored(shards.join(frequent, "shard").mapInArrow(_shrunk(size), _NUMBERED)).where(F.octet_length("ids") > 0)
+    return reduce(DataFrame.unionByName, found).select("lang", "size", "phrase", "a")
 
 
 def _times(*factors: Column) -> Column:
@@ -309,7 +286,7 @@ def collocations(
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text"))
     shards = stored(texts.where("text is not null").mapInArrow(_shards(shard_bytes), _SHARD))
     totals = shards.groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = stored(phrase_counts(shards, longest, least, group_phrases))
+    counts = phrase_counts(shards, longest, least, group_phrases)
 
     # A longer phrase is never more frequent than one between it and the shorter one, so a single word more decides.
     part = lambda k: F.call_function("substring_index", F.col("phrase"), F.lit(" "), k)

@@ -68,6 +68,18 @@ def test_equal_digests_of_different_phrases_change_nothing(spark, monkeypatch):
     assert sorted(map(tuple, got)) == plain_version(rows, 5, 20, 100, 2000)
 
 
+def test_texts_of_phrases_are_written_once_however_many_shards_have_them(spark, monkeypatch):
+    frames, stored = [], collocations.stored
+    monkeypatch.setattr(collocations, "stored", lambda df: frames.append(stored(df)) or frames[-1])
+    rows = [("the same few words", "en")] * 400
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    got = collocations.collocations(docs, shard_bytes=200).collect()
+    assert sorted(map(tuple, got)) == plain_version(rows, 5, 100, 100, 2000)
+    assert frames[0].count() > 20  # shards
+    texts = [r for f in frames for name in ("phrase", "phrases") if name in f.columns for r in f.where(f"{name} is not null").select("*", name).collect()]
+    assert 10 <= sum(len(r[-1]) if isinstance(r[-1], list) else 1 for r in texts) <= 2 * 10
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(None, "en"), ("", None)], "text string, lang string")
     assert collocations.collocations(docs).count() == collocations.collocations(docs.limit(0)).count() == 0

@@ -31,3 +31,8 @@ def test_written_slices_are_opened_once(spark, data_dir, scratch_dir, monkeypatc
     monkeypatch.setattr(jobs, "compare_elapsed", lambda lines, out: seen.extend(lines.inputFiles()) or compare(lines, out))
     jobs.time_written_slices(read_log_lines(spark, f"{data_dir}/sf0.001"), scratch_dir)
     assert seen and not any("file_name=" in f for f in seen)
+
+
+def test_lines_are_parsed_once_before_they_are_segmented(spark, data_dir):
+    parsed = parse_lines(read_log_lines(spark, f"{data_dir}/sf0.001"))
+    assert not any("log_lines" in f for f in owned.owned_lines(parsed).inputFiles())

@@ -36,3 +36,11 @@ def test_written_slices_are_opened_once(spark, data_dir, scratch_dir, monkeypatc
 def test_lines_are_parsed_once_before_they_are_segmented(spark, data_dir):
     parsed = parse_lines(read_log_lines(spark, f"{data_dir}/sf0.001"))
     assert not any("log_lines" in f for f in owned.owned_lines(parsed).inputFiles())
+
+
+def test_execution_reports_of_all_kinds_are_loaded_at_once(spark, data_dir, scratch_dir, monkeypatch):
+    read, seen = jobs.read_reports, []
+    monkeypatch.setattr(jobs, "read_reports", lambda spark, path, *rest: seen.append(path) or read(spark, path, *rest))
+    merged = jobs.merge_written_reports(read_log_lines(spark, f"{data_dir}/sf0.001"), scratch_dir)
+    assert len(seen) == len(set(seen)) == 2
+    assert {"stage", "elapse"} <= {r.kind for r in merged.select("kind").distinct().collect()}
